@@ -30,10 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir():
         return sc.getCheckpointDir().rstrip("/")
     if sc.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="starloom-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-        sc.setCheckpointDir(root)
-        return root
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
     )
