@@ -17,14 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Options shared by writer and reader.
+# Options shared by writer and reader.  The empty string keeps Spark's
+# defaults: written as "" and read back as an empty string, never as NULL.
 CSV_OPTIONS = {
     "header": "false",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
