@@ -354,3 +354,51 @@ def sales_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return both.where(changed).select(
         "id", "export_ts", "old_amount", "new_amount", "old_quantity", "new_quantity"
     )
+
+
+MONTH_LABEL_SQL = """
+SELECT DISTINCT id, strftime(transaction_time, '%Y-%m') AS month
+FROM src_sales
+WHERE export_ts = (SELECT max(export_ts) FROM src_sales)
+"""
+
+ROUND_TO_WHOLE_SQL = """
+SELECT store_id, strftime(transaction_time, '%Y-%m') AS month,
+       CAST(sum(amount) AS DECIMAL(30,2)) AS amount_cents,
+       CAST(round(sum(amount), 0) AS DECIMAL(38,0)) AS amount_whole
+FROM (SELECT DISTINCT id, store_id, product_id, customer_id, transaction_time, quantity, amount, discount
+      FROM src_sales WHERE export_ts = (SELECT max(export_ts) FROM src_sales))
+GROUP BY 1, 2
+"""
+
+LATE_SALES_REPORT_SQL = """
+WITH exports AS (SELECT DISTINCT export_ts FROM src_sales),
+first AS (
+  SELECT id, min(export_ts) AS first_seen,
+         (array_agg(transaction_time ORDER BY export_ts))[1] AS transaction_time
+  FROM src_sales GROUP BY id
+),
+due AS (
+  SELECT f.id, f.transaction_time, f.first_seen,
+         (SELECT min(e.export_ts) FROM exports e WHERE e.export_ts > f.transaction_time) AS due
+  FROM first f WHERE f.transaction_time IS NOT NULL
+)
+SELECT id, transaction_time, due, first_seen FROM due
+WHERE due IS NOT NULL AND first_seen > due
+"""
+
+SALES_CORRECTIONS_SQL = """
+WITH pairs AS (
+  SELECT export_ts, lead(export_ts) OVER (ORDER BY export_ts) AS next_ts
+  FROM (SELECT DISTINCT export_ts FROM src_sales)
+),
+r AS (SELECT DISTINCT id, quantity, amount, discount, export_ts FROM src_sales)
+SELECT l.id, l.export_ts, o.amount AS old_amount, l.amount AS new_amount,
+       o.quantity AS old_quantity, l.quantity AS new_quantity
+FROM pairs p
+JOIN r o ON o.export_ts = p.export_ts
+JOIN r l ON l.export_ts = p.next_ts AND l.id = o.id
+WHERE o.quantity IS DISTINCT FROM l.quantity
+   OR o.amount IS DISTINCT FROM l.amount
+   OR o.discount IS DISTINCT FROM l.discount
+"""

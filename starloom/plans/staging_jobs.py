@@ -314,3 +314,60 @@ def export_diff(spark: SparkSession, folder: str) -> DataFrame:
             ).where(F.col("change").isNotNull())
         )
     return union_all(frames)
+
+
+def _per_source_sql(template: str) -> str:
+    """One statement per source table from ``template``, joined by UNION ALL.
+
+    Placeholders: {table}, {cols} (snapshot columns), {values} (non-key columns).
+    """
+    parts = []
+    for entity in SOURCES:
+        spec = SOURCE_SPECS[entity]
+        cols = spec.snapshot_columns
+        parts.append(
+            template.format(
+                table=spec.source_table,
+                cols=", ".join(cols),
+                values=" OR ".join(f"o.{c} IS DISTINCT FROM l.{c}" for c in cols if c != "id"),
+            )
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+PRIMARY_KEY_AUDIT_SQL = _per_source_sql(
+    """SELECT '{table}' AS table_name, export_ts, id, count(*) AS occurrences,
+       count(DISTINCT ROW({cols})) AS distinct_contents
+FROM {table} GROUP BY export_ts, id HAVING count(*) > 1 OR id IS NULL"""
+)
+
+FOREIGN_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{child}.{column}' AS relation, c.export_ts, c.{column} AS orphan_id, count(*) AS child_rows
+FROM (SELECT DISTINCT * FROM src_{child}) c
+WHERE c.{column} IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM src_{parent} p WHERE p.export_ts = c.export_ts AND p.id = c.{column})
+GROUP BY 1, 2, 3"""
+    for child, column, parent in Q.RELATIONS
+)
+
+EXPORT_DIFF_SQL = _per_source_sql(
+    """SELECT * FROM (
+  WITH pairs AS (
+    SELECT export_ts, lead(export_ts) OVER (ORDER BY export_ts) AS next_ts
+    FROM (SELECT DISTINCT export_ts FROM {table})
+  ),
+  r AS (SELECT DISTINCT {cols}, export_ts FROM {table})
+  SELECT '{table}' AS table_name, p.next_ts AS export_ts, l.id, 'added' AS change
+  FROM pairs p JOIN r l ON l.export_ts = p.next_ts
+  WHERE NOT EXISTS (SELECT 1 FROM r o WHERE o.export_ts = p.export_ts AND o.id = l.id)
+  UNION ALL
+  SELECT '{table}', p.next_ts, o.id, 'removed'
+  FROM pairs p JOIN r o ON o.export_ts = p.export_ts
+  WHERE p.next_ts IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM r l WHERE l.export_ts = p.next_ts AND l.id = o.id)
+  UNION ALL
+  SELECT '{table}', p.next_ts, l.id, 'changed'
+  FROM pairs p JOIN r o ON o.export_ts = p.export_ts JOIN r l ON l.export_ts = p.next_ts AND l.id = o.id
+  WHERE {values}
+)"""
+)
