@@ -73,23 +73,30 @@ def stamp_load_date(ts: dt.datetime):
 def monthly_store_sales(sales: DataFrame, store_dim: DataFrame) -> DataFrame:
     """Clean month-by-store totals of one run's sales export.
 
-    Sales join the store's current version (products and customers play no
-    part, so sales the fact skips still count).  Sums are taken exactly and
-    rounded to whole units afterwards; a NULL time forms a NULL month and an
-    all-NULL measure sums to NULL.  Partial aggregation runs before the
-    shuffle, so a hot store costs one row per task.
+    Sales count when their store has a current version (products and
+    customers play no part, so sales the fact skips still count).  Sums are
+    exact and rounded to whole units afterwards; a NULL time forms a NULL
+    month and an all-NULL measure sums to NULL.
+
+    Sales are aggregated to (month, store id) before the join: a store id has
+    at most one current version, so the result is the same, the join sees
+    one row per month and store, and a hot store is collapsed map-side.
 
     Columns: month, store_source_id, store_id_sk, amount, discount.
     """
     stores = active_rows(store_dim).select(
         F.col("source_id").alias("store_source_id"), F.col("id_sk").alias("store_id_sk")
     )
-    joined = sales.join(stores, F.col("store_id") == F.col("store_source_id"), "inner")
-    return joined.groupBy(
-        month_label("transaction_time").alias("month"), "store_source_id", "store_id_sk"
-    ).agg(
-        round_to_whole(F.sum("amount")).alias("amount"),
-        round_to_whole(F.sum("discount")).alias("discount"),
+    per_store = sales.groupBy(month_label("transaction_time").alias("month"), "store_id").agg(
+        F.sum("amount").alias("_amount"), F.sum("discount").alias("_discount")
+    )
+    joined = per_store.join(stores, F.col("store_id") == F.col("store_source_id"), "inner")
+    return joined.select(
+        "month",
+        "store_source_id",
+        "store_id_sk",
+        round_to_whole("_amount").alias("amount"),
+        round_to_whole("_discount").alias("discount"),
     )
 
 

@@ -115,27 +115,88 @@ class WarehouseStore:
         }
 
     def recorded_runs(self) -> list[Run]:
-        """Every completed run, rebuilt from the manifest and its folders."""
+        """Every completed run, rebuilt from the manifest and its folders.
+
+        Tables are opened only when a caller uses them.
+        """
         runs: list[Run] = []
         for row in self.completed_runs():
             run = Run(row.seq, row.export_ts, row.folder, written=list(row.tables))
-            run.tables = self.state_of(row)
-            for name in row.tables:
-                if name in SOURCE_SPECS:
-                    spec = SOURCE_SPECS[name]
-                    run.staged[name] = self.read(f"{row.folder}/stg_{name}", spec.snapshot_schema)
-            if "sales" in row.tables or FACT in row.tables:
-                run.staged["sales"] = self.read(f"{row.folder}/stg_sales", SALES.snapshot_schema)
-            if AGGREGATE in run.tables:
-                before = runs[-1].tables[AGGREGATE] if runs else empty_aggregate(self.spark)
+            previous = runs[-1] if runs else None
+            tables = {name: (f"{row.folder}/{name}", table_schema(name)) for name in row.tables}
+            staged = {
+                name: (f"{row.folder}/stg_{name}", SOURCE_SPECS[name].snapshot_schema)
+                for name in row.tables
+                if name in SOURCE_SPECS
+            }
+            if FACT in row.tables:
+                staged["sales"] = (f"{row.folder}/stg_sales", SALES.snapshot_schema)
+            run.tables = LazyTables(self, tables, previous.tables if previous else None)
+            run.staged = LazyTables(self, staged)
+            if AGGREGATE in row.tables:
+                before = previous.tables[AGGREGATE] if previous else empty_aggregate(self.spark)
                 run.appended = run.tables[AGGREGATE].join(before.select("id_sk"), "id_sk", "left_anti")
-            if runs:
-                for name, df in runs[-1].tables.items():
-                    run.tables.setdefault(name, df)
             runs.append(run)
         return runs
 
 
+class LazyTables(dict):
+    """Tables of a recorded run, read from Parquet on first use.
+
+    Names the run did not write fall back to the previous run's tables.
+    """
+
+    def __init__(self, store: WarehouseStore, paths: dict, fallback=None):
+        super().__init__()
+        self._store = store
+        self._paths = dict(paths)
+        self._fallback = fallback
+
+    def _names(self) -> list[str]:
+        names = list(self._paths)
+        if self._fallback is not None:
+            names += [n for n in self._fallback if n not in self._paths]
+        return names
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name in self._paths:
+            path, schema = self._paths[name]
+            df = self._store.read(path, schema)
+        elif self._fallback is not None and name in self._fallback:
+            df = self._fallback[name]
+        else:
+            raise KeyError(name)
+        self[name] = df
+        return df
+
+    def __contains__(self, name) -> bool:
+        return name in self._names()
+
+    def __iter__(self):
+        return iter(self._names())
+
+    def __len__(self) -> int:
+        return len(self._names())
+
+    def keys(self):
+        return self._names()
+
+    def items(self):
+        return [(n, self[n]) for n in self._names()]
+
+    def values(self):
+        return [self[n] for n in self._names()]
+
+    def get(self, name, default=None):
+        return self[name] if name in self else default
+
+    def setdefault(self, name, default=None):
+        if name not in self:
+            self[name] = default
+            self._paths.pop(name, None)
+        return self[name]
+
+
 def empty_state(spark: SparkSession, dimensions: Sequence[str], sales: bool) -> dict[str, DataFrame]:
     """Targets that do not exist yet: empty, with their declared schemas."""
     state = {name: empty_dimension(spark, dimension_spec(name)) for name in dimensions}
