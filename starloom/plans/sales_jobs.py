@@ -312,14 +312,18 @@ def dimension_as_of_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_sales_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales first exported after the export whose period holds their time."""
+    """Sales first exported after the export whose period holds their time.
+
+    A sale's time is the one its earliest export with a known time carries.
+    """
     land = landing(spark, folder)
     exports = land.export_times(["sales"])
     boundaries = F.array(*[F.lit(t).cast("timestamp_ntz") for t in exports])
     rows = land.source("sales").select("id", "transaction_time", "export_ts")
+    known = F.col("transaction_time").isNotNull()
     first = rows.groupBy("id").agg(
         F.min("export_ts").alias("first_seen"),
-        F.min_by("transaction_time", "export_ts").alias("transaction_time"),
+        F.min_by("transaction_time", F.when(known, F.col("export_ts"))).alias("transaction_time"),
     )
     due = F.array_min(F.filter(boundaries, lambda b: b > F.col("transaction_time")))
     return (
@@ -375,7 +379,8 @@ LATE_SALES_REPORT_SQL = """
 WITH exports AS (SELECT DISTINCT export_ts FROM src_sales),
 first AS (
   SELECT id, min(export_ts) AS first_seen,
-         (array_agg(transaction_time ORDER BY export_ts))[1] AS transaction_time
+         (array_agg(transaction_time ORDER BY export_ts)
+            FILTER (WHERE transaction_time IS NOT NULL))[1] AS transaction_time
   FROM src_sales GROUP BY id
 ),
 due AS (
@@ -402,3 +407,34 @@ WHERE o.quantity IS DISTINCT FROM l.quantity
    OR o.amount IS DISTINCT FROM l.amount
    OR o.discount IS DISTINCT FROM l.discount
 """
+
+
+def fact_key_repoint_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, fact rows whose store, product or customer key the upsert changed.
+
+    Old sales still exported are re-pointed to the current versions each run,
+    and a closed customer's key becomes NULL; this lists every such change
+    with the keys before and after.
+    """
+    runs = warehouse(spark, folder).runs
+    frames = []
+    for before, after in zip(runs[:-1], runs[1:], strict=True):
+        keys = ("store_id_sk", "product_id_sk", "customer_id_sk")
+        old = before.tables[FACT].select("source_id", *[F.col(k).alias(f"old_{k}") for k in keys])
+        new = after.tables[FACT].select("source_id", *[F.col(k).alias(f"new_{k}") for k in keys])
+        changed = F.lit(False)
+        for k in keys:
+            changed = changed | null_safe_differs(F.col(f"old_{k}"), F.col(f"new_{k}"))
+        frames.append(
+            new.join(old, "source_id", "inner").where(changed).select(
+                F.lit(after.export_ts).cast("timestamp_ntz").alias("run_ts"),
+                "source_id",
+                *[c for k in keys for c in (f"old_{k}", f"new_{k}")],
+            )
+        )
+    if not frames:
+        schema = "run_ts timestamp_ntz, source_id bigint, " + ", ".join(
+            f"{p}_{k} bigint" for k in ("store_id_sk", "product_id_sk", "customer_id_sk") for p in ("old", "new")
+        )
+        return spark.createDataFrame([], schema)
+    return union_all(frames)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -35,7 +36,7 @@ from starloom.operators.facts import (
 from starloom.operators.keys import star_lookup
 from starloom.sources.landing import Landing
 from starloom.sources.layers import stage_export
-from starloom.specs import DIMENSIONS, SALES, SOURCE_SPECS, dimension_spec
+from starloom.specs import DIMENSIONS, SALES, SOURCE_SPECS, ancestors, dimension_spec
 
 FACT = SALES.fact_table
 AGGREGATE = SALES.aggregate_table
@@ -206,6 +207,84 @@ def empty_state(spark: SparkSession, dimensions: Sequence[str], sales: bool) ->
     return state
 
 
+Materialize = Callable[[str, DataFrame], DataFrame]
+
+
+def _as_is(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
+def load_hierarchy(
+    dims: dict[str, DataFrame],
+    snapshots: dict[str, DataFrame],
+    ts: dt.datetime,
+    order: Sequence[str],
+    materialize: Materialize = _as_is,
+) -> dict[str, DataFrame]:
+    """One run of several dimensions, parents first.
+
+    Each level is loaded against its parent's state after the parent's own
+    run, so a new parent version re-versions the children.  ``materialize``
+    receives every new level before its children use it (the refresh writes
+    and re-reads it there, which also cuts the lineage).
+    """
+    new = dict(dims)
+    for name in order:
+        spec = dimension_spec(name)
+        parent = new[spec.parent] if spec.parent else None
+        new[name] = materialize(name, load_dimension(dims[name], snapshots[name], spec, ts, parent))
+    return new
+
+
+def load_sales(
+    fact: DataFrame,
+    aggregate: DataFrame,
+    sales: DataFrame,
+    dims: dict[str, DataFrame],
+    ts: dt.datetime,
+    materialize: Materialize = _as_is,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fact upsert, then aggregate append, against the run's new dimensions.
+
+    Returns ``(fact, aggregate, appended rows)``.
+    """
+    resolved = star_lookup(sales, dims["store"], dims["product"], dims["customer"])
+    new_fact = materialize(FACT, fact_upsert(fact, resolved, ts).drop("outcome"))
+    totals = monthly_store_sales(sales, dims["store"])
+    new_aggregate = materialize(AGGREGATE, append_aggregate(aggregate, totals)[0])
+    appended = new_aggregate.join(aggregate.select("id_sk"), "id_sk", "left_anti")
+    return new_fact, new_aggregate, appended
+
+
+def refresh_warehouse(
+    state: dict[str, DataFrame],
+    snapshots: dict[str, DataFrame],
+    ts: dt.datetime,
+    materialize: Materialize = _as_is,
+) -> tuple[dict[str, DataFrame], DataFrame | None]:
+    """One full run: every dimension present in ``state`` parents first, then,
+    when the state holds a fact, the sales load.  Returns the next state and
+    the aggregate rows appended."""
+    order = [s.name for s in DIMENSIONS if s.name in state]
+    new = load_hierarchy(state, snapshots, ts, order, materialize)
+    appended = None
+    if FACT in state:
+        new[FACT], new[AGGREGATE], appended = load_sales(
+            state[FACT], state[AGGREGATE], snapshots["sales"], new, ts, materialize
+        )
+    return new, appended
+
+
+def independent_chains(dimensions: Sequence[str]) -> list[list[str]]:
+    """Split dimensions into hierarchies that share no parent, each parents first."""
+    chains: dict[str, list[str]] = {}
+    for spec in DIMENSIONS:
+        if spec.name in dimensions:
+            root = (ancestors(spec.name) or [spec.name])[0]
+            chains.setdefault(root, []).append(spec.name)
+    return list(chains.values())
+
+
 def run_export(
     spark: SparkSession,
     landing: Landing,
@@ -218,49 +297,48 @@ def run_export(
     commit: bool = True,
     after_table: Callable[[str], None] | None = None,
 ) -> Run:
-    """One run at ``export_ts``: stage and load the dimensions parents first,
-    then upsert the fact and append the aggregate.
-
-    ``after_table`` is called after each table is written (used to stop a run
-    part-way).
+    """One run at ``export_ts`` into a new folder: stage and validate every
+    export, load the dimensions parents first, upsert the fact and append the
+    aggregate, then record the run.
+
+    Exports are staged concurrently, and hierarchies that share no parent
+    (location, product, customer) load concurrently, each parents first:
+    Spark runs jobs submitted from several threads side by side, so small
+    dimension jobs fill idle executors instead of queueing.  ``after_table``
+    is called after each table is written (used to stop a run part-way).
     """
     run = Run(seq, export_ts, store.new_run_folder(seq))
-    new_state = dict(state)
-    for name in dimensions:
-        spec = dimension_spec(name)
-        staged = stage_export(
-            spark, landing.source(name), spec, export_ts, f"{run.folder}/stg_{name}"
-        )
-        parent = new_state[spec.parent] if spec.parent else None
-        loaded = load_dimension(state[name], staged, spec, export_ts, parent)
-        new_state[name] = store.write(loaded, run.folder, name, spec.schema)
-        run.tables[name] = new_state[name]
+    entities = entities_for(dimensions, sales)
+
+    def stage(name: str) -> DataFrame:
+        path = f"{run.folder}/stg_{name}"
+        return stage_export(spark, landing.source(name), SOURCE_SPECS[name], export_ts, path)
+
+    with ThreadPoolExecutor(max_workers=len(entities)) as pool:
+        run.staged.update(zip(entities, pool.map(stage, entities)))
+
+    def materialize(name: str, df: DataFrame) -> DataFrame:
+        out = store.write(df, run.folder, name, table_schema(name))
+        run.tables[name] = out
         run.written.append(name)
-        run.staged[name] = staged
         if after_table:
             after_table(name)
+        return out
+
+    def load_chain(chain: list[str]) -> dict[str, DataFrame]:
+        loaded = load_hierarchy(state, run.staged, export_ts, chain, materialize)
+        return {name: loaded[name] for name in chain}
+
+    new = dict(state)
+    chains = independent_chains(dimensions)
+    if chains:
+        with ThreadPoolExecutor(max_workers=len(chains)) as pool:
+            for loaded in pool.map(load_chain, chains):
+                new.update(loaded)
     if sales:
-        staged = stage_export(
-            spark, landing.source("sales"), SALES, export_ts, f"{run.folder}/stg_sales"
+        new[FACT], new[AGGREGATE], run.appended = load_sales(
+            state[FACT], state[AGGREGATE], run.staged["sales"], new, export_ts, materialize
         )
-        run.staged["sales"] = staged
-        resolved = star_lookup(staged, new_state["store"], new_state["product"], new_state["customer"])
-        fact = fact_upsert(state[FACT], resolved, export_ts).drop("outcome")
-        new_state[FACT] = store.write(fact, run.folder, FACT, SALES.fact_schema)
-        run.tables[FACT] = new_state[FACT]
-        run.written.append(FACT)
-        if after_table:
-            after_table(FACT)
-        totals = monthly_store_sales(staged, new_state["store"])
-        aggregate, _ = append_aggregate(state[AGGREGATE], totals)
-        new_state[AGGREGATE] = store.write(aggregate, run.folder, AGGREGATE, SALES.aggregate_schema)
-        run.tables[AGGREGATE] = new_state[AGGREGATE]
-        run.written.append(AGGREGATE)
-        run.appended = new_state[AGGREGATE].join(
-            state[AGGREGATE].select("id_sk"), "id_sk", "left_anti"
-        )
-        if after_table:
-            after_table(AGGREGATE)
     for name, df in state.items():
         run.tables.setdefault(name, df)
     if commit:

@@ -35,6 +35,9 @@ class Model:
         self.aggregate: list[dict] = []
         self.next_sk: dict[str, int] = {}
         self.history: list[dict] = []
+        self.fact_keys: list[tuple] = []
+        self.skipped: set[tuple] = set()
+        self.exports: dict[str, dict] = {}
 
     def _sk(self, table: str) -> int:
         self.next_sk[table] = self.next_sk.get(table, 0) + 1
@@ -46,6 +49,7 @@ class Model:
     def load_dimension(self, name: str, ts: dt.datetime) -> dict[str, int]:
         spec = dimension_spec(name)
         export = distinct_export(self.landing[spec.source_table], ts, spec.snapshot_columns)
+        self.exports[name] = export
         current = self.active(name)
         parents = self.active(spec.parent) if spec.parent else {}
         counts: dict[str, int] = {}
@@ -88,11 +92,13 @@ class Model:
 
     def load_sales(self, ts: dt.datetime) -> None:
         export = distinct_export(self.landing["src_sales"], ts, SALES.snapshot_columns)
+        self.exports["sales"] = export
         stores, products, customers = self.active("store"), self.active("product"), self.active("customer")
         for sid in sorted(export):
             s = export[sid]
             st, pr = stores.get(s["store_id"]), products.get(s["product_id"])
             if st is None or pr is None:
+                self.skipped.add((ts, sid, st is None, pr is None))
                 continue
             cu = customers.get(s["customer_id"]) if s["customer_id"] is not None else None
             values = {
@@ -122,6 +128,7 @@ class Model:
             self.aggregate.append(
                 {
                     "id_sk": self._sk("aggregate"),
+                    "run_ts": ts,
                     "month": month,
                     "store_id_sk": store_sk,
                     "amount": whole(g["amount"]),
@@ -137,6 +144,24 @@ class Model:
                     self.history.append({"dimension": spec.name, "run_ts": ts, "action": action, "members": n})
         if sales:
             self.load_sales(ts)
+            keys = {
+                sid: (r["store_id_sk"], r["product_id_sk"], r["customer_id_sk"]) for sid, r in self.fact.items()
+            }
+            self.fact_keys.append((ts, keys))
+
+
+def key_changes(m: Model) -> set:
+    """(run_ts, source_id, old and new key identities) for every re-pointed fact row."""
+    names = ("store", "product", "customer")
+    out = set()
+    for (_, before), (ts, after) in zip(m.fact_keys, m.fact_keys[1:]):
+        for sid, new in after.items():
+            old = before.get(sid)
+            if old is not None and old != new:
+                out.add(
+                    (ts, sid, *[row_key(m.dims, n, k) for n, pair in zip(names, zip(old, new)) for k in pair])
+                )
+    return out
 
 
 def whole(x: Decimal | None) -> Decimal | None:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from model import Model, comparable_dimension, export_times
+from model import Model, comparable_dimension, export_times, key_changes, row_key
 
 from starloom.plans import dimension_jobs, sales_jobs, warehouse_jobs
 from starloom.plans.context import warehouse
@@ -130,3 +130,22 @@ def test_reports_consistent_with_fact(case, spark):
     folder, replayed, m = case
     loads = {r.source_id: r.load_date for r in sales_jobs.stamp_load_date(spark, folder).collect()}
     assert loads == {k: v["load_date"] for k, v in m.fact.items()}
+
+
+def test_key_repoint_report_matches_model(case, spark):
+    folder, replayed, m = case
+    dims = spark_dims(replayed.state)
+    names = ("store", "product", "customer")
+    got = {
+        (
+            r.run_ts,
+            r.source_id,
+            *[
+                row_key(dims, n, getattr(r, f"{p}_{n}_id_sk"))
+                for n in names
+                for p in ("old", "new")
+            ],
+        )
+        for r in sales_jobs.fact_key_repoint_report(spark, folder).collect()
+    }
+    assert got == key_changes(m)
