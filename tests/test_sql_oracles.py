@@ -39,7 +39,7 @@ def duckdb_rows(folder: str, sql: str) -> Counter:
     return Counter(tuple(r) for r in con.execute(sql).fetchall())
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_equals_sql(spark, data_dir, folder_name, name):
     job, sql = CASES[name]
