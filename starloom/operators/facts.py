@@ -24,7 +24,13 @@ def empty_aggregate(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], SALES.aggregate_schema)
 
 
-def fact_upsert(fact: DataFrame, resolved: DataFrame, ts: dt.datetime, buckets: int | None = None) -> DataFrame:
+def fact_upsert(
+    fact: DataFrame,
+    resolved: DataFrame,
+    ts: dt.datetime,
+    buckets: int | None = None,
+    cluster: int | None = None,
+) -> DataFrame:
     """Merge one run's resolved sales into the fact by ``source_id``.
 
     Known sales get their three keys, time, quantity, amount and discount
@@ -33,6 +39,10 @@ def fact_upsert(fact: DataFrame, resolved: DataFrame, ts: dt.datetime, buckets:
     kept.  Presence is told by a marker column, never by ``coalesce``, so a
     closed customer's key correctly becomes NULL.
 
+    With ``cluster`` set, inserted rows are hash-partitioned by ``source_id``
+    into that many partitions, matching a fact stored in as many buckets, so
+    a bucketed write gets one file per bucket and task.
+
     Returns the whole next fact plus ``outcome`` (update, insert, untouched).
     """
     incoming = resolved.select(
@@ -62,7 +72,10 @@ def fact_upsert(fact: DataFrame, resolved: DataFrame, ts: dt.datetime, buckets:
         "outcome",
     )
     keyed = assign_surrogate_keys(new, fact, order=["source_id"], bucket_by=["source_id"], buckets=buckets)
-    return existing.unionByName(keyed.select(*SALES.fact_columns, "outcome"))
+    keyed = keyed.select(*SALES.fact_columns, "outcome")
+    if cluster:
+        keyed = keyed.repartition(cluster, "source_id")
+    return existing.unionByName(keyed)
 
 
 def stamp_load_date(ts: dt.datetime):

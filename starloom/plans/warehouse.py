@@ -15,6 +15,7 @@ the newest manifest entry, so:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
@@ -48,9 +49,19 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("export_ts", T.TimestampNTZType()),
         T.StructField("folder", T.StringType()),
         T.StructField("tables", T.ArrayType(T.StringType())),
+        T.StructField("fact_buckets", T.LongType()),
     ]
 )
 
+# The fact is stored bucketed by its natural key, so the next run's upsert
+# joins it without shuffling it.
+FACT_BUCKET_KEY = "source_id"
+
+
+def bucketed_table_name(path: str) -> str:
+    """Catalog name of the bucketed table stored at ``path``."""
+    return "starloom_fact_" + hashlib.sha1(path.encode()).hexdigest()[:20]
+
 
 def table_schema(name: str) -> T.StructType:
     if name == FACT:
@@ -74,11 +85,20 @@ class Run:
 
 
 class WarehouseStore:
-    """Target tables kept between runs below one root folder."""
+    """Target tables kept between runs below one root folder.
+
+    Dimensions and the aggregate are plain Parquet folders.  The fact is a
+    Parquet table bucketed by ``source_id`` into ``fact_buckets`` buckets and
+    registered in the session catalog under a name derived from its folder
+    (re-registered from the manifest after a restart).  Reading it back keeps
+    its hash partitioning, so the next upsert shuffles only the incoming
+    sales, never the fact.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fact_buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fact_buckets = fact_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def new_run_folder(self, seq: int) -> str:
         return f"{self.root}/runs/{seq:05d}-{uuid.uuid4().hex[:8]}"
@@ -86,15 +106,35 @@ class WarehouseStore:
     def write(self, df: DataFrame, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Write one table into a run folder and return it read back."""
         path = f"{folder}/{name}"
+        if name == FACT:
+            (
+                df.write.bucketBy(self.fact_buckets, FACT_BUCKET_KEY)
+                .sortBy(FACT_BUCKET_KEY)
+                .mode("errorifexists")
+                .option("path", path)
+                .saveAsTable(bucketed_table_name(path))
+            )
+            return self.read(path, schema or df.schema, self.fact_buckets)
         df.write.mode("errorifexists").parquet(path)
         return self.read(path, schema or df.schema)
 
-    def read(self, path: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path)
+    def read(self, path: str, schema: T.StructType, buckets: int | None = None) -> DataFrame:
+        if not buckets:
+            return self.spark.read.schema(schema).parquet(path)
+        table = bucketed_table_name(path)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+            f"CLUSTERED BY ({FACT_BUCKET_KEY}) SORTED BY ({FACT_BUCKET_KEY}) INTO {int(buckets)} BUCKETS "
+            f"LOCATION '{location}'"
+        )
+        return self.spark.table(table)
 
     def commit(self, run: Run) -> None:
         """Record a completed run; only now does it become the warehouse state."""
-        row = [(run.seq, run.export_ts, run.folder, sorted(run.written))]
+        buckets = self.fact_buckets if FACT in run.written else None
+        row = [(run.seq, run.export_ts, run.folder, sorted(run.written), buckets)]
         (
             self.spark.createDataFrame(row, MANIFEST_SCHEMA)
             .coalesce(1)
@@ -111,10 +151,14 @@ class WarehouseStore:
 
     def state_of(self, manifest_row) -> dict[str, DataFrame]:
         return {
-            name: self.read(f"{manifest_row.folder}/{name}", table_schema(name))
-            for name in manifest_row.tables
+            name: self.read(*self._location(manifest_row, name)) for name in manifest_row.tables
         }
 
+    @staticmethod
+    def _location(manifest_row, name: str) -> tuple:
+        buckets = manifest_row.fact_buckets if name == FACT else None
+        return f"{manifest_row.folder}/{name}", table_schema(name), buckets
+
     def recorded_runs(self) -> list[Run]:
         """Every completed run, rebuilt from the manifest and its folders.
 
@@ -124,7 +168,7 @@ class WarehouseStore:
         for row in self.completed_runs():
             run = Run(row.seq, row.export_ts, row.folder, written=list(row.tables))
             previous = runs[-1] if runs else None
-            tables = {name: (f"{row.folder}/{name}", table_schema(name)) for name in row.tables}
+            tables = {name: self._location(row, name) for name in row.tables}
             staged = {
                 name: (f"{row.folder}/stg_{name}", SOURCE_SPECS[name].snapshot_schema)
                 for name in row.tables
@@ -161,8 +205,7 @@ class LazyTables(dict):
 
     def __missing__(self, name: str) -> DataFrame:
         if name in self._paths:
-            path, schema = self._paths[name]
-            df = self._store.read(path, schema)
+            df = self._store.read(*self._paths[name])
         elif self._fallback is not None and name in self._fallback:
             df = self._fallback[name]
         else:
@@ -243,13 +286,17 @@ def load_sales(
     dims: dict[str, DataFrame],
     ts: dt.datetime,
     materialize: Materialize = _as_is,
+    fact_buckets: int | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fact upsert, then aggregate append, against the run's new dimensions.
 
+    ``fact_buckets`` is the bucket count the fact is stored with; new fact
+    rows are clustered to match, so each write task holds one bucket.
     Returns ``(fact, aggregate, appended rows)``.
     """
     resolved = star_lookup(sales, dims["store"], dims["product"], dims["customer"])
-    new_fact = materialize(FACT, fact_upsert(fact, resolved, ts).drop("outcome"))
+    merged = fact_upsert(fact, resolved, ts, cluster=fact_buckets).drop("outcome")
+    new_fact = materialize(FACT, merged)
     totals = monthly_store_sales(sales, dims["store"])
     new_aggregate = materialize(AGGREGATE, append_aggregate(aggregate, totals)[0])
     appended = new_aggregate.join(aggregate.select("id_sk"), "id_sk", "left_anti")
@@ -337,7 +384,7 @@ def run_export(
                 new.update(loaded)
     if sales:
         new[FACT], new[AGGREGATE], run.appended = load_sales(
-            state[FACT], state[AGGREGATE], run.staged["sales"], new, export_ts, materialize
+            state[FACT], state[AGGREGATE], run.staged["sales"], new, export_ts, materialize, store.fact_buckets
         )
     for name, df in state.items():
         run.tables.setdefault(name, df)
