@@ -163,16 +163,21 @@ def load_dimension(
     ts: dt.datetime,
     parent_dim: DataFrame | None = None,
     buckets: int | None = None,
+    cluster: int | None = None,
 ) -> DataFrame:
     """One run of a dimension: the whole next state, one row per version.
 
     ``snapshot`` is the deduplicated, validated export; ``parent_dim`` the
-    parent dimension after its run at the same time.
+    parent dimension after its run at the same time.  With ``cluster`` set,
+    new rows are hash-partitioned by ``source_id`` into that many partitions,
+    matching a dimension stored in as many buckets.
     """
     match = match_snapshot(dim, snapshot, spec, parent_dim)
     history = dim.where(~F.col("active_flag")).select(*spec.columns)
     current = _updated_current(match, spec, ts)
     opened = _with_keys(_opened_rows(match, spec, ts), dim, spec, buckets)
+    if cluster:
+        opened = opened.repartition(cluster, "source_id")
     return history.unionByName(current).unionByName(opened)
 
 

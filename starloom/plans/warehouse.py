@@ -49,18 +49,23 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("export_ts", T.TimestampNTZType()),
         T.StructField("folder", T.StringType()),
         T.StructField("tables", T.ArrayType(T.StringType())),
-        T.StructField("fact_buckets", T.LongType()),
+        T.StructField("buckets", T.LongType()),
     ]
 )
 
-# The fact is stored bucketed by its natural key, so the next run's upsert
-# joins it without shuffling it.
-FACT_BUCKET_KEY = "source_id"
+# The fact and the dimensions are stored bucketed by their natural key, so
+# the next run's merge and every lookup by natural key join them without
+# shuffling them.  The aggregate has no natural key and stays plain Parquet.
+BUCKET_KEY = "source_id"
 
 
 def bucketed_table_name(path: str) -> str:
     """Catalog name of the bucketed table stored at ``path``."""
-    return "starloom_fact_" + hashlib.sha1(path.encode()).hexdigest()[:20]
+    return "starloom_" + hashlib.sha1(path.encode()).hexdigest()[:24]
+
+
+def is_bucketed(name: str) -> bool:
+    return name != AGGREGATE
 
 
 def table_schema(name: str) -> T.StructType:
@@ -87,18 +92,18 @@ class Run:
 class WarehouseStore:
     """Target tables kept between runs below one root folder.
 
-    Dimensions and the aggregate are plain Parquet folders.  The fact is a
-    Parquet table bucketed by ``source_id`` into ``fact_buckets`` buckets and
-    registered in the session catalog under a name derived from its folder
-    (re-registered from the manifest after a restart).  Reading it back keeps
-    its hash partitioning, so the next upsert shuffles only the incoming
-    sales, never the fact.
+    The fact and the dimensions are Parquet tables bucketed by ``source_id``
+    into ``buckets`` buckets, registered in the session catalog under a name
+    derived from their folder (re-registered from the manifest after a
+    restart).  Reading them back keeps their hash partitioning, so the next
+    run's merge and the lookups by natural key shuffle only the incoming
+    export.  The aggregate is a plain Parquet folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fact_buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fact_buckets = fact_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def new_run_folder(self, seq: int) -> str:
         return f"{self.root}/runs/{seq:05d}-{uuid.uuid4().hex[:8]}"
@@ -106,15 +111,15 @@ class WarehouseStore:
     def write(self, df: DataFrame, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Write one table into a run folder and return it read back."""
         path = f"{folder}/{name}"
-        if name == FACT:
+        if is_bucketed(name):
             (
-                df.write.bucketBy(self.fact_buckets, FACT_BUCKET_KEY)
-                .sortBy(FACT_BUCKET_KEY)
+                df.write.bucketBy(self.buckets, BUCKET_KEY)
+                .sortBy(BUCKET_KEY)
                 .mode("errorifexists")
                 .option("path", path)
                 .saveAsTable(bucketed_table_name(path))
             )
-            return self.read(path, schema or df.schema, self.fact_buckets)
+            return self.read(path, schema or df.schema, self.buckets)
         df.write.mode("errorifexists").parquet(path)
         return self.read(path, schema or df.schema)
 
@@ -126,15 +131,14 @@ class WarehouseStore:
         location = path.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
-            f"CLUSTERED BY ({FACT_BUCKET_KEY}) SORTED BY ({FACT_BUCKET_KEY}) INTO {int(buckets)} BUCKETS "
+            f"CLUSTERED BY ({BUCKET_KEY}) SORTED BY ({BUCKET_KEY}) INTO {int(buckets)} BUCKETS "
             f"LOCATION '{location}'"
         )
         return self.spark.table(table)
 
     def commit(self, run: Run) -> None:
         """Record a completed run; only now does it become the warehouse state."""
-        buckets = self.fact_buckets if FACT in run.written else None
-        row = [(run.seq, run.export_ts, run.folder, sorted(run.written), buckets)]
+        row = [(run.seq, run.export_ts, run.folder, sorted(run.written), self.buckets)]
         (
             self.spark.createDataFrame(row, MANIFEST_SCHEMA)
             .coalesce(1)
@@ -156,7 +160,7 @@ class WarehouseStore:
 
     @staticmethod
     def _location(manifest_row, name: str) -> tuple:
-        buckets = manifest_row.fact_buckets if name == FACT else None
+        buckets = manifest_row.buckets if is_bucketed(name) else None
         return f"{manifest_row.folder}/{name}", table_schema(name), buckets
 
     def recorded_runs(self) -> list[Run]:
@@ -263,19 +267,22 @@ def load_hierarchy(
     ts: dt.datetime,
     order: Sequence[str],
     materialize: Materialize = _as_is,
+    cluster: int | None = None,
 ) -> dict[str, DataFrame]:
     """One run of several dimensions, parents first.
 
     Each level is loaded against its parent's state after the parent's own
     run, so a new parent version re-versions the children.  ``materialize``
     receives every new level before its children use it (the refresh writes
-    and re-reads it there, which also cuts the lineage).
+    and re-reads it there, which also cuts the lineage).  ``cluster`` is the
+    bucket count the dimensions are stored with.
     """
     new = dict(dims)
     for name in order:
         spec = dimension_spec(name)
         parent = new[spec.parent] if spec.parent else None
-        new[name] = materialize(name, load_dimension(dims[name], snapshots[name], spec, ts, parent))
+        loaded = load_dimension(dims[name], snapshots[name], spec, ts, parent, cluster=cluster)
+        new[name] = materialize(name, loaded)
     return new
 
 
@@ -286,16 +293,16 @@ def load_sales(
     dims: dict[str, DataFrame],
     ts: dt.datetime,
     materialize: Materialize = _as_is,
-    fact_buckets: int | None = None,
+    cluster: int | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fact upsert, then aggregate append, against the run's new dimensions.
 
-    ``fact_buckets`` is the bucket count the fact is stored with; new fact
-    rows are clustered to match, so each write task holds one bucket.
+    ``cluster`` is the bucket count the fact is stored with; new fact rows
+    are clustered to match, so each write task holds one bucket.
     Returns ``(fact, aggregate, appended rows)``.
     """
     resolved = star_lookup(sales, dims["store"], dims["product"], dims["customer"])
-    merged = fact_upsert(fact, resolved, ts, cluster=fact_buckets).drop("outcome")
+    merged = fact_upsert(fact, resolved, ts, cluster=cluster).drop("outcome")
     new_fact = materialize(FACT, merged)
     totals = monthly_store_sales(sales, dims["store"])
     new_aggregate = materialize(AGGREGATE, append_aggregate(aggregate, totals)[0])
@@ -373,7 +380,7 @@ def run_export(
         return out
 
     def load_chain(chain: list[str]) -> dict[str, DataFrame]:
-        loaded = load_hierarchy(state, run.staged, export_ts, chain, materialize)
+        loaded = load_hierarchy(state, run.staged, export_ts, chain, materialize, store.buckets)
         return {name: loaded[name] for name in chain}
 
     new = dict(state)
@@ -384,7 +391,7 @@ def run_export(
                 new.update(loaded)
     if sales:
         new[FACT], new[AGGREGATE], run.appended = load_sales(
-            state[FACT], state[AGGREGATE], run.staged["sales"], new, export_ts, materialize, store.fact_buckets
+            state[FACT], state[AGGREGATE], run.staged["sales"], new, export_ts, materialize, store.buckets
         )
     for name, df in state.items():
         run.tables.setdefault(name, df)
