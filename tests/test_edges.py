@@ -40,6 +40,7 @@ def test_empty_snapshot_closes_every_member(spark):
 
 
 def test_null_middle_name_with_address_change_overwrites_all(spark):
+    # A made-up customer and addresses.
     dim = spark.createDataFrame([(1, 7, "Ann", "B", "Lee", "Road 1", T1, None, True)], CUSTOMER.schema)
     s = snap(spark, CUSTOMER, [(7, "Ann", None, "Lee", "Road 2")])
     (row,) = D.load_dimension(dim, s, CUSTOMER, T2).collect()

@@ -20,6 +20,7 @@ def D(x):
 @pytest.fixture(scope="module")
 def golden(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("golden"))
+    # Every member, name and sale below is made up for the test.
     regions_1 = [(10, 1, "a"), (11, 1, "b"), (12, 1, "c"), (13, 1, "d"), (14, 1, "e"), (15, 3, "f"), (16, 99, "g"), (17, 1, "h")]
     regions_2 = [(10, 1, "a"), (11, 1, "b2"), (12, 2, "c"), (13, 2, "d2"), (15, 3, "f"), (16, 1, "g"), (17, 1, None), (18, 2, "i")]
     sales_rows = [
