@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import too_long
-from starloom.specs import DIMENSIONS, SALES, SOURCE_SPECS
 
 
 class LoadError(RuntimeError):
@@ -151,11 +150,3 @@ def foreign_key_audit(child: DataFrame, child_spec, column: str, parent: DataFra
     )
     parent_ids = parent.select("export_ts", F.col("id").alias("orphan_id")).distinct()
     return refs.join(parent_ids, ["export_ts", "orphan_id"], "left_anti")
-
-
-def all_specs():
-    return list(DIMENSIONS) + [SALES]
-
-
-def spec_for_table(table: str):
-    return SOURCE_SPECS[table.removeprefix("src_")]

@@ -9,8 +9,9 @@ from decimal import Decimal
 import pytest
 from landing_rows import T1, T2, write_landing
 
-from starloom.plans.warehouse import replay
-from starloom.sources.landing import Landing
+from starloom.plans.warehouse import empty_state, refresh_warehouse, replay
+from starloom.sources.landing import Landing, snapshot_scan
+from starloom.specs import DIMENSIONS, SOURCE_SPECS
 
 
 def D(x):
@@ -42,7 +43,9 @@ def golden(spark, tmp_path_factory):
     }
     write_landing(spark, folder, rows)
     replayed = replay(spark, Landing(spark, folder), f"{folder}/warehouse")
-    return {name: [r.asDict() for r in df.collect()] for name, df in replayed.state.items()}
+    out = {name: [r.asDict() for r in df.collect()] for name, df in replayed.state.items()}
+    out["_folder"] = folder
+    return out
 
 
 def ident(dims, name, sk):
@@ -118,3 +121,27 @@ def test_aggregate(golden):
             (None, (101, T1), Decimal(3), Decimal(1)): 1,
         }
     )
+
+
+def test_in_memory_refresh_equals_persisted_replay(spark, golden):
+    """Two runs of the pure composition, without any writes, give the same tables."""
+    land = Landing(spark, golden["_folder"])
+    state = empty_state(spark, [s.name for s in DIMENSIONS], True)
+    for ts in (T1, T2):
+        snapshots = {
+            name: snapshot_scan(land.source(name), ts, spec.snapshot_columns)
+            for name, spec in SOURCE_SPECS.items()
+        }
+        state, _ = refresh_warehouse(state, snapshots, ts)
+
+    def free(dims, name):
+        return {
+            (r["source_id"], r["start_date"], r["close_date"], r["active_flag"])
+            for r in dims[name]
+        }
+
+    got = {name: [r.asDict() for r in df.collect()] for name, df in state.items()}
+    for name in ("country", "region", "store", "customer"):
+        assert free(got, name) == free(golden, name), name
+    fact = {(r["source_id"], ident(got, "store", r["store_id_sk"]), r["load_date"]) for r in got["sales_fact"]}
+    assert fact == {(r["source_id"], ident(golden, "store", r["store_id_sk"]), r["load_date"]) for r in golden["sales_fact"]}
