@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import too_long
 
 
-class LoadError(RuntimeError):
-    """A snapshot broke the declared schema; the run must not load it."""
-
-
 def conform_schema(df: DataFrame, spec) -> DataFrame:
     """Apply declared types, required columns and length limits.
 
@@ -40,19 +36,6 @@ def conform_schema(df: DataFrame, spec) -> DataFrame:
     return df.select(*cols)
 
 
-def conflicting_ids(snapshot: DataFrame) -> DataFrame:
-    """Ids held by two or more different rows of one deduplicated snapshot."""
-    return snapshot.groupBy("id").count().where(F.col("count") > 1).select("id")
-
-
-def assert_unique_ids(snapshot: DataFrame, what: str) -> None:
-    """Fail when two different rows share an id (exact repeats are already gone)."""
-    bad = conflicting_ids(snapshot).limit(5).collect()
-    if bad:
-        ids = ", ".join(str(r.id) for r in bad)
-        raise LoadError(f"{what}: different rows share an id ({ids})")
-
-
 def _text_too_long(spec) -> F.Column:
     flags = [too_long(F.col(c), spec.limit(c)) for c in spec.text_columns]
     if not flags:

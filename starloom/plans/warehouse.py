@@ -15,7 +15,6 @@ the newest manifest entry, so:
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
@@ -36,7 +35,7 @@ from starloom.operators.facts import (
 )
 from starloom.operators.keys import star_lookup
 from starloom.sources.landing import Landing
-from starloom.sources.layers import stage_export
+from starloom.sources.layers import read_bucketed, stage_export, write_bucketed
 from starloom.specs import DIMENSIONS, SALES, SOURCE_SPECS, ancestors, dimension_spec
 
 FACT = SALES.fact_table
@@ -59,11 +58,6 @@ MANIFEST_SCHEMA = T.StructType(
 BUCKET_KEY = "source_id"
 
 
-def bucketed_table_name(path: str) -> str:
-    """Catalog name of the bucketed table stored at ``path``."""
-    return "starloom_" + hashlib.sha1(path.encode()).hexdigest()[:24]
-
-
 def is_bucketed(name: str) -> bool:
     return name != AGGREGATE
 
@@ -112,29 +106,17 @@ class WarehouseStore:
         """Write one table into a run folder and return it read back."""
         path = f"{folder}/{name}"
         if is_bucketed(name):
-            (
-                df.write.bucketBy(self.buckets, BUCKET_KEY)
-                .sortBy(BUCKET_KEY)
-                .mode("errorifexists")
-                .option("path", path)
-                .saveAsTable(bucketed_table_name(path))
-            )
+            write_bucketed(df, path, BUCKET_KEY, self.buckets)
             return self.read(path, schema or df.schema, self.buckets)
         df.write.mode("errorifexists").parquet(path)
         return self.read(path, schema or df.schema)
 
-    def read(self, path: str, schema: T.StructType, buckets: int | None = None) -> DataFrame:
+    def read(
+        self, path: str, schema: T.StructType, buckets: int | None = None, key: str = BUCKET_KEY
+    ) -> DataFrame:
         if not buckets:
             return self.spark.read.schema(schema).parquet(path)
-        table = bucketed_table_name(path)
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
-            f"CLUSTERED BY ({BUCKET_KEY}) SORTED BY ({BUCKET_KEY}) INTO {int(buckets)} BUCKETS "
-            f"LOCATION '{location}'"
-        )
-        return self.spark.table(table)
+        return read_bucketed(self.spark, path, schema, key, buckets)
 
     def commit(self, run: Run) -> None:
         """Record a completed run; only now does it become the warehouse state."""
@@ -174,12 +156,12 @@ class WarehouseStore:
             previous = runs[-1] if runs else None
             tables = {name: self._location(row, name) for name in row.tables}
             staged = {
-                name: (f"{row.folder}/stg_{name}", SOURCE_SPECS[name].snapshot_schema)
+                name: (f"{row.folder}/stg_{name}", SOURCE_SPECS[name].snapshot_schema, row.buckets, "id")
                 for name in row.tables
                 if name in SOURCE_SPECS
             }
             if FACT in row.tables:
-                staged["sales"] = (f"{row.folder}/stg_sales", SALES.snapshot_schema)
+                staged["sales"] = (f"{row.folder}/stg_sales", SALES.snapshot_schema, row.buckets, "id")
             run.tables = LazyTables(self, tables, previous.tables if previous else None)
             run.staged = LazyTables(self, staged)
             if AGGREGATE in row.tables:
@@ -366,7 +348,9 @@ def run_export(
 
     def stage(name: str) -> DataFrame:
         path = f"{run.folder}/stg_{name}"
-        return stage_export(spark, landing.source(name), SOURCE_SPECS[name], export_ts, path)
+        return stage_export(
+            spark, landing.source(name), SOURCE_SPECS[name], export_ts, path, store.buckets
+        )
 
     with ThreadPoolExecutor(max_workers=len(entities)) as pool:
         run.staged.update(zip(entities, pool.map(stage, entities)))

@@ -1,18 +1,22 @@
 """Staging layers: the typed copy of an export that a run loads.
 
-A run stages each export once: it applies the declared schema, drops exact
-repeat rows, replaces the staging layer with the result and checks that no
-two different rows share an id.  Loads read only the staged copy.
+A run stages each export once.  One aggregation by id collapses exact
+repeat rows and fails on two different rows with one id; the declared types,
+required columns and length limits are checked inline in the same job.  The
+staged copy is written bucketed by id, so the run's merges join it without
+another shuffle.  Loads read only the staged copy.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starloom.operators.quality import assert_unique_ids, conform_schema
-from starloom.sources.landing import snapshot_scan
+from starloom.operators.quality import conform_schema
 
 
 def truncate_reload(df: DataFrame, path: str) -> DataFrame:
@@ -30,16 +34,75 @@ def layer_copy(staged: DataFrame, names: list[str]) -> DataFrame:
     return staged.toDF(*names)
 
 
+def bucketed_table_name(path: str) -> str:
+    """Catalog name of the bucketed table stored at ``path``."""
+    return "starloom_" + hashlib.sha1(path.encode()).hexdigest()[:24]
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write ``df`` at ``path`` as a Parquet table bucketed and sorted by ``key``."""
+    (
+        df.write.bucketBy(buckets, key)
+        .sortBy(key)
+        .mode("errorifexists")
+        .option("path", path)
+        .saveAsTable(bucketed_table_name(path))
+    )
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int) -> DataFrame:
+    """Read a bucketed table, registering it in the catalog if this session
+    does not know it yet (after a restart, for example)."""
+    table = bucketed_table_name(path)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {int(buckets)} BUCKETS "
+        f"LOCATION '{location}'"
+    )
+    return spark.table(table)
+
+
+def deduplicate_by_id(rows: DataFrame, spec) -> DataFrame:
+    """One row per id: exact repeats collapse, two different rows for one id fail.
+
+    The smallest and largest row of each id are compared; they differ exactly
+    when the id holds different rows.  Partial aggregation collapses copies
+    before the shuffle, so even a row landed many times costs one row per task.
+    """
+    others = [c for c in spec.snapshot_columns if c != "id"]
+    row = F.struct(*others)
+    grouped = rows.groupBy("id").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    message = F.concat(
+        F.lit(f"{spec.source_table}: different rows share id "), F.col("id").cast("string")
+    )
+    checked = F.when(~F.col("_lo").eqNullSafe(F.col("_hi")), F.raise_error(message)).otherwise(
+        F.col("_lo")
+    )
+    return grouped.select("id", checked.alias("_row")).select("id", *[f"_row.{c}" for c in others])
+
+
 def stage_export(
-    spark: SparkSession, landing: DataFrame, spec, export_ts: dt.datetime, path: str
+    spark: SparkSession,
+    landing: DataFrame,
+    spec,
+    export_ts: dt.datetime,
+    path: str,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Stage one export of ``spec``'s source table at ``path``.
+    """Stage one export of ``spec``'s source table at ``path`` and return it.
 
-    Fails on NULL required values, over-long text (both inline in the write)
-    and on two different rows with one id (one aggregation over the staged
-    copy).  Returns the staged snapshot.
+    Fails on NULL required values, over-long text and two different rows with
+    one id, all inline in the one job that writes the staged copy.  With
+    ``buckets`` the copy is a table bucketed by id; otherwise a plain Parquet
+    folder replaced in place.
     """
-    snapshot = conform_schema(snapshot_scan(landing, export_ts, spec.snapshot_columns), spec)
-    staged = truncate_reload(snapshot, path)
-    assert_unique_ids(staged, f"{spec.source_table} export {export_ts}")
-    return staged
+    rows = landing.where(F.col("export_ts") == F.lit(export_ts).cast("timestamp_ntz")).select(
+        *spec.snapshot_columns
+    )
+    snapshot = conform_schema(deduplicate_by_id(rows, spec), spec)
+    if buckets:
+        write_bucketed(snapshot, path, "id", buckets)
+        return read_bucketed(spark, path, spec.snapshot_schema, "id", buckets)
+    return truncate_reload(snapshot, path)

@@ -8,7 +8,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from starloom.operators import dimensions as D
-from starloom.operators.quality import LoadError
 from starloom.plans.context import last_run
 from starloom.sources.layers import stage_export
 from starloom.specs import dimension_spec
@@ -83,8 +82,11 @@ def test_null_id_fails_the_stage(spark, work):
 def test_conflicting_rows_fail_and_exact_repeats_pass(spark, work):
     ok = stage_export(spark, landing_df(spark, COUNTRY, [(1, "x"), (1, "x")]), COUNTRY, T1, f"{work}/a")
     assert ok.count() == 1
-    with pytest.raises(LoadError):
+    with pytest.raises(JOB_FAILED):
         stage_export(spark, landing_df(spark, COUNTRY, [(1, "x"), (1, "y")]), COUNTRY, T1, f"{work}/b")
+    null_vs_value = landing_df(spark, COUNTRY, [(1, "x"), (1, None)])
+    with pytest.raises(JOB_FAILED):
+        stage_export(spark, null_vs_value, COUNTRY, T1, f"{work}/c")
 
 
 def test_length_limits_count_characters(spark, work):
