@@ -62,6 +62,26 @@ def is_bucketed(name: str) -> bool:
     return name != AGGREGATE
 
 
+# Bucket count of a new warehouse: at least MIN_BUCKETS, about one bucket per
+# ROWS_PER_BUCKET rows of its largest landing table, at most the session's
+# shuffle partitions.
+MIN_BUCKETS = 8
+ROWS_PER_BUCKET = 1_000_000
+
+
+def choose_buckets(spark: SparkSession, landing: Landing, entities: Sequence[str]) -> int:
+    """Bucket count for a new warehouse, fixed for all of its runs.
+
+    It grows with the landing data and is bounded by the parallelism the
+    session is configured for.  Counting Parquet rows reads only file
+    metadata.
+    """
+    ceiling = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    rows = max(landing.source(e).count() for e in entities)
+    wanted = max(MIN_BUCKETS, -(-rows // ROWS_PER_BUCKET))
+    return min(ceiling, wanted)
+
+
 def table_schema(name: str) -> T.StructType:
     if name == FACT:
         return SALES.fact_schema
@@ -168,6 +188,8 @@ class WarehouseStore:
                 before = previous.tables[AGGREGATE] if previous else empty_aggregate(self.spark)
                 run.appended = run.tables[AGGREGATE].join(before.select("id_sk"), "id_sk", "left_anti")
             runs.append(run)
+            if row.buckets:
+                self.buckets = int(row.buckets)
         return runs
 
 
@@ -423,6 +445,7 @@ def replay(
     else:
         state = empty_state(spark, dimensions, sales)
         last_ts, seq = None, 0
+        store.buckets = choose_buckets(spark, landing, entities_for(dimensions, sales))
     if exports is None:
         exports = landing.export_times(entities_for(dimensions, sales))
     new_runs = 0

@@ -21,7 +21,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans.warehouse import AGGREGATE, FACT, WarehouseStore, empty_state, run_export
+from starloom.plans.warehouse import (
+    AGGREGATE,
+    FACT,
+    WarehouseStore,
+    choose_buckets,
+    empty_state,
+    run_export,
+)
 from starloom.sources.landing import Landing
 from starloom.specs import DIMENSIONS, SALES
 
@@ -48,11 +55,12 @@ class _BatchLoader:
                 if ts < last.export_ts and ts not in {r.export_ts for r in runs}:
                     raise OutOfOrderExport(f"export {ts} arrived after {last.export_ts}")
                 continue
-            state = (
-                {k: last.tables[k] for k in last.written}
-                if last
-                else empty_state(self.spark, self.dimensions, True)
-            )
+            if last:
+                state = {k: last.tables[k] for k in last.written}
+            else:
+                state = empty_state(self.spark, self.dimensions, True)
+                entities = self.dimensions + ["sales"]
+                self.store.buckets = choose_buckets(self.spark, self.landing, entities)
             sales_rows = batch.where(F.col("export_ts") == F.lit(ts).cast("timestamp_ntz"))
             run_export(
                 self.spark,
