@@ -75,9 +75,9 @@ def anchors(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return text[first], hashes[place[first]].view(np.int64), inside[first], inside[last]
 
 
-def suffix_order(raw: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """All suffixes in the order of their first 128 bytes, and the ranks of their first 1,
-    8, 16, 32 and 64 bytes, which tell common prefixes."""
+def suffix_order(raw: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The wanted suffixes in the order of their first 128 bytes, and the ranks of all
+    suffixes' first 1, 8, 16, 32 and 64 bytes, which tell common prefixes."""
     n = len(raw)
     packed = np.zeros(n, np.uint64)
     for k in range(8):
@@ -85,12 +85,12 @@ def suffix_order(raw: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     ranks = [raw]
     key, width = packed, 8
     while True:
+        if width == 128:
+            return wanted[np.argsort(key[wanted])], ranks
         order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(n, np.uint64)
         rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]])).astype(np.uint64)
-        if width == 128:
-            return order, ranks
         ranks.append(rank)
         following = np.zeros(n, np.uint64)
         following[: max(0, n - width)] = rank[width:] + np.uint64(1)
@@ -121,8 +121,7 @@ def repeats(excerpts: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
     sizes = np.array([len(x) for x in excerpts])
     end = np.cumsum(sizes)
     owner = np.repeat(np.arange(len(excerpts)), sizes)
-    order, ranks = suffix_order(raw)
-    order = order[end[owner[order]] - order >= LEAST]
+    order, ranks = suffix_order(raw, np.flatnonzero(end[owner] - np.arange(len(raw)) >= LEAST))
     left = end[owner[order]] - order
     shared = np.zeros(len(order) + 1, np.int64)
     shared[1:-1] = common_prefixes(ranks, order[:-1], order[1:], np.minimum(left[:-1], left[1:]))
