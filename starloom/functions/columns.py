@@ -24,7 +24,8 @@ def run_timestamp(ts: dt.datetime | None = None) -> Column:
     """
     if ts is None:
         ts = dt.datetime.now().replace(tzinfo=None)
-    return F.lit(ts).cast("timestamp_ntz")
+    # Through text: a datetime literal would pass through the session's time zone.
+    return F.lit(str(ts)).cast("timestamp_ntz")
 
 
 def month_label(time: Column | str) -> Column:

@@ -42,7 +42,7 @@ def assign_surrogate_keys(
     tagged = new_rows.withColumn("_bucket", bucket)
     rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     return tagged.withColumn(
-        key, (base + (rank - 1) * F.lit(n) + F.col("_bucket") + 1).cast("bigint")
+        key, (base + (rank.cast("bigint") - 1) * F.lit(n) + F.col("_bucket") + 1).cast("bigint")
     ).drop("_bucket")
 
 

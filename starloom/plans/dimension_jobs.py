@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import run_timestamp as time_literal
 from starloom.functions.columns import attribute_changed as attributes_differ
 from starloom.functions.columns import parent_changed as parent_keys_differ
 from starloom.operators import dimensions as D
@@ -71,7 +72,7 @@ def _hierarchy(spark: SparkSession, folder: str, levels: tuple[str, ...]) -> Dat
     replayed = warehouse(spark, folder, levels, sales=False)
     frames = []
     for run in replayed.runs:
-        ts = F.lit(run.export_ts).cast("timestamp_ntz")
+        ts = time_literal(run.export_ts)
         for level in levels:
             frames.append(
                 run.tables[level].agg(
@@ -266,7 +267,7 @@ def dimension_change_summary(spark: SparkSession, folder: str) -> DataFrame:
             frames.append(
                 D.action_counts(match).select(
                     F.lit(name).alias("dimension"),
-                    F.lit(run.export_ts).cast("timestamp_ntz").alias("run_ts"),
+                    time_literal(run.export_ts).alias("run_ts"),
                     "action",
                     "members",
                 )

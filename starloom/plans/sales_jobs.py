@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import run_timestamp as time_literal
 from starloom.functions.columns import month_label as label_month
 from starloom.functions.columns import null_safe_differs
 from starloom.functions.columns import round_to_whole as whole
@@ -119,7 +120,7 @@ def skipped_sales_report(spark: SparkSession, folder: str) -> DataFrame:
         )
         frames.append(
             checked.select(
-                F.lit(run.export_ts).cast("timestamp_ntz").alias("run_ts"),
+                time_literal(run.export_ts).alias("run_ts"),
                 "id",
                 F.col("_has_st").isNull().alias("missing_store"),
                 F.col("_has_pr").isNull().alias("missing_product"),
@@ -279,7 +280,7 @@ def dimension_as_of_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """
     replayed = warehouse(spark, folder)
     run_times = [r.export_ts for r in replayed.runs]
-    boundaries = F.array(*[F.lit(t).cast("timestamp_ntz") for t in run_times])
+    boundaries = F.array(*[time_literal(t) for t in run_times])
 
     def period(c: F.Column) -> F.Column:
         return F.size(F.filter(boundaries, lambda b: b <= c))
@@ -318,7 +319,7 @@ def late_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     land = landing(spark, folder)
     exports = land.export_times(["sales"])
-    boundaries = F.array(*[F.lit(t).cast("timestamp_ntz") for t in exports])
+    boundaries = F.array(*[time_literal(t) for t in exports])
     rows = land.source("sales").select("id", "transaction_time", "export_ts")
     known = F.col("transaction_time").isNotNull()
     first = rows.groupBy("id").agg(
@@ -427,7 +428,7 @@ def fact_key_repoint_report(spark: SparkSession, folder: str) -> DataFrame:
             changed = changed | null_safe_differs(F.col(f"old_{k}"), F.col(f"new_{k}"))
         frames.append(
             new.join(old, "source_id", "inner").where(changed).select(
-                F.lit(after.export_ts).cast("timestamp_ntz").alias("run_ts"),
+                time_literal(after.export_ts).alias("run_ts"),
                 "source_id",
                 *[c for k in keys for c in (f"old_{k}", f"new_{k}")],
             )

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.functions.columns import run_timestamp as time_literal
 from starloom.operators.dimensions import empty_dimension, load_dimension
 from starloom.operators.facts import (
     append_aggregate,
@@ -493,7 +494,7 @@ def table_sizes(run: Run) -> DataFrame:
         frames.append(
             df.agg(F.count(F.lit(1)).alias("rows"), active.alias("active_rows")).select(
                 F.lit(name).alias("table_name"),
-                F.lit(run.export_ts).cast("timestamp_ntz").alias("run_ts"),
+                time_literal(run.export_ts).alias("run_ts"),
                 "rows",
                 "active_rows",
             )

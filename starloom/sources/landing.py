@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import run_timestamp as time_literal
 from starloom.specs import SOURCE_SPECS
 
 
@@ -57,7 +58,7 @@ def snapshot_scan(landing: DataFrame, export_ts: dt.datetime, columns: list[str]
     The export filter and the column list reach the Parquet scan.
     """
     return (
-        landing.where(F.col("export_ts") == F.lit(export_ts).cast("timestamp_ntz"))
+        landing.where(F.col("export_ts") == time_literal(export_ts))
         .select(*columns)
         .distinct()
     )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.functions.columns import run_timestamp as time_literal
 from starloom.operators.quality import conform_schema
 
 
@@ -98,7 +99,7 @@ def stage_export(
     ``buckets`` the copy is a table bucketed by id; otherwise a plain Parquet
     folder replaced in place.
     """
-    rows = landing.where(F.col("export_ts") == F.lit(export_ts).cast("timestamp_ntz")).select(
+    rows = landing.where(F.col("export_ts") == time_literal(export_ts)).select(
         *spec.snapshot_columns
     )
     snapshot = conform_schema(deduplicate_by_id(rows, spec), spec)

@@ -21,6 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import run_timestamp as time_literal
 from starloom.plans.warehouse import (
     AGGREGATE,
     FACT,
@@ -61,7 +62,7 @@ class _BatchLoader:
                 state = empty_state(self.spark, self.dimensions, True)
                 entities = self.dimensions + ["sales"]
                 self.store.buckets = choose_buckets(self.spark, self.landing, entities)
-            sales_rows = batch.where(F.col("export_ts") == F.lit(ts).cast("timestamp_ntz"))
+            sales_rows = batch.where(F.col("export_ts") == time_literal(ts))
             run_export(
                 self.spark,
                 _BatchLanding(self.landing, sales_rows),
