@@ -22,6 +22,7 @@ from starloom.operators.keys import star_lookup as resolve_sales
 from starloom.plans.context import landing, union_all, warehouse
 from starloom.plans.warehouse import AGGREGATE, FACT
 from starloom.sources.landing import snapshot_scan
+from starloom.sources.layers import deduplicate_by_id
 from starloom.specs import SALES
 
 
@@ -341,7 +342,7 @@ def sales_corrections(spark: SparkSession, folder: str) -> DataFrame:
     nxt = spark.createDataFrame(
         list(zip(exports[:-1], exports[1:], strict=True)), "export_ts timestamp_ntz, next_ts timestamp_ntz"
     )
-    rows = land.source("sales").select("id", "quantity", "amount", "discount", "export_ts").distinct()
+    rows = deduplicate_by_id(land.source("sales").select(*SALES.snapshot_columns, "export_ts"), SALES, ("export_ts",))
     earlier = rows.join(F.broadcast(nxt), "export_ts").select(
         "id", F.col("next_ts").alias("export_ts"),
         F.col("quantity").alias("old_quantity"), F.col("amount").alias("old_amount"), F.col("discount").alias("old_discount"),

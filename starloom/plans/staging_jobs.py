@@ -17,7 +17,7 @@ from starloom.session import new_work_dir
 from starloom.sources.csv import csv_export, csv_stage_load
 from starloom.sources.landing import snapshot_scan as scan_export
 from starloom.sources.layers import layer_copy as positional_copy
-from starloom.sources.layers import stage_export, truncate_reload as replace_layer
+from starloom.sources.layers import deduplicate_by_id, stage_export, truncate_reload as replace_layer
 from starloom.specs import DIMENSIONS, SALES, SOURCE_SPECS, dimension_spec
 
 SOURCES = [s.name for s in DIMENSIONS] + ["sales"]
@@ -61,7 +61,9 @@ WHERE export_ts = (SELECT max(export_ts) FROM src_product)
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The newest product export with the declared types; fails on a NULL id or
     a description over 256 characters."""
-    return Q.conform_schema(_export(spark, folder, "product", -1), dimension_spec("product"))
+    checked = Q.conform_schema(_export(spark, folder, "product", -1), dimension_spec("product"))
+    # Written in full, so the checks run whichever columns the caller reads.
+    return replace_layer(checked, new_work_dir(spark, "conform"))
 
 
 CUSTOMER_EXPORT_STAGING_SQL = """
@@ -285,7 +287,7 @@ def export_diff(spark: SparkSession, folder: str) -> DataFrame:
             list(zip(exports[:-1], exports[1:], strict=True)), "export_ts timestamp_ntz, next_ts timestamp_ntz"
         )
         values = [c for c in spec.snapshot_columns if c != "id"]
-        rows = land.source(entity).select(*spec.snapshot_columns, "export_ts").distinct()
+        rows = deduplicate_by_id(land.source(entity).select(*spec.snapshot_columns, "export_ts"), spec, ("export_ts",))
         earlier = rows.join(F.broadcast(pairs), "export_ts").select(
             F.col("id").alias("e_id"), F.col("next_ts").alias("e_ts"),
             *[F.col(c).alias(f"e_{c}") for c in values],

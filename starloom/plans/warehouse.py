@@ -8,6 +8,8 @@ the newest manifest entry, so:
   the result (its folder is never referenced);
 * a restarted replay reads the manifest, skips the exports already loaded
   and continues with the rest;
+* an export that arrives late is loaded onto the state before it, and the runs
+  after it are repeated on top, so the warehouse ends as if all had come in order;
 * every table written is read back from Parquet, which cuts the lineage
   between runs, so plans do not grow with the number of runs.
 """
@@ -50,6 +52,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("folder", T.StringType()),
         T.StructField("tables", T.ArrayType(T.StringType())),
         T.StructField("buckets", T.LongType()),
+        T.StructField("base", T.LongType()),
     ]
 )
 
@@ -98,6 +101,7 @@ class Run:
     seq: int
     export_ts: dt.datetime
     folder: str
+    base: int
     tables: dict[str, DataFrame] = field(default_factory=dict)
     staged: dict[str, DataFrame] = field(default_factory=dict)
     appended: DataFrame | None = None
@@ -139,22 +143,41 @@ class WarehouseStore:
             return self.spark.read.schema(schema).parquet(path)
         return read_bucketed(self.spark, path, schema, key, buckets)
 
-    def commit(self, run: Run) -> None:
-        """Record a completed run; only now does it become the warehouse state."""
-        row = [(run.seq, run.export_ts, run.folder, sorted(run.written), self.buckets)]
+    def commit(self, runs: Sequence[Run]) -> None:
+        """Record completed runs together; only now do they become the warehouse state.
+
+        They are one line each of one file, so a kill leaves all or none of
+        them.  Each attempt has a folder of its own, so one cut short, which
+        holds no rows, is in nobody's way.
+        """
+        rows = [(r.seq, r.export_ts, r.folder, sorted(r.written), self.buckets, r.base) for r in runs]
         (
-            self.spark.createDataFrame(row, MANIFEST_SCHEMA)
+            self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
             .coalesce(1)
             .write.mode("errorifexists")
-            .json(f"{self.root}/manifest/{run.seq:05d}")
+            .json(f"{self.root}/manifest/{runs[-1].seq:05d}-{uuid.uuid4().hex[:8]}")
         )
 
     def completed_runs(self) -> list[Row]:
+        """The runs that led to the newest state, in order.
+
+        Each run names the run it was built on; runs that a late export
+        replaced are on no such path.
+        """
         try:
             rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/manifest/*").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
-        return sorted(rows, key=lambda r: r.seq)
+        by_seq = {r.seq: r for r in rows}
+        path = []
+        seq = max(by_seq, default=0)
+        while seq:
+            path.append(by_seq[seq])
+            base = by_seq[seq].base
+            seq = seq - 1 if base is None else base  # older manifests name no base
+        return path[::-1]
 
     def state_of(self, manifest_row) -> dict[str, DataFrame]:
         return {
@@ -173,7 +196,7 @@ class WarehouseStore:
         """
         runs: list[Run] = []
         for row in self.completed_runs():
-            run = Run(row.seq, row.export_ts, row.folder, written=list(row.tables))
+            run = Run(row.seq, row.export_ts, row.folder, row.base, written=list(row.tables))
             previous = runs[-1] if runs else None
             tables = {name: self._location(row, name) for name in row.tables}
             staged = {
@@ -353,12 +376,13 @@ def run_export(
     seq: int,
     dimensions: Sequence[str],
     sales: bool,
-    commit: bool = True,
+    base: int,
     after_table: Callable[[str], None] | None = None,
 ) -> Run:
     """One run at ``export_ts`` into a new folder: stage and validate every
     export, load the dimensions parents first, upsert the fact and append the
-    aggregate, then record the run.
+    aggregate.  ``base`` is the run that left ``state``, 0 if none did.  The
+    caller records the run.
 
     Exports are staged concurrently, and hierarchies that share no parent
     (location, product, customer) load concurrently, each parents first:
@@ -366,7 +390,7 @@ def run_export(
     dimension jobs fill idle executors instead of queueing.  ``after_table``
     is called after each table is written (used to stop a run part-way).
     """
-    run = Run(seq, export_ts, store.new_run_folder(seq))
+    run = Run(seq, export_ts, store.new_run_folder(seq), base)
     entities = entities_for(dimensions, sales)
 
     def stage(name: str) -> DataFrame:
@@ -402,8 +426,6 @@ def run_export(
         )
     for name, df in state.items():
         run.tables.setdefault(name, df)
-    if commit:
-        store.commit(run)
     return run
 
 
@@ -411,6 +433,62 @@ def entities_for(dimensions: Sequence[str], sales: bool) -> list[str]:
     return list(dimensions) + (["sales"] if sales else [])
 
 
+class StagedExport(Landing):
+    """The staged copies of an earlier run, as the landing tables of its export."""
+
+    def __init__(self, landing: Landing, run: Run):
+        super().__init__(landing.spark, landing.folder)
+        self._run = run
+
+    def source(self, entity: str) -> DataFrame:
+        return self._run.staged[entity].withColumn("export_ts", time_literal(self._run.export_ts))
+
+
+def load_exports(
+    spark: SparkSession,
+    store: WarehouseStore,
+    runs: list[Run],
+    arrived: dict[dt.datetime, Landing],
+    dimensions: Sequence[str],
+    sales: bool,
+    stop_after: int | None = None,
+    after_table: Callable[[int, str], None] | None = None,
+) -> list[Run]:
+    """Load the exports that arrived onto a warehouse with the given runs.
+
+    Loading starts from the state before the oldest of them.  Later runs are
+    repeated from their staged copies and recorded together with it, so until
+    then the warehouse keeps its old state.  Returns the warehouse's runs.
+    """
+    if not arrived:
+        return runs
+    seq = runs[-1].seq if runs else 0
+    kept = [r for r in runs if r.export_ts < min(arrived)]
+    repeated = {r.export_ts: StagedExport(arrived[min(arrived)], r) for r in runs[len(kept) :]}
+    sources = repeated | arrived
+    if kept:
+        state = {k: kept[-1].tables[k] for k in kept[-1].written}
+    else:
+        state = empty_state(spark, dimensions, sales)
+    unrecorded: list[Run] = []
+    new_runs = 0
+    for ts in sorted(sources):
+        if stop_after is not None and new_runs >= stop_after and not unrecorded:
+            break
+        seq += 1
+        new_runs += 1
+        hook = (lambda name, s=seq: after_table(s, name)) if after_table else None
+        base = kept[-1].seq if kept else 0
+        run = run_export(spark, sources[ts], store, state, ts, seq, dimensions, sales, base, hook)
+        kept.append(run)
+        unrecorded.append(run)
+        if ts >= max(repeated, default=ts):
+            store.commit(unrecorded)
+            unrecorded = []
+        state = {k: run.tables[k] for k in state}
+    return kept
+
+
 @dataclass
 class Replay:
     """The runs of a replay in order; ``state`` is the warehouse after the last."""
@@ -433,34 +511,24 @@ def replay(
     """Replay exports in ascending order from the state recorded under ``root``.
 
     A fresh root starts from empty targets.  A root holding completed runs
-    resumes after the newest of them, skipping exports already loaded, so
+    loads only the exports that none of them loaded, older ones included, so
     calling ``replay`` again on a finished root does no work.
     ``stop_after`` ends the replay after that many new runs.
     The result lists every completed run, earlier ones included.
     """
     store = WarehouseStore(spark, root)
     runs = store.recorded_runs()
+    if not runs:
+        store.buckets = choose_buckets(spark, landing, entities_for(dimensions, sales))
+    if exports is None:
+        exports = landing.export_times(entities_for(dimensions, sales))
+    loaded = {r.export_ts for r in runs}
+    arrived = {ts: landing for ts in exports if ts not in loaded}
+    runs = load_exports(spark, store, runs, arrived, dimensions, sales, stop_after, after_table)
     if runs:
         state = {k: runs[-1].tables[k] for k in runs[-1].written}
-        last_ts, seq = runs[-1].export_ts, runs[-1].seq
     else:
         state = empty_state(spark, dimensions, sales)
-        last_ts, seq = None, 0
-        store.buckets = choose_buckets(spark, landing, entities_for(dimensions, sales))
-    if exports is None:
-        exports = landing.export_times(entities_for(dimensions, sales))
-    new_runs = 0
-    for ts in exports:
-        if last_ts is not None and ts <= last_ts:
-            continue
-        if stop_after is not None and new_runs >= stop_after:
-            break
-        seq += 1
-        hook = (lambda name, s=seq: after_table(s, name)) if after_table else None
-        run = run_export(spark, landing, store, state, ts, seq, dimensions, sales, after_table=hook)
-        runs.append(run)
-        new_runs += 1
-        state = {k: run.tables[k] for k in state}
     return Replay(runs, state, store)
 
 
@@ -468,18 +536,21 @@ def rerun_export(
     spark: SparkSession, landing: Landing, replayed: Replay, export_ts: dt.datetime
 ) -> Run:
     """Run ``export_ts`` once more on top of a replayed warehouse (same run time)."""
-    seq = replayed.runs[-1].seq + 1 if replayed.runs else 1
+    base = replayed.runs[-1].seq if replayed.runs else 0
     dims = [s.name for s in DIMENSIONS if s.name in replayed.state]
-    return run_export(
+    run = run_export(
         spark,
         landing,
         replayed.store,
         replayed.state,
         export_ts,
-        seq,
+        base + 1,
         dims,
         FACT in replayed.state,
+        base,
     )
+    replayed.store.commit([run])
+    return run
 
 
 def table_sizes(run: Run) -> DataFrame:

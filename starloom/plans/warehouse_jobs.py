@@ -62,6 +62,32 @@ def warehouse_rerun_same_export(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(frames)
 
 
+def late_export_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales that an export changes when it arrives after a newer one.
+
+    The newest export but one is held back until all others are loaded.  The
+    result has the fact rows it added or changed, surrogate keys aside.
+    """
+    land = landing(spark, folder)
+    root = new_work_dir(spark, "backfill")
+    exports = land.export_times([*ALL_DIMENSIONS, "sales"])
+    early = replay(spark, land, root, exports=exports[:-2] + exports[-1:]).state[FACT]
+    whole = replay(spark, land, root).state[FACT]
+    values = ["load_date", "transaction_time", "quantity", "amount", "discount"]
+    before = early.select("source_id", F.struct(*values).alias("before"))
+    after = whole.select("source_id", F.struct(*values).alias("after"))
+    return (
+        after.join(before, "source_id", "left")
+        .where(~F.col("before").eqNullSafe(F.col("after")))
+        .select(
+            "source_id",
+            F.when(F.col("before").isNull(), "added").otherwise("changed").alias("change"),
+            F.col("before.load_date").alias("load_date_before"),
+            "after.*",
+        )
+    )
+
+
 def run_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Every start, close and load time the replay wrote, with its row count."""
     s = warehouse(spark, folder).state

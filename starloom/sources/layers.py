@@ -65,23 +65,26 @@ def read_bucketed(spark: SparkSession, path: str, schema: T.StructType, key: str
     return spark.table(table)
 
 
-def deduplicate_by_id(rows: DataFrame, spec) -> DataFrame:
+def deduplicate_by_id(rows: DataFrame, spec, within: tuple[str, ...] = ()) -> DataFrame:
     """One row per id: exact repeats collapse, two different rows for one id fail.
 
+    With ``within``, one row per id and value of those columns.
+
     The smallest and largest row of each id are compared; they differ exactly
     when the id holds different rows.  Partial aggregation collapses copies
     before the shuffle, so even a row landed many times costs one row per task.
     """
-    others = [c for c in spec.snapshot_columns if c != "id"]
+    keys = ["id", *within]
+    others = [c for c in rows.columns if c not in keys]
     row = F.struct(*others)
-    grouped = rows.groupBy("id").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    grouped = rows.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
     message = F.concat(
         F.lit(f"{spec.source_table}: different rows share id "), F.col("id").cast("string")
     )
     checked = F.when(~F.col("_lo").eqNullSafe(F.col("_hi")), F.raise_error(message)).otherwise(
         F.col("_lo")
     )
-    return grouped.select("id", checked.alias("_row")).select("id", *[f"_row.{c}" for c in others])
+    return grouped.select(*keys, checked.alias("_row")).select(*keys, *[f"_row.{c}" for c in others])
 
 
 def stage_export(

@@ -1,17 +1,16 @@
 """Keep the warehouse current from the sales landing stream.
 
-The sales landing table is read with Structured Streaming.  Each micro-batch
-may carry one or more exports; ``foreachBatch`` loads them one export at a
-time in ascending order: the dimensions for that export time (from their
-landing tables), then the fact upsert and the aggregate append, exactly as a
-batch refresh does.
-
-Exactly-once comes from two records kept in the shared state folder: the
-stream checkpoint (which batches were delivered) and the warehouse manifest
-(which exports were loaded).  A batch delivered again after a crash finds its
-exports in the manifest and skips them, so nothing is appended twice; a
-batch cut short left no manifest entry and is redone from the last completed
-state.
+The sales landing table is read with Structured Streaming.  ``foreachBatch``
+loads the exports a micro-batch carries rows of, in ascending order: the
+dimensions for that export time (from their landing tables), then the fact
+upsert and the aggregate append, exactly as a batch refresh does.
+
+The files of one export may arrive in several micro-batches, and an export may
+arrive after a newer one.  Rows of an export that is already loaded join those
+staged before, and the warehouse is loaded again from the state before that
+export.  A batch delivered again after a crash is such a case too: its rows are
+copies of staged ones, so the result stays the same and nothing is appended
+twice.  A batch cut short left no manifest entry and is redone.
 """
 
 from __future__ import annotations
@@ -25,21 +24,17 @@ from starloom.functions.columns import run_timestamp as time_literal
 from starloom.plans.warehouse import (
     AGGREGATE,
     FACT,
+    StagedExport,
     WarehouseStore,
     choose_buckets,
-    empty_state,
-    run_export,
+    load_exports,
 )
 from starloom.sources.landing import Landing
 from starloom.specs import DIMENSIONS, SALES
 
 
-class OutOfOrderExport(RuntimeError):
-    """An export older than the newest loaded one arrived on the stream."""
-
-
 class _BatchLoader:
-    """The ``foreachBatch`` function: loads each new export of a batch."""
+    """The ``foreachBatch`` function: loads the exports of a batch."""
 
     def __init__(self, spark: SparkSession, landing: Landing, root: str):
         self.spark = spark
@@ -48,35 +43,22 @@ class _BatchLoader:
         self.dimensions = [s.name for s in DIMENSIONS]
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        times = sorted(r.export_ts for r in batch.select("export_ts").distinct().collect())
+        times = [r.export_ts for r in batch.select("export_ts").distinct().collect() if r.export_ts]
+        runs = self.store.recorded_runs()
+        if not runs:
+            self.store.buckets = choose_buckets(self.spark, self.landing, self.dimensions + ["sales"])
+        loaded = {r.export_ts: r for r in runs}
+        arrived = {}
         for ts in times:
-            runs = self.store.recorded_runs()
-            last = runs[-1] if runs else None
-            if last is not None and ts <= last.export_ts:
-                if ts < last.export_ts and ts not in {r.export_ts for r in runs}:
-                    raise OutOfOrderExport(f"export {ts} arrived after {last.export_ts}")
-                continue
-            if last:
-                state = {k: last.tables[k] for k in last.written}
-            else:
-                state = empty_state(self.spark, self.dimensions, True)
-                entities = self.dimensions + ["sales"]
-                self.store.buckets = choose_buckets(self.spark, self.landing, entities)
-            sales_rows = batch.where(F.col("export_ts") == time_literal(ts))
-            run_export(
-                self.spark,
-                _BatchLanding(self.landing, sales_rows),
-                self.store,
-                state,
-                ts,
-                (last.seq if last else 0) + 1,
-                self.dimensions,
-                True,
-            )
+            rows = batch.where(F.col("export_ts") == time_literal(ts))
+            if ts in loaded:
+                rows = rows.unionByName(StagedExport(self.landing, loaded[ts]).source("sales"))
+            arrived[ts] = _BatchLanding(self.landing, rows)
+        load_exports(self.spark, self.store, runs, arrived, self.dimensions, True)
 
 
 class _BatchLanding(Landing):
-    """The landing folder, with sales taken from the stream's micro-batch."""
+    """The landing folder, with sales taken from the stream."""
 
     def __init__(self, landing: Landing, sales_rows: DataFrame):
         super().__init__(landing.spark, landing.folder)
