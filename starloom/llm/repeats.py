@@ -40,7 +40,10 @@ from starloom.session import new_work_dir
 LEAST = 100
 ANCHOR = 32
 #: Bytes of excerpts whose suffixes a task sorts at a time, unless one anchor has more.
-SORTED_BYTES = 2_000_000
+#: Results don't depend on it; sorting is fastest while its arrays fit a CPU's cache.
+SORTED_BYTES = 200_000
+#: Bytes of text whose anchors are looked for at a time, for the same reason.
+HASHED_BYTES = 100_000
 
 _VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = np.uint64((1 << 31) - 1)
@@ -64,9 +67,8 @@ def anchors(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     if span > width:
         least = np.minimum(least[: len(least) - (span - width)], least[span - width :])
     place = (least & _PLACE).astype(np.int64)
-    begin = np.arange(len(place))
-    text = np.searchsorted(at, begin, "right") - 1
-    inside = np.flatnonzero(begin + LEAST <= at[text + 1])
+    text = np.repeat(np.arange(len(at) - 1), np.diff(at))[: len(place)]
+    inside = np.flatnonzero(np.arange(LEAST, len(place) + LEAST) <= at[text + 1])
     if not len(inside):
         return none, none, none, none
     place, text = place[inside], text[inside]
@@ -159,14 +161,14 @@ def repeated_passages(texts: DataFrame, copies: DataFrame) -> DataFrame:
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, HASHED_BYTES):
                 text, hashes, _, _ = anchors(*text_bytes(part.column(1)))
                 ids = part.column(0).to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(ids[text], pa.int64())], ["anchor", "doc_id"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, HASHED_BYTES):
                 raw, at = text_bytes(part.column(1))
                 text, hashes, first, last = anchors(raw, at)
                 ids = part.column(0).to_numpy(zero_copy_only=False)
@@ -195,22 +197,28 @@ def repeated_passages(texts: DataFrame, copies: DataFrame) -> DataFrame:
             ]
 
         held: dict[bytes, tuple[int, int]] = {}
+        alike: dict[bytes, tuple[int, int]] = {}  # the excerpts of the newest anchor
         size, newest, rows = 0, None, []
         for batch in batches:
             for anchor, doc, start, excerpt in zip(*[c.to_pylist() for c in batch.columns]):
-                if anchor != newest and size > SORTED_BYTES:
-                    rows += sort(held)
-                    held, size = {}, 0
-                newest = anchor
-                earlier = held.get(excerpt)
+                if anchor != newest:
+                    if len(alike) > 1:  # the strings of a single excerpt all differ
+                        held |= alike
+                        size += sum(map(len, alike))
+                    if size > SORTED_BYTES:
+                        rows += sort(held)
+                        held, size = {}, 0
+                    newest, alike = anchor, {}
+                earlier = alike.get(excerpt)
                 if earlier is None:
-                    held[excerpt] = doc, start
-                    size += len(excerpt)
+                    alike[excerpt] = doc, start
                 else:  # rows of one anchor come in order of their places
                     rows.append((doc, start, len(excerpt), *earlier))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
                 rows = []
+        if len(alike) > 1:
+            held |= alike
         if held and (rows := sort(held)):
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
