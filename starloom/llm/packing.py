@@ -8,9 +8,10 @@ three demands have the largest dot product with the room that is left. When
 nothing fits whole and enough room is left, a piece is cut to fill it.
 
 Each task packs the documents it reads, in portions of bounded size, so no tokens
-are shuffled and memory doesn't grow with the input. Only a task's last sequence
-can be short. It is cut into lengths that are powers of two, which need no padding
-when sequences are batched by length.
+are shuffled and memory doesn't grow with the input. A sequence stays short when a
+task has no more pieces, or when many tiny ones use up its segments. It is cut into
+lengths that are powers of two, which need no padding when sequences are batched by
+length.
 
 Defined results: a NULL or empty text is just the end id. Repeated documents are
 packed each on their own. An empty table gives no sequences. Only the named
@@ -214,8 +215,11 @@ def pack(
                         pool.append(rest)
                 if len(pool) >= PORTION:
                     done, pool = _fill(pool, limits, last=False)
-                    yield from done
+                    yield from unpadded(done)
         done, _ = _fill(pool, limits, last=True)
+        yield from unpadded(done)
+
+    def unpadded(done: list[list[Piece]]) -> Iterator[list[Piece]]:
         for sequence in done:
             short = sum(len(p.ids) for p in sequence) <= limits.tokens - LEAST_CUT
             yield from _powers_of_two(sequence, limits) if short else [sequence]

@@ -103,6 +103,13 @@ def test_packing_keeps_every_token_once(documents, nothing):
     assert packing.pack(nothing, file).count() == 0
 
 
+def test_many_tiny_documents_need_no_padding(spark):
+    tiny = spark.range(3000).selectExpr("id doc_id", "'a b' text").coalesce(1)
+    sizes = {r.sequence_id: r.n for r in packing.pack(tiny, packing.default_tokenizer()).groupBy("sequence_id").agg({"length": "sum"}).toDF("sequence_id", "n").collect()}
+    assert sum(sizes.values()) == 9000
+    assert all(n > 2048 - packing.LEAST_CUT or n & (n - 1) == 0 for n in sizes.values())
+
+
 def test_surrogates_keep_form_and_identity():
     # Made-up personal data.
     text = 'Mrs Jane Roe, jane@mail.example.com, +1 (212) 555-0100, 10.1.2.3, 4111 1111 1111 1111, token = "0123456789abcdef0123"; Mrs Jane Roe'
