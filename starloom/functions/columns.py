@@ -58,10 +58,9 @@ def attribute_changed(old: Iterable[Column], new: Iterable[Column]) -> Column:
     The comparison is exact: case, spaces and code points count.  The result
     is never NULL.
     """
-    flags = [F.coalesce(differs(o, n), F.lit(False)) for o, n in zip(old, new, strict=True)]
-    result = flags[0]
-    for flag in flags[1:]:
-        result = result | flag
+    result = F.lit(False)
+    for o, n in zip(old, new, strict=True):
+        result = result | F.coalesce(differs(o, n), F.lit(False))
     return result
 
 

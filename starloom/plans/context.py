@@ -15,10 +15,12 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.functions.columns import run_timestamp
 from starloom.operators.dimensions import empty_dimension
-from starloom.plans.warehouse import Replay, replay
+from starloom.plans.warehouse import Replay, Run, replay
 from starloom.session import shared_dir
 from starloom.sources.landing import Landing
 from starloom.specs import DIMENSIONS, ancestors, dimension_spec
@@ -78,6 +80,21 @@ def last_run(spark: SparkSession, folder: str, name: str) -> LastRun:
     return LastRun(before, newest.staged[name], parent, newest.export_ts)
 
 
+def opening_run(runs: Sequence[Run], name: str) -> Column:
+    """The run that inserted a dimension row, as an expression over its ``id_sk``.
+
+    Every run numbers its new rows above all earlier ones, so the highest key
+    after each run tells them apart.  One number per run is collected.
+    """
+    highest = union_all(
+        [r.tables[name].agg(F.lit(n).alias("n"), F.coalesce(F.max("id_sk"), F.lit(0)).alias("top")) for n, r in enumerate(runs)]
+    ).collect()
+    opened = F.lit(None).cast("timestamp_ntz")
+    for n, top in sorted(highest, reverse=True):
+        opened = F.when(F.col("id_sk") <= top, run_timestamp(runs[n].export_ts)).otherwise(opened)
+    return opened
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

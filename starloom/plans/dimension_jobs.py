@@ -23,7 +23,8 @@ from starloom.plans.context import ALL_DIMENSIONS, chain, last_run, union_all, w
 from starloom.plans.warehouse import replay
 from starloom.plans.context import landing as open_landing
 from starloom.plans.context import warehouse_root
-from starloom.specs import LOCATION_HIERARCHY, PRODUCT_HIERARCHY, dimension_spec
+from starloom.session import new_work_dir
+from starloom.specs import LOCATION_HIERARCHY, PRODUCT_HIERARCHY, DimensionSpec, dimension_spec
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,6 +69,73 @@ def customer_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "customer")
 
 
+def dimension_version_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dimension, run and member: the key the member pointed to before the run
+    and after it, and what the run did to it.
+
+    A run numbers its new rows above all earlier ones and closes rows with its own
+    time, so the table after the run tells the state before it as well.
+    """
+    runs = warehouse(spark, folder).runs
+    frames = []
+    for name in ALL_DIMENSIONS:
+        for n, run in enumerate(runs):
+            ts = time_literal(run.export_ts)
+            before = runs[n - 1].tables[name] if n else run.tables[name].limit(0)
+            top = before.select(F.coalesce(F.max("id_sk"), F.lit(0))).scalar()
+            old, active = F.col("id_sk") <= top, F.col("active_flag")
+            members = run.tables[name].groupBy("source_id").agg(
+                F.max(F.when(old, F.col("id_sk"))).alias("key_before"),
+                F.max(F.when(active, F.col("id_sk"))).alias("key_after"),
+                F.max(old & (active | (F.col("close_date") == ts))).alias("_was_active"),
+            )
+            change = (
+                F.when(F.col("key_before").isNull(), "new")
+                .when(F.col("key_after").isNull(), F.when(F.col("_was_active"), "closed").otherwise("absent"))
+                .when(F.col("key_before") == F.col("key_after"), "kept")
+                .otherwise(F.when(F.col("_was_active"), "versioned").otherwise("returned"))
+            )
+            frames.append(
+                members.select(
+                    F.lit(name).alias("dimension"), ts.alias("run_ts"), "source_id", "key_before", "key_after", change.alias("change")
+                )
+            )
+    return union_all(frames)
+
+
+HOME_STORE = DimensionSpec("customer_home_store", attributes=(), parent="store")
+
+
+def home_stores(sales: DataFrame) -> DataFrame:
+    """Each customer with the store of most of their sales, the smallest id on ties."""
+    counts = sales.where("customer_id IS NOT NULL").groupBy("customer_id", "store_id").agg(F.count(F.lit(1)).alias("n"))
+    best = F.max(F.struct("n", (-F.col("store_id")).alias("store")))
+    return counts.groupBy("customer_id").agg(best.alias("best")).select(
+        F.col("customer_id").alias("id"), (-F.col("best.store")).alias("store_id")
+    )
+
+
+def customer_home_store_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's home store over time, as a dimension below the store.
+
+    The dimension is declared here by a spec of its own and loaded by the rules
+    of all others, after the stores of each run.
+    """
+    runs = warehouse(spark, folder).runs
+    work = new_work_dir(spark, "home-stores")
+    state = D.empty_dimension(spark, HOME_STORE)
+    for run in runs:
+        members = home_stores(run.staged["sales"])
+        loaded = D.load_dimension(state, members, HOME_STORE, run.export_ts, run.tables["store"])
+        path = f"{work}/{run.seq:05d}"
+        loaded.write.parquet(path)
+        state = spark.read.schema(HOME_STORE.schema).parquet(path)
+    stores = runs[-1].tables["store"].select(F.col("id_sk").alias("_sk"), F.col("source_id").alias("store_source_id"))
+    return state.join(stores, F.col("store_id_sk") == F.col("_sk"), "left").select(
+        "id_sk", "source_id", "store_id_sk", "store_source_id", "start_date", "close_date", "active_flag"
+    )
+
+
 def _hierarchy(spark: SparkSession, folder: str, levels: tuple[str, ...]) -> DataFrame:
     replayed = warehouse(spark, folder, levels, sales=False)
     frames = []

@@ -9,7 +9,7 @@ map-side and never reaches a join or a final aggregation as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import run_timestamp as time_literal
@@ -19,11 +19,11 @@ from starloom.functions.columns import round_to_whole as whole
 from starloom.operators import facts as FX
 from starloom.operators.keys import active_rows
 from starloom.operators.keys import star_lookup as resolve_sales
-from starloom.plans.context import landing, union_all, warehouse
+from starloom.plans.context import landing, opening_run, union_all, warehouse
 from starloom.plans.warehouse import AGGREGATE, FACT
 from starloom.sources.landing import snapshot_scan
 from starloom.sources.layers import deduplicate_by_id
-from starloom.specs import SALES
+from starloom.specs import SALES, dimension_spec
 
 
 def _latest_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,15 +269,15 @@ def fact_aggregate_reconciliation(spark: SparkSession, folder: str) -> DataFrame
 
 
 def dimension_as_of_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Newest export's sales resolved to the store, product and customer versions
-    valid at each sale's transaction time, rather than the current ones.
-
-    Every start and close time is a run time, so validity only changes at run
-    boundaries.  Each version is spread over the run periods it covers (at
-    most one version per member and period) and sales join on (member,
-    period): an equi-join with one match, no range join and no pairs.  A sale
-    before the first run, or at a time no version covers (overwrites reset
-    start times, leaving holes), gets NULL.
+    """Every sale with the store, product and customer versions valid at its
+    transaction time, rather than the current ones.
+
+    A version is valid from the run that opened it until it was closed; a
+    member's first version also covers all earlier times.  The references are
+    those of the newest export that holds the sale, the time is the newest
+    known one.  Validity only changes at run times, so each version is spread
+    over the run periods it covers and sales join on (member, period): an
+    equi-join with one match at most, no range join.
     """
     replayed = warehouse(spark, folder)
     run_times = [r.export_ts for r in replayed.runs]
@@ -286,37 +286,151 @@ def dimension_as_of_lookup(spark: SparkSession, folder: str) -> DataFrame:
     def period(c: F.Column) -> F.Column:
         return F.size(F.filter(boundaries, lambda b: b <= c))
 
-    far = len(run_times) + 1
-    sales = replayed.runs[-1].staged["sales"].select(
-        "id", "store_id", "product_id", "customer_id", "transaction_time",
-        F.when(F.col("transaction_time").isNotNull(), period(F.col("transaction_time"))).alias("_period"),
-    )
-    out = sales
-    for name, ref in (("store", "store_id"), ("product", "product_id"), ("customer", "customer_id")):
-        versions = replayed.state[name].select(
-            F.col("source_id").alias(f"_{name}_src"),
+    references = ("store_id", "product_id", "customer_id")
+    known = F.col("transaction_time").isNotNull()
+    rows = landing(spark, folder).source("sales").select("id", *references, "transaction_time", "export_ts")
+    out = rows.groupBy("id").agg(
+        F.max_by("transaction_time", F.when(known, F.col("export_ts"))).alias("transaction_time"),
+        *[F.max_by(c, "export_ts").alias(c) for c in references],
+    ).withColumn("_period", F.when(known, period(F.col("transaction_time"))))
+    for ref in references:
+        name = ref.removesuffix("_id")
+        dim = replayed.state[name]
+        first = F.min("id_sk").over(Window.partitionBy("source_id")) == F.col("id_sk")
+        versions = dim.select(
+            F.col("source_id").alias("_member"),
             F.col("id_sk").alias(f"{name}_id_sk"),
+            opening_run(replayed.runs, name).alias(f"{name}_opened"),
+            first.alias("_first"),
+            F.when(F.col("close_date").isNull(), len(run_times)).otherwise(period(F.col("close_date")) - 1).alias("_until"),
+        ).select(
+            "_member", f"{name}_id_sk", f"{name}_opened",
             F.explode(
-                F.sequence(
-                    period(F.col("start_date")),
-                    F.coalesce(period(F.col("close_date")), F.lit(far)) - 1,
-                )
-            ).alias(f"_{name}_period"),
-        ).where(F.col(f"_{name}_period") >= 1)
+                F.sequence(F.when(F.col("_first"), 0).otherwise(period(F.col(f"{name}_opened"))), F.col("_until"))
+            ).alias("_valid"),
+        )
         out = out.join(
-            versions,
-            (F.col(ref) == F.col(f"_{name}_src")) & (F.col("_period") == F.col(f"_{name}_period")),
-            "left",
+            versions, (F.col(ref) == F.col("_member")) & (F.col("_period") == F.col("_valid")), "left"
+        ).drop("_member", "_valid")
+    return out.select(
+        "id", "transaction_time", *[f"{r.removesuffix('_id')}{c}" for r in references for c in ("_id_sk", "_opened")]
+    )
+
+
+def sales_version_at_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact row with the run that last resolved it and the store, product
+    and customer versions it holds since then."""
+    replayed = warehouse(spark, folder)
+    resolved = [
+        resolve_sales(run.staged["sales"], *[run.tables[n] for n in ("store", "product", "customer")]).select(
+            "source_id", time_literal(run.export_ts).alias("run_ts")
+        )
+        for run in replayed.runs
+    ]
+    last = union_all(resolved).groupBy("source_id").agg(F.max("run_ts").alias("run_ts"))
+    out = replayed.state[FACT].join(last, "source_id", "left")
+    columns = ["source_id", "run_ts"]
+    for name in ("store", "product", "customer"):
+        versions = replayed.state[name].select(
+            F.col("id_sk").alias("_sk"), F.col("source_id").alias(f"{name}_id"),
+            opening_run(replayed.runs, name).alias(f"{name}_opened"),
         )
+        out = out.join(versions, F.col(f"{name}_id_sk") == F.col("_sk"), "left").drop("_sk")
+        columns += [f"{name}_id_sk", f"{name}_id", f"{name}_opened"]
+    return out.select(*columns)
+
+
+def sales_wide_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact row with the names of its store, region, country, product,
+    subcategory, category and customer; a missing link leaves NULL names."""
+    state = warehouse(spark, folder).state
+
+    def named(name: str) -> DataFrame:
+        """A dimension's keys and texts, with those of the levels above it."""
+        spec = dimension_spec(name)
+        rows = state[name].withColumnRenamed("id_sk", f"_{name}_sk")
+        if not spec.parent:
+            return rows.select(f"_{name}_sk", *spec.attributes)
+        above = named(spec.parent)
+        rows = rows.select(f"_{name}_sk", F.col(spec.parent_sk).alias("_up"), *spec.attributes)
+        return rows.join(above, F.col("_up") == F.col(f"_{spec.parent}_sk"), "left").drop("_up", f"_{spec.parent}_sk")
+
+    out = state[FACT]
+    for name in ("store", "product", "customer"):
+        out = out.join(named(name), F.col(f"{name}_id_sk") == F.col(f"_{name}_sk"), "left")
     return out.select(
-        F.col("id").alias("source_id"), "transaction_time", "store_id_sk", "product_id_sk", "customer_id_sk"
+        "source_id", "transaction_time", "store_desc", "region_desc", "country_desc", "product_desc",
+        "subcategory_desc", "category_desc", *dimension_spec("customer").attributes[:3],
+        "quantity", "amount", "discount",
+    )
+
+
+MONTHLY_RESTATEMENT_BRIDGE_SQL = """
+WITH r AS (
+  SELECT DISTINCT export_ts, id, strftime(transaction_time, '%Y-%m') AS month, coalesce(amount, 0) AS amount
+  FROM src_sales
+),
+steps AS (
+  SELECT export_ts, lag(export_ts) OVER (ORDER BY export_ts) AS before_ts
+  FROM (SELECT DISTINCT export_ts FROM src_sales)
+),
+now AS (SELECT s.export_ts, r.id, r.month, r.amount FROM steps s JOIN r ON r.export_ts = s.export_ts),
+past AS (SELECT s.export_ts, r.id, r.month, r.amount FROM steps s JOIN r ON r.export_ts = s.before_ts),
+pairs AS (
+  SELECT coalesce(n.export_ts, p.export_ts) AS export_ts, coalesce(n.month, p.month) AS month,
+         n.amount AS new, p.amount AS old
+  FROM now n FULL JOIN past p
+    ON n.export_ts = p.export_ts AND n.id = p.id AND n.month IS NOT DISTINCT FROM p.month
+)
+SELECT export_ts, month,
+       CAST(coalesce(sum(old), 0) AS DECIMAL(30,2)) AS opening,
+       CAST(coalesce(sum(new) FILTER (WHERE old IS NULL), 0) AS DECIMAL(30,2)) AS added,
+       CAST(coalesce(sum(old) FILTER (WHERE new IS NULL), 0) AS DECIMAL(30,2)) AS removed,
+       CAST(coalesce(sum(new - old), 0) AS DECIMAL(30,2)) AS corrected,
+       CAST(coalesce(sum(new), 0) AS DECIMAL(30,2)) AS closing
+FROM pairs GROUP BY 1, 2
+"""
+
+
+def monthly_restatement_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export and month, how the sales total moved since the export before:
+    sales added, sales removed and amounts corrected.
+
+    Each row counts in its own export and as the past of the next one, so one
+    aggregation by (export, month, id) pairs them without a join, and copies of
+    a row collapse in it.
+    """
+    land = landing(spark, folder)
+    exports = F.array(*[time_literal(t) for t in land.export_times(["sales"])])
+    amount = F.coalesce("amount", F.lit(0).cast("decimal(20,2)"))
+    following = F.array_min(F.filter(exports, lambda t: t > F.col("export_ts")))
+    roles = F.array(
+        F.struct(F.col("export_ts").alias("export_ts"), amount.alias("new"), F.lit(None).cast("decimal(20,2)").alias("old")),
+        F.struct(following.alias("export_ts"), F.lit(None).cast("decimal(20,2)").alias("new"), amount.alias("old")),
+    )
+    rows = land.source("sales").select("id", label_month("transaction_time").alias("month"), F.explode(roles).alias("r"))
+    paired = (
+        rows.select("id", "month", "r.*").where(F.col("export_ts").isNotNull())
+        .groupBy("export_ts", "month", "id").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    )
+
+    def total(c: F.Column) -> F.Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("decimal(30,2)")
+
+    new, old = F.col("new"), F.col("old")
+    return paired.groupBy("export_ts", "month").agg(
+        total(old).alias("opening"),
+        total(F.when(old.isNull(), new)).alias("added"),
+        total(F.when(new.isNull(), old)).alias("removed"),
+        total(new - old).alias("corrected"),
+        total(new).alias("closing"),
     )
 
 
 def late_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Sales first exported after the export whose period holds their time.
 
-    A sale's time is the one its earliest export with a known time carries.
+    A sale's time is the one its newest export with a known time carries.
     """
     land = landing(spark, folder)
     exports = land.export_times(["sales"])
@@ -325,7 +439,7 @@ def late_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     known = F.col("transaction_time").isNotNull()
     first = rows.groupBy("id").agg(
         F.min("export_ts").alias("first_seen"),
-        F.min_by("transaction_time", F.when(known, F.col("export_ts"))).alias("transaction_time"),
+        F.max_by("transaction_time", F.when(known, F.col("export_ts"))).alias("transaction_time"),
     )
     due = F.array_min(F.filter(boundaries, lambda b: b > F.col("transaction_time")))
     return (
@@ -381,7 +495,7 @@ LATE_SALES_REPORT_SQL = """
 WITH exports AS (SELECT DISTINCT export_ts FROM src_sales),
 first AS (
   SELECT id, min(export_ts) AS first_seen,
-         (array_agg(transaction_time ORDER BY export_ts)
+         (array_agg(transaction_time ORDER BY export_ts DESC)
             FILTER (WHERE transaction_time IS NOT NULL))[1] AS transaction_time
   FROM src_sales GROUP BY id
 ),

@@ -22,9 +22,6 @@ from starloom.specs import DIMENSIONS, SALES, SOURCE_SPECS, dimension_spec
 
 SOURCES = [s.name for s in DIMENSIONS] + ["sales"]
 
-# Parts a transfer file is split into by the CSV jobs.
-CSV_PARTS = 4
-
 
 def _export(spark: SparkSession, folder: str, entity: str, position: int) -> DataFrame:
     land = landing(spark, folder)
@@ -131,19 +128,19 @@ def _same_rows(a: DataFrame, b: DataFrame) -> bool:
 def csv_export_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Unload the newest customer and sales exports to gzip CSV parts and read them back.
 
-    Fails when the customer rows read back differ from those written; returns
-    the sales rows read back.
+    Fails when the rows read back differ from those written; returns the sales
+    rows read back.
     """
     work = new_work_dir(spark, "csv")
     out = {}
     for entity in ("customer", "sales"):
         spec = SOURCE_SPECS[entity]
         rows = _export(spark, folder, entity, -1)
-        csv_export(rows, f"{work}/{entity}", parts=CSV_PARTS)
+        csv_export(rows, f"{work}/{entity}")
         out[entity] = (rows, csv_stage_load(spark, f"{work}/{entity}", spec.snapshot_schema))
-    written, read_back = out["customer"]
-    if not _same_rows(written, read_back):
-        raise RoundTripError("customer rows changed in the CSV round trip")
+    for entity, (written, read_back) in out.items():
+        if not _same_rows(written, read_back):
+            raise RoundTripError(f"{entity} rows changed in the CSV round trip")
     return out["sales"][1]
 
 
@@ -154,7 +151,7 @@ def csv_stage_load_strict(spark: SparkSession, folder: str) -> DataFrame:
     anywhere aborts the load.
     """
     work = new_work_dir(spark, "csv")
-    csv_export(_export(spark, folder, "sales", -1), f"{work}/sales", parts=CSV_PARTS)
+    csv_export(_export(spark, folder, "sales", -1), f"{work}/sales")
     parsed = csv_stage_load(spark, f"{work}/sales", SALES.snapshot_schema)
     return replace_layer(Q.conform_schema(parsed, SALES), f"{work}/stg_sales")
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.keys import active_rows
 from starloom.plans.context import ALL_DIMENSIONS, landing, union_all, warehouse
 from starloom.plans.warehouse import FACT, TARGET_TABLES, replay, rerun_export, table_sizes
 from starloom.session import new_work_dir
+from starloom.sources.landing import CatalogLanding, TransferFiles
+from starloom.specs import DIMENSIONS, SOURCE_SPECS
 
 
 def _sizes(runs) -> DataFrame:
@@ -88,6 +91,30 @@ def late_export_backfill(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def transfer_file_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the warehouse from CSV transfer files alone, and list the texts of
+    every active dimension row.
+
+    The sources are read by their catalog names and unloaded in full; the runs
+    read nothing but the files.
+    """
+    work = new_work_dir(spark, "transfer")
+    prefix = f"landing_{work.rpartition('-')[2]}_"
+    entities = [*ALL_DIMENSIONS, "sales"]
+    for entity in entities:
+        table = SOURCE_SPECS[entity].source_table
+        landing(spark, folder).table(table).createOrReplaceTempView(f"{prefix}{table}")
+    files = TransferFiles.unload(CatalogLanding(spark, prefix), f"{work}/files", entities)
+    state = replay(spark, files, f"{work}/warehouse").state
+    frames = []
+    for spec in DIMENSIONS:
+        texts = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in spec.attributes])
+        frames.append(
+            active_rows(state[spec.name]).select(F.lit(spec.name).alias("dimension"), "source_id", F.inline(texts))
+        )
+    return union_all(frames)
+
+
 def run_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Every start, close and load time the replay wrote, with its row count."""
     s = warehouse(spark, folder).state

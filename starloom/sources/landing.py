@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import run_timestamp as time_literal
+from starloom.sources.csv import csv_export, csv_stage_load
 from starloom.specs import SOURCE_SPECS
 
 
@@ -52,6 +53,38 @@ class Landing:
         return sorted(r.export_ts for r in rows)
 
 
+class CatalogLanding(Landing):
+    """Landing tables read by name from the session's catalog, ``<prefix><table>``."""
+
+    def __init__(self, spark: SparkSession, prefix: str = ""):
+        super().__init__(spark, "")
+        self.prefix = prefix
+
+    def table(self, table: str) -> DataFrame:
+        return self.spark.table(f"{self.prefix}{table}")
+
+
+class TransferFiles(Landing):
+    """Landing tables unloaded to CSV transfer files, one folder per table and export."""
+
+    @classmethod
+    def unload(cls, source: Landing, folder: str, entities: Iterable[str]) -> TransferFiles:
+        """Write every export of the entities below ``folder``."""
+        files = cls(source.spark, folder)
+        for entity in entities:
+            spec = SOURCE_SPECS[entity]
+            rows = source.source(entity).where(F.col("export_ts").isNotNull())
+            csv_export(rows.select(*spec.landing_schema.names), files.path(spec.source_table), partition_by=["export_ts"])
+        return files
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.csv"
+
+    def table(self, table: str) -> DataFrame:
+        """All files of a table, parsed by position; a malformed row fails the job."""
+        return csv_stage_load(self.spark, self.path(table), SOURCE_SPECS[table.removeprefix("src_")].landing_schema)
+
+
 def snapshot_scan(landing: DataFrame, export_ts: dt.datetime, columns: list[str]) -> DataFrame:
     """One full export as a snapshot: every column, exact repeat rows once.
 

@@ -86,7 +86,7 @@ class Model:
                 row[spec.parent_sk] = p
             for a in spec.attributes:
                 row[a] = s[a]
-            row.update(start_date=ts, close_date=None, active_flag=True)
+            row.update(start_date=ts, close_date=None, active_flag=True, opened=ts)
             self.dims[name].append(row)
         return counts
 
@@ -109,6 +109,7 @@ class Model:
                 "quantity": s["quantity"],
                 "amount": s["amount"],
                 "discount": s["discount"],
+                "run_ts": ts,
             }
             if sid in self.fact:
                 self.fact[sid].update(values)

@@ -24,6 +24,7 @@ AWKWARD_CUSTOMERS = [
     (2, 'say "hi"', "line\nbreak", "back\\slash", "Zoë Ærø 東京"),
     (3, "\ttab", " ", ",", '"'),
     (4, "x" * 256, None, None, "trailing "),
+    (5, "\\N", "a\rb", "a\r\nb\n", "\\s\\\\n\\"),
 ]
 
 SALES_ROWS = [

@@ -28,6 +28,7 @@ CASES = {
     "month_label": (sales_jobs.month_label, sales_jobs.MONTH_LABEL_SQL),
     "round_to_whole": (sales_jobs.round_to_whole, sales_jobs.ROUND_TO_WHOLE_SQL),
     "late_sales_report": (sales_jobs.late_sales_report, sales_jobs.LATE_SALES_REPORT_SQL),
+    "monthly_restatement_bridge": (sales_jobs.monthly_restatement_bridge, sales_jobs.MONTHLY_RESTATEMENT_BRIDGE_SQL),
     "sales_corrections": (sales_jobs.sales_corrections, sales_jobs.SALES_CORRECTIONS_SQL),
 }
 
