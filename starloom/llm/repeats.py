@@ -78,8 +78,8 @@ def anchors(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 
 
 def suffix_order(raw: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The wanted suffixes in the order of their first 128 bytes, and the ranks of all
-    suffixes' first 1, 8, 16, 32 and 64 bytes, which tell common prefixes."""
+    """The wanted suffixes in the order of their first 192 bytes, more than an excerpt has,
+    and the ranks of all suffixes' first 1, 8, 16, 32 and 64 bytes, which tell common prefixes."""
     n = len(raw)
     packed = np.zeros(n, np.uint64)
     for k in range(8):
@@ -88,6 +88,12 @@ def suffix_order(raw: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, list[
     key, width = packed, 8
     while True:
         if width == 128:
+            rest = np.zeros(n, np.uint64)
+            rest[: max(0, n - width)] = rank[width:] + np.uint64(1)
+            if n >> 21:
+                return wanted[np.lexsort((rest[wanted], key[wanted]))], ranks
+            # Three ranks fit one number, which sorts faster.
+            key = (rank << np.uint64(42)) | (following << np.uint64(21)) | rest
             return wanted[np.argsort(key[wanted])], ranks
         order = np.argsort(key)
         ordered = key[order]
@@ -119,9 +125,12 @@ def common_prefixes(ranks: list[np.ndarray], a: np.ndarray, b: np.ndarray, most:
 def repeats(excerpts: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
     """Later occurrences of repeats, for excerpts in order of their places: the excerpt,
     the start in it, the length, and excerpt and start of the first occurrence."""
-    raw = np.frombuffer(b"".join(excerpts), np.uint8)
-    sizes = np.array([len(x) for x in excerpts])
-    end = np.cumsum(sizes)
+    # No UTF-8 text holds the byte 255. Behind each excerpt, it keeps suffixes that end
+    # early from being sorted between longer ones that agree further.
+    raw = np.frombuffer(b"".join(x + b"\xff" for x in excerpts), np.uint8)
+    sizes = np.array([len(x) + 1 for x in excerpts])
+    begin = np.cumsum(sizes) - sizes
+    end = begin + sizes - 1
     owner = np.repeat(np.arange(len(excerpts)), sizes)
     order, ranks = suffix_order(raw, np.flatnonzero(end[owner] - np.arange(len(raw)) >= LEAST))
     left = end[owner[order]] - order
@@ -132,7 +141,7 @@ def repeats(excerpts: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
     first = np.flatnonzero(joined[1:] & ~joined[:-1])
     last = np.flatnonzero(joined[:-1] & ~joined[1:])
     # What stands before each suffix; at the beginning of an excerpt that is unknown.
-    start = order == (end - sizes)[owner[order]]
+    start = order == begin[owner[order]]
     before = np.where(start, 256, raw[order - 1])
     diverse = np.concatenate([[0], np.cumsum((before[1:] != before[:-1]) | start[1:] | start[:-1])])
     for i, j in zip(first, last):
@@ -146,7 +155,7 @@ def repeats(excerpts: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
                 a, b = sorted((earliest.pop(), earliest.pop()))
                 earliest.append(a)
                 x, y = int(owner[b]), int(owner[a])
-                yield x, int(b - end[x] + sizes[x]), lengths.pop(), y, int(a - end[y] + sizes[y])
+                yield x, int(b - begin[x]), lengths.pop(), y, int(a - begin[y])
             lengths.append(common)
 
 

@@ -68,6 +68,25 @@ def test_repeats_equal_a_scan_of_all_strings(documents, nothing):
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_repeats_reach_as_far_as_any_earlier_copy():
+    # Made-up excerpts: copies of one string that part 130 to 165 bytes into it.
+    draw = random.Random(3)
+    for _ in range(40):
+        base = bytes(draw.choices(b"abcdefgh", k=168))
+        excerpts = []
+        for _ in range(6):
+            at = draw.randint(130, 165)
+            excerpts.append(base[:at] + bytes(draw.choices(b"ABab", k=draw.randint(0, 168 - at))))
+        excerpts = list(dict.fromkeys(excerpts))
+        seen, expected = set(), set()
+        for x, excerpt in enumerate(excerpts):
+            for k in range(len(excerpt) - 99):
+                if excerpt[k : k + 100] in seen:
+                    expected.update((x, k + i) for i in range(100))
+                seen.add(excerpt[k : k + 100])
+        assert {(x, s + i) for x, s, n, _, _ in repeats.repeats(excerpts) for i in range(n)} == expected
+
+
 def test_phrases_and_near_phrases(spark, documents, nothing):
     words = texts()[7].split()
     items = spark.createDataFrame([("a", " ".join(words[5:25])), ("b", "one"), ("c", None), (None, "")], "item_id string, text string")
