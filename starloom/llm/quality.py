@@ -19,6 +19,8 @@ whatever their names, pass through untouched.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,38 +60,46 @@ def repeated_words(runs: str) -> Column:
     """Words inside three-word windows that occur twice or more in the text,
     from the array of the windows' hashes.
 
-    A window's hash and its place share one number, hash bits first, so sorting
-    plain numbers brings equal windows together whatever the text's length.
+    Sorting windows with their places brings equal ones together. In texts of
+    under 4096 windows, 52 bits of the hash and the place share one plain number,
+    which sorts faster. Longer texts have too many pairs of windows for a shortened
+    hash to tell them apart, so the whole one is sorted beside the place.
     """
     n = F.size(runs)
-    places = F.when(n < 4096, F.lit(4096)).when(n < 65536, F.lit(65536)).otherwise(F.lit(2**31)).cast("long")
-    keyed = F.sort_array(
-        F.transform(runs, lambda h, i: h.bitwiseAND(-places).bitwiseOR(i.cast("long")))
-    )
-    # An array around the sorted array, so that it is computed once for both slices.
-    twins = F.flatten(
-        F.transform(
-            F.array(keyed),
-            lambda k: F.filter(
-                F.arrays_zip(F.slice(k, 1, n - 1).alias("a"), F.slice(k, 2, n - 1).alias("b")),
-                lambda x: x["a"].bitwiseXOR(x["b"]).bitwiseAND(-places) == 0,
-            ),
+
+    def covered(keyed: Column, same: Callable[[Column, Column], Column], place: Callable[[Column], Column]) -> Column:
+        # An array around the sorted array, so that it is computed once for both slices.
+        twins = F.flatten(
+            F.transform(
+                F.array(F.sort_array(keyed)),
+                lambda k: F.filter(
+                    F.arrays_zip(F.slice(k, 1, n - 1).alias("a"), F.slice(k, 2, n - 1).alias("b")),
+                    lambda x: same(x["a"], x["b"]),
+                ),
+            )
         )
-    )
-    starts = F.sort_array(
-        F.array_distinct(
-            F.flatten(F.transform(twins, lambda x: F.array(x["a"].bitwiseAND(places - 1), x["b"].bitwiseAND(places - 1))))
+        starts = F.sort_array(F.array_distinct(F.flatten(F.transform(twins, lambda x: F.array(place(x["a"]), place(x["b"]))))))
+        return F.aggregate(
+            starts,
+            F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("total")),
+            lambda a, p: F.struct(
+                (p + 3).alias("end"), (a["total"] + p + 3 - F.greatest(a["end"], p)).alias("total")
+            ),
+            lambda a: a["total"],
         )
+
+    short = covered(
+        F.transform(runs, lambda h, i: h.bitwiseAND(-4096).bitwiseOR(i.cast("long"))),
+        lambda a, b: a.bitwiseXOR(b).bitwiseAND(-4096) == 0,
+        lambda x: x.bitwiseAND(4095),
     )
-    covered = F.aggregate(
-        starts,
-        F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("total")),
-        lambda a, p: F.struct(
-            (p + 3).alias("end"), (a["total"] + p + 3 - F.greatest(a["end"], p)).alias("total")
-        ),
-        lambda a: a["total"],
+    long = covered(
+        F.transform(runs, lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("place"))),
+        lambda a, b: a["hash"] == b["hash"],
+        lambda x: x["place"],
     )
-    return F.when(F.size(F.array_distinct(runs)) < n, covered).otherwise(F.lit(0).cast("long"))
+    repeated = F.size(F.array_distinct(runs)) < n
+    return F.when(repeated & (n < 4096), short).when(repeated, long).otherwise(F.lit(0).cast("long"))
 
 
 def ngram_weights(documents: DataFrame, target_ids: DataFrame, buckets: int = BUCKETS) -> DataFrame:

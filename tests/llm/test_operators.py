@@ -108,6 +108,12 @@ def test_quality_figures(spark, documents, nothing):
     assert quality.judge_by_labels(nothing, labels).count() == 0
 
 
+def test_repeated_words_of_a_very_long_text(spark):
+    words = [f"w{n}" for n in range(400_000)]
+    rows = spark.createDataFrame([(1, " ".join([*words, *words[:3]])), (2, " ".join(words))], "doc_id long, text string")
+    assert {r.doc_id: r.quality.n_repeat_words for r in quality.judge(rows, [0.0]).collect()} == {1: 6, 2: 0}
+
+
 def test_packing_keeps_every_token_once(documents, nothing):
     file = packing.default_tokenizer()
     encode = packing.encoder(file)
