@@ -12,7 +12,8 @@ surrogate in all documents (coreference), whichever task meets it. Numbers are
 replaced through a keyed permutation of all values of their form, so two different
 numbers never get the same surrogate. Where a surrogate is drawn from a list or a
 hash, each document checks for collisions and draws again, so that two entities of
-a document stay two.
+a document stay two. Once a document has used up the listed family names, further
+ones are built from syllables.
 
 Defined results: a NULL text stays NULL, a text without personal data stays as it
 is, byte for byte. Repeated documents get equal replacements. Other columns pass
@@ -54,6 +55,11 @@ FAMILY = {
     "latin": ["Abel", "Albrecht", "Bauer", "Bernard", "Brandt", "Carter", "Castro", "Cole", "Duval", "Fischer", "Garnier", "Hale", "Keller", "Lambert", "Marsh", "Moreno", "Navarro", "Novak", "Perrin", "Reed", "Roth", "Salas", "Stone", "Vidal", "Vogel", "Walsh", "Weber", "Winter"],
     "cyrillic": ["Белов", "Волков", "Громов", "Зимин", "Козлов", "Лебедев", "Морозов", "Орлов"],
 }
+#: Syllables of the family names that are built when all listed ones are taken.
+SYLLABLES = {
+    "latin": [c + v for c in "bdfgklmnprstvz" for v in "aeiou"],
+    "cyrillic": [c + v for c in "бвгдзклмнпрст" for v in "аеиоу"],
+}
 
 _titles = "|".join(t for group in ADDRESS.values() for t in group)
 _name = r"[^\W\d_a-zа-яß-öø-ÿ][^\W\d_]+"
@@ -145,15 +151,27 @@ def _email(text: str, key: str, again: int) -> str:
     return made.upper() if text.isupper() else made
 
 
+def _built(name: str, key: str, again: int, script: str) -> str:
+    """A family name from a keyed draw. Names get longer with further draws, so a free
+    one is found however many are taken."""
+    syllables = SYLLABLES[script]
+    n = _draw(key, "syllables", name, again)
+    return "".join(syllables[n // len(syllables) ** k % len(syllables)] for k in range(4 + again // 8)).capitalize()
+
+
 def _person(text: str, key: str, again: int, gender: str) -> str:
     script = "cyrillic" if re.search("[а-яА-Я]", text) else "latin"
     parts = text.split(" ")
     given = GIVEN[script, gender]
     family = FAMILY[script]
-    last = family[(_draw(key, "family", parts[-1].lower()) + again) % len(family)]
+    name = parts[-1].lower()
+    if again < len(family):
+        last = family[(_draw(key, "family", name) + again) % len(family)]
+    else:
+        last = _built(name, key, again - len(family), script)
     if script == "cyrillic" and gender == "female":
         last += "а"
-    made = last if len(parts) == 1 else f"{given[(_draw(key, 'given', parts[0].lower()) + again // len(family)) % len(given)]} {last}"
+    made = last if len(parts) == 1 else f"{given[_draw(key, 'given', parts[0].lower()) % len(given)]} {last}"
     return made.upper() if text.isupper() else made
 
 

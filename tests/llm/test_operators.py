@@ -147,6 +147,18 @@ def test_surrogates_keep_form_and_identity():
     assert sorted(surrogates.permuted(n, 1000, "k", "x") for n in range(1000)) == list(range(1000))
 
 
+@pytest.mark.parametrize("form", ["Mr {}", "Mrs Jane {}", "Господин {}", "Госпожа Анна {}"])
+def test_many_people_of_a_text_stay_apart(form):
+    # Made-up names.
+    letters = "абвгдежзик" if form > "a" else "abcdefghij"
+    names = ["".join(letters[int(d)] for d in f"{n:04d}").capitalize() for n in range(1000)]
+    text = ", ".join(form.format(n) for n in names)
+    made, entities = surrogates.replace_entities(f"{text}, {text}", "key")
+    replaced = [e["surrogate"] for e in entities]
+    assert len(replaced) == 2000 and len(set(replaced)) == 1000 and replaced[:1000] == replaced[1000:]
+    assert not set(replaced) & {form.format(n).split(" ", 1)[1] for n in names}
+
+
 def test_archives_round_trip(spark, work):
     rows = [(1, "http://a/\n", "x" * 50_000), (2, None, None), (3, "http://b", "é"), (4, "http://c", "é"), (5, "http://d", os.urandom(60_000).hex())]
     warc.write_archives(spark.createDataFrame(rows, "id long, target string, payload string"), f"{work}/a").collect()
