@@ -2,8 +2,9 @@
 
 A signature is a regular expression, written by hand for one license or built from
 a license's names and the ways texts refer to one ("licensed under the ...",
-"SPDX-License-Identifier: ...", "... license"). Each signature names a keyword, and
-its expression only runs on texts that hold the keyword.
+"SPDX-License-Identifier: ...", "... license"). Each signature names keywords, one for
+each way its expression can match, and only runs on texts that hold one of them. Texts
+without any signature's keyword are told by one test that is made from all of them.
 
 Signatures overlap: "GNU Lesser General Public License" also holds "General Public
 License". A detection is suppressed when its interval lies inside that of another
@@ -33,61 +34,62 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 TAG, SENTENCE, REFERENCE, NAME = 1, 2, 3, 4
 CONFIDENCE = {TAG: 1.0, SENTENCE: 0.95, REFERENCE: 0.8, NAME: 0.5}
 
-#: Licenses: label, SPDX identifier pattern, keyword, pattern of the names in running
-#: text. Texts are lower case with single spaces between words of letters and digits.
+#: Licenses: label, SPDX identifier pattern, keywords, pattern of the names in running
+#: text. Every text that a pattern matches holds one of its keywords at the start of a
+#: word. Texts are lower case with single spaces between words of letters and digits.
 LICENSES = [
-    ("agpl", r"agpl 3 0(?: only| or later)?", "affero", r"(?:gnu )?affero general public licen[cs]e(?: v(?:ersion)? ?3(?: 0)?)?"),
-    ("lgpl", r"lgpl [23] [01](?: only| or later)?", "lesser", r"(?:gnu )?(?:lesser|library) general public licen[cs]e(?: v(?:ersion)? ?[23](?: [01])?)?"),
-    ("gpl-3.0", r"gpl 3 0(?: only| or later)?", "general public", r"(?:gnu )?general public licen[cs]e v(?:ersion)? ?3(?: 0)?"),
-    ("gpl-2.0", r"gpl 2 0(?: only| or later)?", "general public", r"(?:gnu )?general public licen[cs]e v(?:ersion)? ?2(?: 0)?"),
-    ("gpl", r"gpl", "general public", r"(?:gnu )?general public licen[cs]e"),
-    ("gfdl", r"gfdl 1 [123](?: only| or later)?", "documentation", r"(?:gnu )?free documentation licen[cs]e(?: version 1 [123])?"),
-    ("apache-2.0", r"apache 2 0", "apache", r"apache (?:software )?licen[cs]e v(?:ersion)? ?2(?: 0)?"),
-    ("apache-1.1", r"apache 1 1", "apache", r"apache (?:software )?licen[cs]e v(?:ersion)? ?1 1"),
-    ("apache", r"apache", "apache", r"apache (?:software )?licen[cs]e"),
-    ("mit", r"mit", "mit", r"(?:mit|expat) licen[cs]e"),
-    ("mit-0", r"mit 0", "mit", r"mit no attribution licen[cs]e"),
-    ("bsd-2-clause", r"bsd 2 clause", "bsd", r"(?:bsd 2 clause|simplified bsd|freebsd)(?: licen[cs]e)?"),
-    ("bsd-3-clause", r"bsd 3 clause", "bsd", r"(?:bsd 3 clause|(?:new|modified|revised) bsd)(?: licen[cs]e)?"),
-    ("bsd-4-clause", r"bsd 4 clause", "bsd", r"(?:bsd 4 clause|original bsd)(?: licen[cs]e)?"),
-    ("bsd", r"bsd", "bsd", r"bsd(?: style)? licen[cs]e"),
-    ("0bsd", r"0bsd", "bsd", r"(?:zero clause|0 clause) bsd(?: licen[cs]e)?"),
-    ("isc", r"isc", "isc", r"isc licen[cs]e"),
-    ("mpl-2.0", r"mpl 2 0", "mozilla", r"mozilla public licen[cs]e v(?:ersion)? ?2(?: 0)?"),
-    ("mpl-1.1", r"mpl 1 1", "mozilla", r"mozilla public licen[cs]e v(?:ersion)? ?1 1"),
-    ("mpl", r"mpl", "mozilla", r"mozilla public licen[cs]e"),
-    ("epl-2.0", r"epl 2 0", "eclipse", r"eclipse public licen[cs]e v(?:ersion)? ?2(?: 0)?"),
-    ("epl-1.0", r"epl 1 0", "eclipse", r"eclipse public licen[cs]e(?: v(?:ersion)? ?1(?: 0)?)?"),
-    ("edl-1.0", r"edl 1 0", "eclipse", r"eclipse distribution licen[cs]e"),
-    ("cddl-1.0", r"cddl 1 [01]", "common development", r"common development and distribution licen[cs]e"),
-    ("cpl-1.0", r"cpl 1 0", "common public", r"common public licen[cs]e(?: version 1 0)?"),
-    ("eupl-1.2", r"eupl 1 [12]", "european", r"european union public licen[cs]e"),
-    ("osl-3.0", r"osl 3 0", "open software", r"open software licen[cs]e"),
-    ("afl-3.0", r"afl 3 0", "academic free", r"academic free licen[cs]e"),
-    ("artistic-2.0", r"artistic 2 0", "artistic", r"artistic licen[cs]e(?: 2 0)?"),
-    ("zlib", r"zlib", "zlib", r"zlib(?: libpng)? licen[cs]e"),
-    ("bsl-1.0", r"bsl 1 0", "boost", r"boost software licen[cs]e(?: version 1 0)?"),
-    ("busl-1.1", r"busl 1 1", "business source", r"business source licen[cs]e(?: 1 1)?"),
-    ("sspl-1.0", r"sspl 1 0", "server side", r"server side public licen[cs]e"),
-    ("elastic-2.0", r"elastic 2 0", "elastic", r"elastic licen[cs]e(?: 2 0)?"),
-    ("unlicense", r"unlicense", "unlicense", r"the unlicense"),
-    ("wtfpl", r"wtfpl", "public license", r"do what the \w+ you want to public licen[cs]e"),
-    ("psf-2.0", r"(?:psf|python) 2 0", "python", r"python software foundation licen[cs]e"),
-    ("php-3.01", r"php 3 01?", "php", r"php licen[cs]e"),
-    ("ruby", r"ruby", "ruby", r"ruby licen[cs]e"),
-    ("openssl", r"openssl", "openssl", r"openssl licen[cs]e"),
-    ("ofl-1.1", r"ofl 1 1", "open font", r"(?:sil )?open font licen[cs]e(?: version 1 1)?"),
-    ("odbl-1.0", r"odbl 1 0", "database", r"open (?:data commons open )?database licen[cs]e"),
-    ("odc-by-1.0", r"odc by 1 0", "open data commons", r"open data commons attribution licen[cs]e"),
-    ("pddl-1.0", r"pddl 1 0", "public domain", r"public domain dedication and licen[cs]e"),
-    ("ncsa", r"ncsa", "ncsa", r"(?:university of illinois )?ncsa (?:open source )?licen[cs]e"),
-    ("postgresql", r"postgresql", "postgresql", r"postgresql licen[cs]e"),
-    ("upl-1.0", r"upl 1 0", "universal permissive", r"universal permissive licen[cs]e"),
-    ("ms-pl", r"ms pl", "microsoft", r"microsoft public licen[cs]e"),
-    ("ms-rl", r"ms rl", "microsoft", r"microsoft reciprocal licen[cs]e"),
-    ("w3c", r"w3c", "w3c", r"w3c software (?:notice and )?licen[cs]e"),
-    ("x11", r"x11", "x11", r"x11 licen[cs]e"),
-    ("cecill-2.1", r"cecill 2 [01]", "cecill", r"cecill (?:free software )?licen[cs]e"),
+    ("agpl", r"agpl 3 0(?: only| or later)?", "affero general public licen", r"(?:gnu )?affero general public licen[cs]e(?: v(?:ersion)? ?3(?: 0)?)?"),
+    ("lgpl", r"lgpl [23] [01](?: only| or later)?", "lesser general public licen|library general public licen", r"(?:gnu )?(?:lesser|library) general public licen[cs]e(?: v(?:ersion)? ?[23](?: [01])?)?"),
+    ("gpl-3.0", r"gpl 3 0(?: only| or later)?", "general public licen", r"(?:gnu )?general public licen[cs]e v(?:ersion)? ?3(?: 0)?"),
+    ("gpl-2.0", r"gpl 2 0(?: only| or later)?", "general public licen", r"(?:gnu )?general public licen[cs]e v(?:ersion)? ?2(?: 0)?"),
+    ("gpl", r"gpl", "general public licen", r"(?:gnu )?general public licen[cs]e"),
+    ("gfdl", r"gfdl 1 [123](?: only| or later)?", "free documentation licen", r"(?:gnu )?free documentation licen[cs]e(?: version 1 [123])?"),
+    ("apache-2.0", r"apache 2 0", "apache licen|apache software licen", r"apache (?:software )?licen[cs]e v(?:ersion)? ?2(?: 0)?"),
+    ("apache-1.1", r"apache 1 1", "apache licen|apache software licen", r"apache (?:software )?licen[cs]e v(?:ersion)? ?1 1"),
+    ("apache", r"apache", "apache licen|apache software licen", r"apache (?:software )?licen[cs]e"),
+    ("mit", r"mit", "mit licen|expat licen", r"(?:mit|expat) licen[cs]e"),
+    ("mit-0", r"mit 0", "mit no attribution licen", r"mit no attribution licen[cs]e"),
+    ("bsd-2-clause", r"bsd 2 clause", "bsd 2 clause|simplified bsd|freebsd", r"(?:bsd 2 clause|simplified bsd|freebsd)(?: licen[cs]e)?"),
+    ("bsd-3-clause", r"bsd 3 clause", "bsd 3 clause|new bsd|modified bsd|revised bsd", r"(?:bsd 3 clause|(?:new|modified|revised) bsd)(?: licen[cs]e)?"),
+    ("bsd-4-clause", r"bsd 4 clause", "bsd 4 clause|original bsd", r"(?:bsd 4 clause|original bsd)(?: licen[cs]e)?"),
+    ("bsd", r"bsd", "bsd licen|bsd style licen", r"bsd(?: style)? licen[cs]e"),
+    ("0bsd", r"0bsd", "zero clause bsd|0 clause bsd", r"(?:zero clause|0 clause) bsd(?: licen[cs]e)?"),
+    ("isc", r"isc", "isc licen", r"isc licen[cs]e"),
+    ("mpl-2.0", r"mpl 2 0", "mozilla public licen", r"mozilla public licen[cs]e v(?:ersion)? ?2(?: 0)?"),
+    ("mpl-1.1", r"mpl 1 1", "mozilla public licen", r"mozilla public licen[cs]e v(?:ersion)? ?1 1"),
+    ("mpl", r"mpl", "mozilla public licen", r"mozilla public licen[cs]e"),
+    ("epl-2.0", r"epl 2 0", "eclipse public licen", r"eclipse public licen[cs]e v(?:ersion)? ?2(?: 0)?"),
+    ("epl-1.0", r"epl 1 0", "eclipse public licen", r"eclipse public licen[cs]e(?: v(?:ersion)? ?1(?: 0)?)?"),
+    ("edl-1.0", r"edl 1 0", "eclipse distribution licen", r"eclipse distribution licen[cs]e"),
+    ("cddl-1.0", r"cddl 1 [01]", "common development and distribution licen", r"common development and distribution licen[cs]e"),
+    ("cpl-1.0", r"cpl 1 0", "common public licen", r"common public licen[cs]e(?: version 1 0)?"),
+    ("eupl-1.2", r"eupl 1 [12]", "european union public licen", r"european union public licen[cs]e"),
+    ("osl-3.0", r"osl 3 0", "open software licen", r"open software licen[cs]e"),
+    ("afl-3.0", r"afl 3 0", "academic free licen", r"academic free licen[cs]e"),
+    ("artistic-2.0", r"artistic 2 0", "artistic licen", r"artistic licen[cs]e(?: 2 0)?"),
+    ("zlib", r"zlib", "zlib licen|zlib libpng licen", r"zlib(?: libpng)? licen[cs]e"),
+    ("bsl-1.0", r"bsl 1 0", "boost software licen", r"boost software licen[cs]e(?: version 1 0)?"),
+    ("busl-1.1", r"busl 1 1", "business source licen", r"business source licen[cs]e(?: 1 1)?"),
+    ("sspl-1.0", r"sspl 1 0", "server side public licen", r"server side public licen[cs]e"),
+    ("elastic-2.0", r"elastic 2 0", "elastic licen", r"elastic licen[cs]e(?: 2 0)?"),
+    ("unlicense", r"unlicense", "the unlicense", r"the unlicense"),
+    ("wtfpl", r"wtfpl", "you want to public licen", r"do what the \w+ you want to public licen[cs]e"),
+    ("psf-2.0", r"(?:psf|python) 2 0", "python software foundation licen", r"python software foundation licen[cs]e"),
+    ("php-3.01", r"php 3 01?", "php licen", r"php licen[cs]e"),
+    ("ruby", r"ruby", "ruby licen", r"ruby licen[cs]e"),
+    ("openssl", r"openssl", "openssl licen", r"openssl licen[cs]e"),
+    ("ofl-1.1", r"ofl 1 1", "open font licen", r"(?:sil )?open font licen[cs]e(?: version 1 1)?"),
+    ("odbl-1.0", r"odbl 1 0", "database licen", r"open (?:data commons open )?database licen[cs]e"),
+    ("odc-by-1.0", r"odc by 1 0", "open data commons attribution licen", r"open data commons attribution licen[cs]e"),
+    ("pddl-1.0", r"pddl 1 0", "public domain dedication and licen", r"public domain dedication and licen[cs]e"),
+    ("ncsa", r"ncsa", "ncsa licen|ncsa open source licen", r"(?:university of illinois )?ncsa (?:open source )?licen[cs]e"),
+    ("postgresql", r"postgresql", "postgresql licen", r"postgresql licen[cs]e"),
+    ("upl-1.0", r"upl 1 0", "universal permissive licen", r"universal permissive licen[cs]e"),
+    ("ms-pl", r"ms pl", "microsoft public licen", r"microsoft public licen[cs]e"),
+    ("ms-rl", r"ms rl", "microsoft reciprocal licen", r"microsoft reciprocal licen[cs]e"),
+    ("w3c", r"w3c", "w3c software licen|w3c software notice and licen", r"w3c software (?:notice and )?licen[cs]e"),
+    ("x11", r"x11", "x11 licen", r"x11 licen[cs]e"),
+    ("cecill-2.1", r"cecill 2 [01]", "cecill licen|cecill free software licen", r"cecill (?:free software )?licen[cs]e"),
     ("openrail", r"(?:bigscience )?openrail m?", "openrail", r"(?:creativeml )?openrail m?(?: licen[cs]e)?"),
     ("cc0-1.0", r"cc0 1 0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
 ]
@@ -100,7 +102,7 @@ CREATIVE_COMMONS = {
     "by-nc-sa": "attribution non ?commercial share ?alike",
     "by-nc-nd": "attribution non ?commercial no ?deriv(?:ative)?s",
 }
-#: Sentences of licenses' own texts: label, keyword, pattern.
+#: Sentences of licenses' own texts: label, keywords, pattern.
 SENTENCES = [
     ("mit", "permission is hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mit", "the software is provided", r"the software is provided as is without warranty of any kind express or implied"),
@@ -108,7 +110,7 @@ SENTENCES = [
     ("bsd", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsd-3-clause", "endorse or promote", r"neither the name of .{1,80}? may be used to endorse or promote products derived from this software"),
     ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software must display"),
-    ("apache-2.0", "in compliance with the license", r"you may not use this file except in compliance with the licen[cs]e"),
+    ("apache-2.0", "except in compliance with the licen", r"you may not use this file except in compliance with the licen[cs]e"),
     ("apache-2.0", "as is basis", r"distributed on an as is basis without warranties or conditions of any kind"),
     ("gpl", "free software you can redistribute", r"this program is free software you can redistribute it and or modify it"),
     ("gpl", "copyleft", r"the gnu general public licen[cs]e is a free copyleft licen[cs]e"),
@@ -122,8 +124,8 @@ SENTENCES = [
     ("public-domain", "public domain", r"(?:dedicated|released|placed) (?:in|to|into) the public domain"),
     ("public-domain", "public domain", r"this (?:work|software|file|text) is in the public domain"),
     ("proprietary", "all rights reserved", r"all rights reserved"),
-    ("proprietary", "proprietary", r"(?:confidential and proprietary|proprietary and confidential)"),
-    ("proprietary", "without permission", r"(?:may not be|no part .{1,60}? may be) (?:reproduced|copied|distributed)[a-z ]{0,80} without (?:prior )?(?:written )?permission"),
+    ("proprietary", "confidential and proprietary|proprietary and confidential", r"(?:confidential and proprietary|proprietary and confidential)"),
+    ("proprietary", "without permission|without prior|without written", r"(?:may not be|no part .{1,60}? may be) (?:reproduced|copied|distributed)[a-z ]{0,80} without (?:prior )?(?:written )?permission"),
 ]
 
 
@@ -133,33 +135,40 @@ class Signature:
 
     label: str
     priority: int
-    keyword: str
+    keywords: str
     pattern: str
 
 
 def signatures() -> list[Signature]:
     """All rules, highest priority first."""
-    rules = [Signature(label, SENTENCE, keyword, pattern) for label, keyword, pattern in SENTENCES]
+    rules = [Signature(label, SENTENCE, keywords, pattern) for label, keywords, pattern in SENTENCES]
     licenses = list(LICENSES)
     for letters, words in CREATIVE_COMMONS.items():
         short = letters.replace("-", " ")
         tail = "(?! (?:sa|nc|nd)\\b)"
         rules += [
-            Signature(f"cc-{letters}", TAG, "spdx", rf"spdx licen[cs]e identifier cc {short}{tail}(?: \d \d)?"),
+            Signature(f"cc-{letters}", TAG, "spdx licen", rf"spdx licen[cs]e identifier cc {short}{tail}(?: \d \d)?"),
             Signature(f"cc-{letters}", REFERENCE, f"cc {short}", rf"(?:licensed |released |available |published )?(?:under )?(?:the |a )?cc {short}{tail}(?: \d \d)?(?: licen[cs]e)?"),
             Signature(f"cc-{letters}", REFERENCE, "creative commons", rf"creative commons {words}(?! (?:share|non|no) ?)(?: \d \d)?(?: (?:international|unported|generic))?(?: licen[cs]e)?"),
             Signature(f"cc-{letters}", SENTENCE, "creativecommons org", rf"creativecommons org licenses {short}{tail}(?: \d \d)?"),
         ]
-    for label, tag, keyword, name in licenses:
+    for label, tag, keywords, name in licenses:
         rules += [
-            Signature(label, TAG, "spdx", rf"spdx licen[cs]e identifier {tag}"),
-            Signature(label, REFERENCE, keyword, rf"(?:licen[cs]ed|released|distributed|available|published|covered) (?:under|by) (?:the )?(?:terms of )?(?:the )?{name}"),
-            Signature(label, REFERENCE, keyword, rf"licen[cs]e {name}"),
-            Signature(label, NAME, keyword, name),
+            Signature(label, TAG, "spdx licen", rf"spdx licen[cs]e identifier {tag}"),
+            Signature(label, REFERENCE, keywords, rf"(?:licen[cs]ed|released|distributed|available|published|covered) (?:under|by) (?:the )?(?:terms of )?(?:the )?{name}"),
+            Signature(label, REFERENCE, keywords, rf"licen[cs]e {name}"),
+            Signature(label, NAME, keywords, name),
         ]
     return sorted(rules, key=lambda r: r.priority)
 
 
+def hint() -> str:
+    """An expression that finds something in every text that holds a keyword."""
+    keywords = {k for rule in signatures() for k in rule.keywords.split("|")}
+    # Most keywords hold this word, which is quicker to look for than each of them.
+    return " (?:" + "|".join(sorted({"licen" if " licen" in k else k for k in keywords})) + ")"
+
+
 def _spaced(text: Column) -> Column:
     """The text's words with one space before and behind each."""
     # Only ASCII letters occur in phrases and rules, so lowering the others is harmless.
@@ -185,9 +194,8 @@ def _places(text: str, pattern: Column) -> Column:
 
 def scan(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every document with its words, phrase places, labels and score."""
-    rules = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.priority).alias("priority"), F.lit(r.keyword).alias("keyword"), F.lit(r.pattern).alias("pattern")) for r in signatures()])
+    rules = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.priority).alias("priority"), F.array(*[F.lit(f" {k}") for k in r.keywords.split("|")]).alias("keywords"), F.lit(r.pattern).alias("pattern")) for r in signatures()])
     spaced = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), _spaced(F.col(text_column).cast("string")).alias("text"))
-    hinted = F.col("text").rlike("licen[cs]e|public domain|rights reserved|creative ?commons|copyleft|permi(?:ssion|tted)|proprietary|spdx|free software|without warrant| cc0 | cc by ")
     counted = spaced.select(
         "row",
         "doc_id",
@@ -195,10 +203,10 @@ def scan(documents: DataFrame, id_column: str = "doc_id", text_column: str = "te
         F.when(F.col("text") == "  ", 0).otherwise(F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) - 1).cast("long").alias("n_words"),
         *[_phrase_words(phrase).alias(label) for phrase, label in PHRASES.items()],
         F.when(
-            hinted,
+            F.col("text").rlike(hint()),
             F.flatten(
                 F.transform(
-                    F.filter(rules, lambda r: F.contains(F.col("text"), r["keyword"])),
+                    F.filter(rules, lambda r: F.exists(r["keywords"], lambda k: F.contains(F.col("text"), k))),
                     lambda r: F.transform(_places("text", r["pattern"]), lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"), r["priority"].alias("priority"), r["label"].alias("label"))),
                 )
             ),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from re import _parser as parser
 
 import pytest
 
@@ -176,6 +177,56 @@ def test_licenses_and_overlaps(spark):
     assert (got[3].n_base, got[3].first_word, got[3].last_word, got[3].labels) == (2, 1, 3, ["mit"])
 
 
+def examples(pattern: str) -> list[str]:
+    """Texts that a pattern matches: each alternative once, with and without optional parts."""
+
+    def made(parts) -> list[str]:
+        out = [""]
+        for kind, value in parts:
+            if kind is parser.LITERAL:
+                some = [chr(value)]
+            elif kind is parser.IN:
+                some = [next(chr(v if k is parser.LITERAL else v[0]) if k is not parser.CATEGORY else "1" for k, v in value)]
+            elif kind is parser.ANY:
+                some = ["x"]
+            elif kind is parser.SUBPATTERN:
+                some = made(value[3])
+            elif kind is parser.BRANCH:
+                some = [x for branch in value[1] for x in made(branch)]
+            elif kind in (parser.MAX_REPEAT, parser.MIN_REPEAT):
+                low, _, inner = value
+                some = [x * max(low, 1) for x in made(inner)] + [""] * (low == 0)
+            else:  # a look ahead that forbids something
+                continue
+            out = [a + b for a in out for b in some]
+        return out
+
+    return made(parser.parse(pattern))
+
+
+def test_every_license_rule_finds_its_examples(spark):
+    rules = licenses.signatures()
+    for rule in rules:
+        for text in examples(rule.pattern):
+            assert any(f" {k}" in f" {text}" for k in rule.keywords.split("|")), (rule, text)
+            assert re.search(licenses.hint(), f" {text} "), (rule, text)
+    rows = [(n, examples(rule.pattern)[0], "", "") for n, rule in enumerate(rules)]
+    found = {r.doc_id: r.labels for r in licenses.scan(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [(rule.label, rows[n][1], found[n]) for n, rule in enumerate(rules) if rule.label not in found[n]] == []
+
+
+def test_licenses_without_the_word_license(spark):
+    texts = {
+        "released under the BSD 3-Clause": "bsd-3-clause", "distributed under the Simplified BSD": "bsd-2-clause", "OpenRAIL-M": "openrail",
+        "with Reserved Font Name": "ofl-1.1", "GNU Library General Public License": "lgpl",
+        "All advertising materials mentioning features or use of this software must display": "bsd-4-clause",
+        "In no event will the authors be held liable for any damages arising from the use of this software": "zlib",
+    }
+    rows = spark.createDataFrame([(n, t, "", "") for n, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.labels for r in licenses.scan(rows).collect()}
+    assert all(label in found[n] for n, label in enumerate(texts.values()))
+
+
 def test_shards_are_even_and_stable():
     before, after = (sharding.lookup_table(tuple(f"s{n}" for n in range(k)), 1009) for k in (10, 11))
     assert {before.count(s) for s in set(before)} <= {100, 101}
