@@ -260,7 +260,21 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """One document of each group: sets of five-word n-grams, 80 % or more."""
-    groups = near_duplicate_groups(documents, 5, 80)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    """One document of each group: sets of five-word n-grams, 80 % or more.
+
+    Rows are told apart by a number of their own, not by `doc_id`. Of rows that share an
+    id, near-duplicates are reduced to one and different texts all stay. Rows without an
+    id are compared like others. The smallest id of a group stays, a NULL only if the
+    whole group has none.
+    """
+    stored = new_work_dir(spark, "numbered-documents")
+    # Stored, because a number that is given anew in each read could change.
+    documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    groups = near_duplicate_groups(rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")), 5, 80)
+    kept = (
+        groups.select(F.col("doc_id").alias("number"), "component_id")
+        .join(rows.select("number", F.col("row.doc_id").alias("doc_id")), "number")
+        .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number"))["number"].alias("number"))
+    )
+    return rows.join(kept, "number", "left_semi").select("row.*")

@@ -55,6 +55,17 @@ def test_near_duplicates_equal_all_pairs(documents, nothing, block):
     assert near_duplicates.near_duplicate_groups(nothing, 4, 85).count() == 0
 
 
+def test_near_duplicates_without_ids_or_with_shared_ones(spark, nothing):
+    one, two, three, four = (texts()[n] for n in range(4))
+    rows = [(None, one), (None, two), (None, three), (7, three), (7, three), (7, four), (5, four + " w1"), (None, None), (None, None)]
+    documents = spark.createDataFrame([(i, t, "en", "x") for i, t in rows], SCHEMA).repartition(3)
+    kept = near_duplicates.drop_near_duplicates(spark, documents, "")
+    assert kept.columns == documents.columns
+    expected = [(None, one), (None, two), (7, three), (5, four + " w1"), (None, None), (None, None)]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(expected, key=str)
+    assert near_duplicates.drop_near_duplicates(spark, nothing, "").count() == 0
+
+
 def test_repeats_equal_a_scan_of_all_strings(documents, nothing):
     seen, expected = set(), {}
     for i, text in sorted(texts().items()):
