@@ -19,6 +19,11 @@ earlier occurrence.
 
 Equal excerpts, as a passage in a third of all documents has them, are compared once.
 
+An anchor can also stand in very many documents with different text around it, as a
+footer does. Its excerpts would fill one task, so they are cut further, into all their
+strings of 100 bytes, and each string is a key of its own. Tasks that cut texts compare
+these strings among themselves first and send only the earliest place of each.
+
 Defined results: a NULL text is an empty one. Copies of whole documents of 100 bytes or
 more lose all their bytes, except the one with the smallest id. Rows that share an id are
 taken for one document if their texts are equal; ids are expected to be unique otherwise.
@@ -27,6 +32,7 @@ Other columns are ignored.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,6 +50,10 @@ ANCHOR = 32
 SORTED_BYTES = 200_000
 #: Bytes of text whose anchors are looked for at a time, for the same reason.
 HASHED_BYTES = 100_000
+#: Places of an anchor from which on its excerpts are cut into strings. Results don't depend on it.
+CROWDED = 10_000
+#: Strings of crowded anchors that a task holds at a time.
+HELD_STRINGS = 100_000
 
 _VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = np.uint64((1 << 31) - 1)
@@ -159,11 +169,59 @@ def repeats(excerpts: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
             lengths.append(common)
 
 
+class Strings:
+    """All strings of 100 bytes of crowded anchors' excerpts, with the earliest place of
+    each. Later places are repeats, whatever other tasks hold."""
+
+    def __init__(self) -> None:
+        self.whole: dict[bytes, tuple[int, int]] = {}
+        self.first: dict[bytes, tuple[int, int]] = {}
+        self.found: list[list[int]] = []
+
+    def add(self, doc: int, start: int, excerpt: bytes) -> None:
+        place = doc, start
+        earlier = self.whole.get(excerpt)
+        if earlier is not None and earlier <= place:
+            self._repeat(place, earlier, len(excerpt))
+            return
+        self.whole[excerpt] = place
+        for k in range(len(excerpt) - LEAST + 1):
+            digest = hashlib.blake2b(excerpt[k : k + LEAST], digest_size=16).digest()
+            here = doc, start + k
+            held = self.first.setdefault(digest, here)
+            if held > here:
+                self.first[digest] = here
+            self._repeat(max(held, here), min(held, here), LEAST)
+
+    def _repeat(self, later: tuple[int, int], earlier: tuple[int, int], length: int) -> None:
+        if later == earlier:
+            return
+        if self.found:  # neighbours that repeat neighbours are one passage
+            doc, start, known, first, first_start = self.found[-1]
+            step = known - LEAST + 1
+            if (doc, start + step, first, first_start + step) == (*later, *earlier):
+                self.found[-1][2] += length - LEAST + 1
+                return
+        self.found.append([*later, length, *earlier])
+
+    def taken(self) -> pa.RecordBatch:
+        """Rows for all that is held, which is forgotten."""
+        rows = [(d, d, s, None, {"length": n, "doc_id": f, "start": t}) for d, s, n, f, t in self.found]
+        rows += [(int.from_bytes(k[:8], "big", signed=True), *place, k, None) for k, place in self.first.items()]
+        self.__init__()
+        return pa.RecordBatch.from_pylist([dict(zip(EXCERPTS.names, r)) for r in rows], EXCERPTS)
+
+
+_EARLIER = pa.struct([("length", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64())])
+#: What is compared by anchor: an excerpt, the digest of a string, or a repeat that is known already.
+EXCERPTS = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("excerpt", pa.binary()), ("earlier", _EARLIER)])
+
+
 def _numbered(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return documents.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
 
 
-def repeated_passages(texts: DataFrame, copies: DataFrame) -> DataFrame:
+def repeated_passages(texts: DataFrame, copies: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """Later occurrences of passages of `texts` (`doc_id`, `text`): `doc_id`, `start`,
     `length`, and `first_id` and `first_start` of an earlier occurrence. Documents in
     `copies` (`doc_id`) repeat a whole earlier one and are left out."""
@@ -176,23 +234,32 @@ def repeated_passages(texts: DataFrame, copies: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(ids[text], pa.int64())], ["anchor", "doc_id"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strings = Strings()
         for batch in batches:
             for part in slices(batch, 1, HASHED_BYTES):
                 raw, at = text_bytes(part.column(1))
                 text, hashes, first, last = anchors(raw, at)
                 ids = part.column(0).to_numpy(zero_copy_only=False)
-                wanted = part.column(2)
-                sets = [np.asarray(wanted[k].values) for k in range(len(part))]
                 bounds = np.searchsorted(text, np.arange(len(part) + 1))
-                keep = np.concatenate([np.isin(hashes[a:b], s) for a, b, s in zip(bounds[:-1], bounds[1:], sets)] or [np.empty(0, bool)])
-                k = np.flatnonzero(keep)
+
+                def among(column: pa.Array) -> np.ndarray:
+                    sets = [np.asarray(column[k].values) for k in range(len(part))]
+                    return np.concatenate([np.isin(hashes[a:b], s) for a, b, s in zip(bounds[:-1], bounds[1:], sets)] or [np.empty(0, bool)])
+
+                if len(part.column(3).flatten()):
+                    for k in np.flatnonzero(among(part.column(3))):
+                        strings.add(int(ids[text[k]]), int(first[k] - at[text[k]]), raw[first[k] : last[k] + LEAST].tobytes())
+                        if len(strings.first) + len(strings.found) > HELD_STRINGS:
+                            yield strings.taken()
+                k = np.flatnonzero(among(part.column(2)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(hashes[k], pa.int64()), pa.array(ids[text[k]], pa.int64()), pa.array(first[k] - at[text[k]], pa.int64()),
-                        pa.array([raw[a : b + LEAST].tobytes() for a, b in zip(first[k], last[k])], pa.binary()),
+                        pa.array([raw[a : b + LEAST].tobytes() for a, b in zip(first[k], last[k])], pa.binary()), pa.nulls(len(k), _EARLIER),
                     ],
-                    ["anchor", "doc_id", "start", "excerpt"],
+                    schema=EXCERPTS,
                 )
+        yield strings.taken()
 
     names = ["doc_id", "start", "length", "first_id", "first_start"]
 
@@ -209,7 +276,10 @@ def repeated_passages(texts: DataFrame, copies: DataFrame) -> DataFrame:
         alike: dict[bytes, tuple[int, int]] = {}  # the excerpts of the newest anchor
         size, newest, rows = 0, None, []
         for batch in batches:
-            for anchor, doc, start, excerpt in zip(*[c.to_pylist() for c in batch.columns]):
+            for anchor, doc, start, excerpt, known in zip(*[c.to_pylist() for c in batch.columns]):
+                if known:
+                    rows.append((doc, start, known["length"], known["doc_id"], known["start"]))
+                    continue
                 if anchor != newest:
                     if len(alike) > 1:  # the strings of a single excerpt all differ
                         held |= alike
@@ -221,8 +291,8 @@ def repeated_passages(texts: DataFrame, copies: DataFrame) -> DataFrame:
                 earlier = alike.get(excerpt)
                 if earlier is None:
                     alike[excerpt] = doc, start
-                else:  # rows of one anchor come in order of their places
-                    rows.append((doc, start, len(excerpt), *earlier))
+                elif earlier != (doc, start):  # rows of one anchor come in order of their places
+                    rows.append((doc, start, max(LEAST, len(excerpt)), *earlier))  # a digest stands for 100 bytes
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
                 rows = []
@@ -232,17 +302,22 @@ def repeated_passages(texts: DataFrame, copies: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
     found = texts.mapInArrow(named, "anchor long, doc_id long")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    wanted = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    many = F.col("n") >= crowded
+    wanted = found.join(shared, "anchor").groupBy("doc_id").agg(
+        F.collect_set(F.when(~many, F.col("anchor"))).alias("anchors"), F.collect_set(F.when(many, F.col("anchor"))).alias("crowded")
+    )
     wanted = wanted.join(copies, "doc_id", "left_anti")
-    excerpts = texts.join(wanted, "doc_id").select("doc_id", "text", "anchors").mapInArrow(cut, "anchor long, doc_id long, start long, excerpt binary")
+    excerpts = texts.join(wanted, "doc_id").select("doc_id", "text", "anchors", "crowded").mapInArrow(
+        cut, "anchor long, doc_id long, start long, excerpt binary, earlier struct<length: long, doc_id: long, start: long>"
+    )
     return (
         excerpts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
         .mapInArrow(compare, ", ".join(f"{n} long" for n in names))
     )
 
 
-def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", crowded: int = CROWDED) -> DataFrame:
     """Every document without the passages that stood earlier: `kept` holds the bytes that
     remain, `removed` the runs that went."""
     texts = _numbered(documents, id_column, text_column)
@@ -254,7 +329,7 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     folder = new_work_dir(documents.sparkSession, "repeats")
     copies.write.parquet(f"{folder}/copies")
     copies = documents.sparkSession.read.parquet(f"{folder}/copies")
-    spans = repeated_passages(texts, copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    spans = repeated_passages(texts, copies, crowded).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     spans.write.parquet(f"{folder}/spans")
     spans = documents.sparkSession.read.parquet(f"{folder}/spans")
 

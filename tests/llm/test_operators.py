@@ -80,6 +80,25 @@ def test_repeats_equal_a_scan_of_all_strings(documents, nothing):
     assert repeats.without_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("crowded", [2, 20])
+def test_a_footer_with_different_text_around_it(spark, crowded):
+    # Made-up pages; some share more than the footer.
+    draw = random.Random(9)
+    footer = "All pages of this site end with this line of text. "
+    ends = ["".join(draw.choices("abcdef ", k=90)) for _ in range(6)]
+    pages = [(n, "".join(draw.choices("abcdef ", k=150)) + draw.choice(ends) + footer + draw.choice(ends)[: draw.randint(20, 90)]) for n in range(60)]
+    seen, expected = set(), {}
+    for n, text in pages:
+        gone = set()
+        for k in range(len(text) - 99):
+            if text[k : k + 100] in seen:
+                gone.update(range(k, k + 100))
+            seen.add(text[k : k + 100])
+        expected[n] = "".join(c for k, c in enumerate(text) if k not in gone)
+    documents = spark.createDataFrame(pages, "doc_id long, text string").repartition(3)
+    assert {r.doc_id: bytes(r.kept).decode() for r in repeats.without_repeats(documents, crowded=crowded).collect()} == expected
+
+
 def test_repeats_reach_as_far_as_any_earlier_copy():
     # Made-up excerpts: copies of one string that part 130 to 165 bytes into it.
     draw = random.Random(3)
