@@ -26,6 +26,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +38,9 @@ BLOCK_WORDS = 1 << 20
 #: Test items travel to the tasks in portions of at most this many text bytes.
 ITEM_BYTES = 32_000_000
 
-INDEX_SCHEMA = "ids binary, bounds binary, terms binary, counts binary, positions binary"
+INDEX_SCHEMA = "ids binary, bounds binary, terms binary, counts binary, positions binary, block long"
 FOUND_SCHEMA = (
-    "doc_id long, n_words long, matches array<struct<start: long, length: long, item_id: string>>"
+    "doc_id long, n_words long, matches array<struct<start: long, length: long, item_id: string>>, block long, place long"
 )
 
 
@@ -64,6 +65,7 @@ def build_index(documents: DataFrame, id_column: str = "doc_id", text_column: st
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, words, sizes, n = [], [], [], 0
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, 1):
                 hashes, bounds = hashed_words(part.column(1), LETTERS)
@@ -72,10 +74,11 @@ def build_index(documents: DataFrame, id_column: str = "doc_id", text_column: st
                 sizes.append(np.diff(bounds))
                 n += len(hashes)
                 if n >= BLOCK_WORDS:
-                    yield pa.RecordBatch.from_pylist([_block(ids, words, sizes)])
+                    yield pa.RecordBatch.from_pylist([_block(ids, words, sizes) | {"block": block}])
+                    block += 1
                     ids, words, sizes, n = [], [], [], 0
         if ids:
-            yield pa.RecordBatch.from_pylist([_block(ids, words, sizes)])
+            yield pa.RecordBatch.from_pylist([_block(ids, words, sizes) | {"block": block}])
 
     return documents.select(
         F.col(id_column).cast("long"), F.col(text_column).cast("string")
@@ -170,8 +173,10 @@ def _search(index: DataFrame, items: list[tuple[str | None, str | None]], window
                         pa.array(block["ids"]),
                         pa.array(np.diff(bounds)),
                         pa.array(matches, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("item_id", pa.string())]))),
+                        pa.array(np.full(len(block["ids"]), stored["block"], np.int64)),
+                        pa.array(np.arange(len(block["ids"]))),
                     ],
-                    ["doc_id", "n_words", "matches"],
+                    ["doc_id", "n_words", "matches", "block", "place"],
                 )
 
     return index.mapInArrow(look, FOUND_SCHEMA)
@@ -203,11 +208,12 @@ def search(
         for k in range(portions)
     ]
     if portions == 1:
-        return found[0]
+        return found[0].drop("block", "place")
     return (
         reduce(DataFrame.unionAll, found)
-        .groupBy("doc_id")
-        .agg(F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("matches"))).alias("matches"))
+        .groupBy("block", "place")  # ids can be shared
+        .agg(F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("matches"))).alias("matches"))
+        .drop("block", "place")
     )
 
 

@@ -131,6 +131,15 @@ def test_phrases_and_near_phrases(spark, documents, nothing):
     assert phrase_index.search(phrase_index.build_index(nothing), items).count() == 0
 
 
+def test_documents_that_share_an_id_stay_apart_in_portions(spark, work, monkeypatch):
+    monkeypatch.setattr(phrase_index, "ITEM_BYTES", 50)
+    documents = spark.createDataFrame([(1, "one two"), (1, "three four five"), (2, "six")], "doc_id long, text string").repartition(2)
+    phrase_index.build_index(documents).write.parquet(f"{work}/index")
+    items = spark.createDataFrame([("a", "one two"), ("b", "four five"), ("c", "two")], "item_id string, text string")
+    found = phrase_index.search(spark.read.parquet(f"{work}/index"), items).collect()
+    assert sorted((r.doc_id, r.n_words, sorted(m.item_id for m in r.matches)) for r in found) == [(1, 2, ["a", "c"]), (1, 3, ["b"]), (2, 1, [])]
+
+
 def test_quality_figures(spark, documents, nothing):
     labels = spark.createDataFrame([(n, 1, 0) for n in range(20)], "doc_id long, quality int, toxic int")
     got = {r.doc_id: r.quality for r in quality.judge_by_labels(documents, labels).collect()}
