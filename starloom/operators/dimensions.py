@@ -38,6 +38,7 @@ from starloom.functions.columns import attribute_changed, parent_changed, run_ti
 from starloom.operators.keys import (
     active_rows,
     assign_surrogate_keys,
+    merged_key,
     parent_lookup_left,
     project_to_target,
 )
@@ -71,25 +72,30 @@ def resolve_parent(snapshot: DataFrame, spec, parent_dim: DataFrame | None) -> D
     return parent_lookup_left(snapshot, parent_dim, spec.parent_id, spec.parent_sk)
 
 
-def match_snapshot(dim: DataFrame, snapshot: DataFrame, spec, parent_dim: DataFrame | None = None) -> DataFrame:
+def match_snapshot(
+    dim: DataFrame, snapshot: DataFrame, spec, parent_dim: DataFrame | None = None, history: bool = False
+) -> DataFrame:
     """Pair current rows with export rows by natural key and label the action.
 
     Columns: ``source_id``, ``action``, every current-row column as ``t_*``,
-    every export column as ``s_*`` and, for child dimensions, ``p_sk``.
+    every export column as ``s_*`` and, for child dimensions, ``p_sk``.  With
+    ``history``, closed rows come along unpaired, labelled ``keep``.
     """
-    current = active_rows(dim).select(*[F.col(c).alias(_t(c)) for c in spec.columns])
+    current = (dim if history else active_rows(dim)).select(*[F.col(c).alias(_t(c)) for c in spec.columns])
     resolved = resolve_parent(snapshot, spec, parent_dim)
     export_cols = [F.col(c).alias(_s(c)) for c in spec.snapshot_columns]
     if spec.parent:
         export_cols.append(F.col(spec.parent_sk).alias("p_sk"))
     export = resolved.select(*export_cols)
 
-    m = current.join(export, F.col(_t("source_id")) == F.col(_s("id")), "full_outer")
+    same = F.col(_t("source_id")) == F.col(_s("id"))
+    m = current.join(export, same & F.col(_t("active_flag")) if history else same, "full_outer")
     changed = attribute_changed(
         [F.col(_t(a)) for a in spec.attributes], [F.col(_s(a)) for a in spec.attributes]
     )
     action = (
-        F.when(F.col(_s("id")).isNull(), F.lit(CLOSE))
+        F.when(~F.col(_t("active_flag")), F.lit(KEEP))
+        .when(F.col(_s("id")).isNull(), F.lit(CLOSE))
         .when(F.col(_t("source_id")).isNull(), F.lit(INSERT))
         .when(changed, F.lit(OVERWRITE))
     )
@@ -104,8 +110,8 @@ def match_snapshot(dim: DataFrame, snapshot: DataFrame, spec, parent_dim: DataFr
     )
 
 
-def _updated_current(match: DataFrame, spec, ts: dt.datetime) -> DataFrame:
-    """Every current row after the run: closed, overwritten or kept."""
+def _current_columns(spec, ts: dt.datetime) -> list[Column]:
+    """A paired row's current version after the run: closed, overwritten or kept."""
     a = F.col("action")
     run_ts = run_timestamp(ts)
     overwrite = a == OVERWRITE
@@ -116,12 +122,28 @@ def _updated_current(match: DataFrame, spec, ts: dt.datetime) -> DataFrame:
             F.when(overwrite, F.col("p_sk")).otherwise(F.col(_t(spec.parent_sk))).alias(spec.parent_sk)
         )
     cols += [F.when(overwrite, F.col(_s(c))).otherwise(F.col(_t(c))).alias(c) for c in spec.attributes]
-    cols += [
+    return cols + [
         F.when(overwrite, run_ts).otherwise(F.col(_t("start_date"))).alias("start_date"),
         F.when(closing, run_ts).otherwise(F.col(_t("close_date"))).alias("close_date"),
         F.when(closing, F.lit(False)).otherwise(F.col(_t("active_flag"))).alias("active_flag"),
     ]
-    return match.where(a != INSERT).select(*cols)
+
+
+def _opened_columns(spec, ts: dt.datetime) -> list[Column]:
+    """The new row that a paired row opens, without a key yet."""
+    cols = [F.lit(None).cast("bigint").alias("id_sk"), F.col(_s("id")).alias("source_id")]
+    if spec.parent:
+        cols.append(F.col("p_sk").alias(spec.parent_sk))
+    cols += [F.col(_s(c)).alias(c) for c in spec.attributes]
+    return cols + [
+        run_timestamp(ts).alias("start_date"),
+        F.lit(None).cast("timestamp_ntz").alias("close_date"),
+        F.lit(True).alias("active_flag"),
+    ]
+
+
+def _updated_current(match: DataFrame, spec, ts: dt.datetime) -> DataFrame:
+    return match.where(F.col("action") != INSERT).select(*_current_columns(spec, ts))
 
 
 def _opened_rows(match: DataFrame, spec, ts: dt.datetime, actions=(INSERT, VERSION)) -> DataFrame:
@@ -157,28 +179,20 @@ def opened_rows(
 
 
 def load_dimension(
-    dim: DataFrame,
-    snapshot: DataFrame,
-    spec,
-    ts: dt.datetime,
-    parent_dim: DataFrame | None = None,
-    buckets: int | None = None,
-    cluster: int | None = None,
+    dim: DataFrame, snapshot: DataFrame, spec, ts: dt.datetime, parent_dim: DataFrame | None = None
 ) -> DataFrame:
     """One run of a dimension: the whole next state, one row per version.
 
     ``snapshot`` is the deduplicated, validated export; ``parent_dim`` the
-    parent dimension after its run at the same time.  With ``cluster`` set,
-    new rows are hash-partitioned by ``source_id`` into that many partitions,
-    matching a dimension stored in as many buckets.
+    parent dimension after its run at the same time.  Closed rows take part in
+    the one join, so the dimension is read once.  Every pair leaves its current
+    row, its new row or both, in the task that paired it.
     """
-    match = match_snapshot(dim, snapshot, spec, parent_dim)
-    history = dim.where(~F.col("active_flag")).select(*spec.columns)
-    current = _updated_current(match, spec, ts)
-    opened = _with_keys(_opened_rows(match, spec, ts), dim, spec, buckets)
-    if cluster:
-        opened = opened.repartition(cluster, "source_id")
-    return history.unionByName(current).unionByName(opened)
+    match = match_snapshot(dim, snapshot, spec, parent_dim, history=True)
+    current, opened = F.struct(*_current_columns(spec, ts)), F.struct(*_opened_columns(spec, ts))
+    action = F.col("action")
+    rows = F.when(action == INSERT, F.array(opened)).when(action == VERSION, F.array(current, opened)).otherwise(F.array(current))
+    return match.select(F.inline(rows)).withColumn("id_sk", merged_key(dim)).select(*spec.columns)
 
 
 def action_counts(match: DataFrame) -> DataFrame:

@@ -8,74 +8,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import month_label, round_to_whole, run_timestamp
-from starloom.operators.keys import active_rows, assign_surrogate_keys
+from starloom.operators.keys import active_rows, assign_surrogate_keys, merged_key
 from starloom.specs import SALES
 
 UPDATE, INSERT, UNTOUCHED = "update", "insert", "untouched"
 
-MEASURES = ("store_id_sk", "product_id_sk", "customer_id_sk", "transaction_time", "quantity", "amount", "discount")
 
-
-def empty_fact(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], SALES.fact_schema)
+def empty_fact(spark: SparkSession, spec=SALES) -> DataFrame:
+    return spark.createDataFrame([], spec.fact_schema)
 
 
 def empty_aggregate(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], SALES.aggregate_schema)
 
 
-def fact_upsert(
-    fact: DataFrame,
-    resolved: DataFrame,
-    ts: dt.datetime,
-    buckets: int | None = None,
-    cluster: int | None = None,
-) -> DataFrame:
+def fact_upsert(fact: DataFrame, resolved: DataFrame, ts: dt.datetime, spec=SALES) -> DataFrame:
     """Merge one run's resolved sales into the fact by ``source_id``.
 
-    Known sales get their three keys, time, quantity, amount and discount
-    replaced (their key and ``load_date`` stay); unknown ones are inserted
-    with a new key and ``load_date = ts``; fact rows absent from the run are
-    kept.  Presence is told by a marker column, never by ``coalesce``, so a
-    closed customer's key correctly becomes NULL.
+    Known sales get their dimension keys and measures replaced (their key and
+    ``load_date`` stay); unknown ones are inserted with a new key and
+    ``load_date = ts``; fact rows absent from the run are kept.  Presence is
+    told by a marker column, never by ``coalesce``, so a closed customer's key
+    correctly becomes NULL.
 
-    With ``cluster`` set, inserted rows are hash-partitioned by ``source_id``
-    into that many partitions, matching a fact stored in as many buckets, so
-    a bucketed write gets one file per bucket and task.
+    One full outer join does it all, and every row stays in the task that
+    merged it, new ones included.  A fact and an export that are stored in the
+    same buckets are merged without a shuffle.
 
     Returns the whole next fact plus ``outcome`` (update, insert, untouched).
     """
+    replaced = [c for c in spec.fact_columns if c not in ("id_sk", "source_id", "load_date")]
     incoming = resolved.select(
         F.col("source_id").alias("r_source_id"),
-        *[F.col(c).alias(f"r_{c}") for c in MEASURES],
+        *[F.col(c).alias(f"r_{c}") for c in replaced],
         F.lit(True).alias("_incoming"),
     )
     m = fact.join(incoming, F.col("source_id") == F.col("r_source_id"), "full_outer")
     arrived = F.coalesce(F.col("_incoming"), F.lit(False))
-    outcome = (
-        F.when(F.col("id_sk").isNull(), F.lit(INSERT))
-        .when(arrived, F.lit(UPDATE))
-        .otherwise(F.lit(UNTOUCHED))
-    )
-    m = m.withColumn("outcome", outcome)
-    existing = m.where(F.col("outcome") != INSERT).select(
-        "id_sk",
-        "source_id",
-        *[F.when(arrived, F.col(f"r_{c}")).otherwise(F.col(c)).alias(c) for c in MEASURES],
-        "load_date",
-        "outcome",
-    )
-    new = m.where(F.col("outcome") == INSERT).select(
-        F.col("r_source_id").alias("source_id"),
-        *[F.col(f"r_{c}").alias(c) for c in MEASURES],
-        stamp_load_date(ts).alias("load_date"),
-        "outcome",
-    )
-    keyed = assign_surrogate_keys(new, fact, order=["source_id"], bucket_by=["source_id"], buckets=buckets)
-    keyed = keyed.select(*SALES.fact_columns, "outcome")
-    if cluster:
-        keyed = keyed.repartition(cluster, "source_id")
-    return existing.unionByName(keyed)
+    new = F.col("id_sk").isNull()
+    rows = {
+        "id_sk": merged_key(fact),
+        "source_id": F.coalesce("source_id", "r_source_id"),
+        "load_date": F.when(new, stamp_load_date(ts)).otherwise(F.col("load_date")),
+        "outcome": F.when(new, F.lit(INSERT)).when(arrived, F.lit(UPDATE)).otherwise(F.lit(UNTOUCHED)),
+    }
+    rows |= {c: F.when(arrived, F.col(f"r_{c}")).otherwise(F.col(c)) for c in replaced}
+    return m.select(*[rows[c].alias(c) for c in [*spec.fact_columns, "outcome"]])
 
 
 def stamp_load_date(ts: dt.datetime):

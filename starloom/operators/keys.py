@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import run_timestamp
+from starloom.specs import SALES
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -46,6 +47,25 @@ def assign_surrogate_keys(
     ).drop("_bucket")
 
 
+#: More than the tasks that one merge can have.
+KEY_STEP = 1 << 20
+
+
+def merged_key(existing: DataFrame, key: str = "id_sk") -> Column:
+    """The key of each row of a merge: its own, or a new one for a row without.
+
+    New rows are numbered where the merge leaves them, so they are neither moved nor
+    sorted again. The ``n``-th row of task ``t`` gets ``max(existing key) + (n - 1) *
+    KEY_STEP + t + 1``: keys of different tasks never collide and all are above the
+    existing ones. A merge by natural key has the rows in a fixed order, so a retried
+    task writes the same keys.
+    """
+    base = existing.select(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
+    place = F.monotonically_increasing_id()
+    number = place.bitwiseAND((1 << 33) - 1) * KEY_STEP + F.shiftright(place, 33) + 1
+    return F.coalesce(F.col(key), base + number)
+
+
 def active_rows(dim: DataFrame) -> DataFrame:
     """Current versions: the rows every lookup and match uses."""
     return dim.where(F.col("active_flag"))
@@ -103,34 +123,27 @@ def project_to_target(
     return resolved.select(*cols, *keep)
 
 
-def star_lookup(sales: DataFrame, store: DataFrame, product: DataFrame, customer: DataFrame) -> DataFrame:
-    """Resolve each sale to current store, product and customer versions.
+def resolve_dimensions(events: DataFrame, dims: Mapping[str, DataFrame], spec) -> DataFrame:
+    """Resolve each event of a fact to the current versions of its dimensions.
 
-    Store and product are required (inner joins); the customer is optional
-    (left join, NULL for walk-in buyers and closed customers).  Output:
-    source_id, store_id_sk, product_id_sk, customer_id_sk and the measures.
-    Joins to small dimensions are broadcast by Spark's size-checked planner;
-    beyond the threshold they fall back to sort-merge joins, where adaptive
-    execution splits the partition of a hot store.
+    An event without a current member of a required dimension is left out; an
+    optional dimension leaves a NULL key.  Output: source_id, one key per
+    dimension and the measures.  Joins to small dimensions are broadcast by
+    Spark's size-checked planner; beyond the threshold they fall back to
+    sort-merge joins, where adaptive execution splits the partition of a hot member.
     """
+    out = events
+    for name in spec.dimensions:
+        keys = active_rows(dims[name]).select(F.col("source_id").alias(f"_{name}_id"), F.col("id_sk").alias(f"{name}_id_sk"))
+        how = "inner" if name in spec.required else "left"
+        out = out.join(keys, F.col(f"{name}_id") == F.col(f"_{name}_id"), how)
+    return out.select(F.col("id").alias("source_id"), *[f"{d}_id_sk" for d in spec.dimensions], *[m.name for m in spec.measures])
 
-    def keys(dim: DataFrame, name: str) -> DataFrame:
-        return active_rows(dim).select(
-            F.col("source_id").alias(f"_{name}_id"), F.col("id_sk").alias(f"{name}_id_sk")
-        )
 
-    return (
-        sales.join(keys(store, "store"), F.col("store_id") == F.col("_store_id"), "inner")
-        .join(keys(product, "product"), F.col("product_id") == F.col("_product_id"), "inner")
-        .join(keys(customer, "customer"), F.col("customer_id") == F.col("_customer_id"), "left")
-        .select(
-            F.col("id").alias("source_id"),
-            "store_id_sk",
-            "product_id_sk",
-            "customer_id_sk",
-            "transaction_time",
-            "quantity",
-            "amount",
-            "discount",
-        )
-    )
+def star_lookup(sales: DataFrame, store: DataFrame, product: DataFrame, customer: DataFrame) -> DataFrame:
+    """Resolve each sale to current store, product and customer versions.
+
+    Store and product are required; the customer is optional (NULL for walk-in
+    buyers and closed customers).
+    """
+    return resolve_dimensions(sales, {"store": store, "product": product, "customer": customer}, SALES)

@@ -23,7 +23,7 @@ def conform_schema(df: DataFrame, spec) -> DataFrame:
     for field in spec.snapshot_schema.fields:
         c = F.col(field.name).cast(field.dataType)
         checks = []
-        if field.name in spec.required:
+        if field.name in spec.filled:
             checks.append((c.isNull(), f"{spec.name}: NULL in required column {field.name}"))
         if field.name in spec.text_columns:
             limit = spec.limit(field.name)
@@ -47,8 +47,8 @@ def _text_too_long(spec) -> F.Column:
 
 
 def _required_missing(spec) -> F.Column:
-    out = F.col(spec.required[0]).isNull()
-    for c in spec.required[1:]:
+    out = F.col(spec.filled[0]).isNull()
+    for c in spec.filled[1:]:
         out = out | F.col(c).isNull()
     return out
 

@@ -23,8 +23,8 @@ from starloom.plans.context import ALL_DIMENSIONS, chain, last_run, union_all, w
 from starloom.plans.warehouse import replay
 from starloom.plans.context import landing as open_landing
 from starloom.plans.context import warehouse_root
-from starloom.session import new_work_dir
-from starloom.specs import LOCATION_HIERARCHY, PRODUCT_HIERARCHY, DimensionSpec, dimension_spec
+from starloom.sources.landing import ExportFrames
+from starloom.specs import LOCATION_HIERARCHY, PRODUCT_HIERARCHY, DimensionSpec, Star, dimension_spec
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,31 +107,29 @@ HOME_STORE = DimensionSpec("customer_home_store", attributes=(), parent="store")
 
 
 def home_stores(sales: DataFrame) -> DataFrame:
-    """Each customer with the store of most of their sales, the smallest id on ties."""
-    counts = sales.where("customer_id IS NOT NULL").groupBy("customer_id", "store_id").agg(F.count(F.lit(1)).alias("n"))
+    """Each export's customers with the store of most of their sales, the smallest id on ties."""
+    distinct = sales.where("customer_id IS NOT NULL").select("export_ts", "id", "customer_id", "store_id").distinct()
+    counts = distinct.groupBy("export_ts", "customer_id", "store_id").agg(F.count(F.lit(1)).alias("n"))
     best = F.max(F.struct("n", (-F.col("store_id")).alias("store")))
-    return counts.groupBy("customer_id").agg(best.alias("best")).select(
-        F.col("customer_id").alias("id"), (-F.col("best.store")).alias("store_id")
+    return counts.groupBy("export_ts", "customer_id").agg(best.alias("best")).select(
+        F.col("customer_id").alias("id"), (-F.col("best.store")).alias("store_id"), "export_ts"
     )
 
 
 def customer_home_store_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's home store over time, as a dimension below the store.
 
-    The dimension is declared here by a spec of its own and loaded by the rules
-    of all others, after the stores of each run.
+    The dimension is declared beside those it depends on and loaded by ``replay``
+    like any other; nothing else knows of it.
     """
-    runs = warehouse(spark, folder).runs
-    work = new_work_dir(spark, "home-stores")
-    state = D.empty_dimension(spark, HOME_STORE)
-    for run in runs:
-        members = home_stores(run.staged["sales"])
-        loaded = D.load_dimension(state, members, HOME_STORE, run.export_ts, run.tables["store"])
-        path = f"{work}/{run.seq:05d}"
-        loaded.write.parquet(path)
-        state = spark.read.schema(HOME_STORE.schema).parquet(path)
-    stores = runs[-1].tables["store"].select(F.col("id_sk").alias("_sk"), F.col("source_id").alias("store_source_id"))
-    return state.join(stores, F.col("store_id_sk") == F.col("_sk"), "left").select(
+    land = open_landing(spark, folder)
+    star = Star((HOME_STORE, *[dimension_spec(name) for name in LOCATION_HIERARCHY]))
+    exports = {name: land.source(name) for name in LOCATION_HIERARCHY} | {HOME_STORE.name: home_stores(land.source("sales"))}
+    root = warehouse_root(spark, folder, [s.name for s in star.dimensions], sales=False)
+    times = land.export_times([*LOCATION_HIERARCHY, "sales"])
+    state = replay(spark, ExportFrames(spark, exports), root, star=star, exports=times).state
+    stores = state["store"].select(F.col("id_sk").alias("_sk"), F.col("source_id").alias("store_source_id"))
+    return state[HOME_STORE.name].join(stores, F.col("store_id_sk") == F.col("_sk"), "left").select(
         "id_sk", "source_id", "store_id_sk", "store_source_id", "start_date", "close_date", "active_flag"
     )
 

@@ -1,284 +1,48 @@
-"""Full refreshes of the warehouse, one run per export, with restartable state.
-
-Every run writes all of its tables into a new folder and then records the
-run in a small manifest.  The state of the warehouse is the folder named by
-the newest manifest entry, so:
-
-* a failed or killed run leaves the previous state intact and no trace in
-  the result (its folder is never referenced);
-* a restarted replay reads the manifest, skips the exports already loaded
-  and continues with the rest;
-* an export that arrives late is loaded onto the state before it, and the runs
-  after it are repeated on top, so the warehouse ends as if all had come in order;
-* every table written is read back from Parquet, which cuts the lineage
-  between runs, so plans do not grow with the number of runs.
+"""Full refreshes of a star's warehouse, one run per export, with restartable state.
+
+``starloom.plans.store`` keeps the tables and the log of runs.  Because only logged
+runs count and every table is read back from Parquet,
+
+* a failed run leaves the previous state intact and its files are removed;
+* a restarted replay skips the exports already loaded and continues with the rest;
+* plans do not grow with the number of runs.
+
+Runs always end up in the order of their export times.  An export that arrives late,
+or again with other rows, is loaded onto the state before it, and the runs after it
+are repeated on top from their staged copies.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloom.functions.columns import run_timestamp as time_literal
 from starloom.operators.dimensions import empty_dimension, load_dimension
-from starloom.operators.facts import (
-    append_aggregate,
-    empty_aggregate,
-    empty_fact,
-    fact_upsert,
-    monthly_store_sales,
-)
-from starloom.operators.keys import star_lookup
+from starloom.operators.facts import append_aggregate, empty_aggregate, empty_fact, fact_upsert, monthly_store_sales
+from starloom.operators.keys import resolve_dimensions
+from starloom.plans.store import ROWS_PER_BUCKET, Run, WarehouseStore, bucket_count, grown
 from starloom.sources.landing import Landing
-from starloom.sources.layers import read_bucketed, stage_export, write_bucketed
-from starloom.specs import DIMENSIONS, SALES, SOURCE_SPECS, ancestors, dimension_spec
+from starloom.sources.layers import stage_export
+from starloom.specs import RETAIL, SALES, Star
 
 FACT = SALES.fact_table
 AGGREGATE = SALES.aggregate_table
-TARGET_TABLES = tuple(s.name for s in DIMENSIONS) + (FACT, AGGREGATE)
-
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("export_ts", T.TimestampNTZType()),
-        T.StructField("folder", T.StringType()),
-        T.StructField("tables", T.ArrayType(T.StringType())),
-        T.StructField("buckets", T.LongType()),
-        T.StructField("base", T.LongType()),
-    ]
-)
-
-# The fact and the dimensions are stored bucketed by their natural key, so
-# the next run's merge and every lookup by natural key join them without
-# shuffling them.  The aggregate has no natural key and stays plain Parquet.
-BUCKET_KEY = "source_id"
-
-
-def is_bucketed(name: str) -> bool:
-    return name != AGGREGATE
-
-
-# Bucket count of a new warehouse: at least MIN_BUCKETS, about one bucket per
-# ROWS_PER_BUCKET rows of its largest landing table, at most the session's
-# shuffle partitions.
-MIN_BUCKETS = 8
-ROWS_PER_BUCKET = 1_000_000
-
-
-def choose_buckets(spark: SparkSession, landing: Landing, entities: Sequence[str]) -> int:
-    """Bucket count for a new warehouse, fixed for all of its runs.
-
-    It grows with the landing data and is bounded by the parallelism the
-    session is configured for.  Counting Parquet rows reads only file
-    metadata.
-    """
-    ceiling = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    rows = max(landing.source(e).count() for e in entities)
-    wanted = max(MIN_BUCKETS, -(-rows // ROWS_PER_BUCKET))
-    return min(ceiling, wanted)
-
-
-def table_schema(name: str) -> T.StructType:
-    if name == FACT:
-        return SALES.fact_schema
-    if name == AGGREGATE:
-        return SALES.aggregate_schema
-    return dimension_spec(name).schema
-
-
-@dataclass
-class Run:
-    """What one run wrote: its tables, its staged exports and its extras."""
-
-    seq: int
-    export_ts: dt.datetime
-    folder: str
-    base: int
-    tables: dict[str, DataFrame] = field(default_factory=dict)
-    staged: dict[str, DataFrame] = field(default_factory=dict)
-    appended: DataFrame | None = None
-    written: list[str] = field(default_factory=list)
-
-
-class WarehouseStore:
-    """Target tables kept between runs below one root folder.
-
-    The fact and the dimensions are Parquet tables bucketed by ``source_id``
-    into ``buckets`` buckets, registered in the session catalog under a name
-    derived from their folder (re-registered from the manifest after a
-    restart).  Reading them back keeps their hash partitioning, so the next
-    run's merge and the lookups by natural key shuffle only the incoming
-    export.  The aggregate is a plain Parquet folder.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def new_run_folder(self, seq: int) -> str:
-        return f"{self.root}/runs/{seq:05d}-{uuid.uuid4().hex[:8]}"
-
-    def write(self, df: DataFrame, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Write one table into a run folder and return it read back."""
-        path = f"{folder}/{name}"
-        if is_bucketed(name):
-            write_bucketed(df, path, BUCKET_KEY, self.buckets)
-            return self.read(path, schema or df.schema, self.buckets)
-        df.write.mode("errorifexists").parquet(path)
-        return self.read(path, schema or df.schema)
-
-    def read(
-        self, path: str, schema: T.StructType, buckets: int | None = None, key: str = BUCKET_KEY
-    ) -> DataFrame:
-        if not buckets:
-            return self.spark.read.schema(schema).parquet(path)
-        return read_bucketed(self.spark, path, schema, key, buckets)
-
-    def commit(self, runs: Sequence[Run]) -> None:
-        """Record completed runs together; only now do they become the warehouse state.
-
-        They are one line each of one file, so a kill leaves all or none of
-        them.  Each attempt has a folder of its own, so one cut short, which
-        holds no rows, is in nobody's way.
-        """
-        rows = [(r.seq, r.export_ts, r.folder, sorted(r.written), self.buckets, r.base) for r in runs]
-        (
-            self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self.root}/manifest/{runs[-1].seq:05d}-{uuid.uuid4().hex[:8]}")
-        )
-
-    def completed_runs(self) -> list[Row]:
-        """The runs that led to the newest state, in order.
-
-        Each run names the run it was built on; runs that a late export
-        replaced are on no such path.
-        """
-        try:
-            rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/manifest/*").collect()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        by_seq = {r.seq: r for r in rows}
-        path = []
-        seq = max(by_seq, default=0)
-        while seq:
-            path.append(by_seq[seq])
-            base = by_seq[seq].base
-            seq = seq - 1 if base is None else base  # older manifests name no base
-        return path[::-1]
-
-    def state_of(self, manifest_row) -> dict[str, DataFrame]:
-        return {
-            name: self.read(*self._location(manifest_row, name)) for name in manifest_row.tables
-        }
-
-    @staticmethod
-    def _location(manifest_row, name: str) -> tuple:
-        buckets = manifest_row.buckets if is_bucketed(name) else None
-        return f"{manifest_row.folder}/{name}", table_schema(name), buckets
-
-    def recorded_runs(self) -> list[Run]:
-        """Every completed run, rebuilt from the manifest and its folders.
-
-        Tables are opened only when a caller uses them.
-        """
-        runs: list[Run] = []
-        for row in self.completed_runs():
-            run = Run(row.seq, row.export_ts, row.folder, row.base, written=list(row.tables))
-            previous = runs[-1] if runs else None
-            tables = {name: self._location(row, name) for name in row.tables}
-            staged = {
-                name: (f"{row.folder}/stg_{name}", SOURCE_SPECS[name].snapshot_schema, row.buckets, "id")
-                for name in row.tables
-                if name in SOURCE_SPECS
-            }
-            if FACT in row.tables:
-                staged["sales"] = (f"{row.folder}/stg_sales", SALES.snapshot_schema, row.buckets, "id")
-            run.tables = LazyTables(self, tables, previous.tables if previous else None)
-            run.staged = LazyTables(self, staged)
-            if AGGREGATE in row.tables:
-                before = previous.tables[AGGREGATE] if previous else empty_aggregate(self.spark)
-                run.appended = run.tables[AGGREGATE].join(before.select("id_sk"), "id_sk", "left_anti")
-            runs.append(run)
-            if row.buckets:
-                self.buckets = int(row.buckets)
-        return runs
-
-
-class LazyTables(dict):
-    """Tables of a recorded run, read from Parquet on first use.
-
-    Names the run did not write fall back to the previous run's tables.
-    """
-
-    def __init__(self, store: WarehouseStore, paths: dict, fallback=None):
-        super().__init__()
-        self._store = store
-        self._paths = dict(paths)
-        self._fallback = fallback
-
-    def _names(self) -> list[str]:
-        names = list(self._paths)
-        if self._fallback is not None:
-            names += [n for n in self._fallback if n not in self._paths]
-        return names
-
-    def __missing__(self, name: str) -> DataFrame:
-        if name in self._paths:
-            df = self._store.read(*self._paths[name])
-        elif self._fallback is not None and name in self._fallback:
-            df = self._fallback[name]
-        else:
-            raise KeyError(name)
-        self[name] = df
-        return df
-
-    def __contains__(self, name) -> bool:
-        return name in self._names()
-
-    def __iter__(self):
-        return iter(self._names())
-
-    def __len__(self) -> int:
-        return len(self._names())
-
-    def keys(self):
-        return self._names()
-
-    def items(self):
-        return [(n, self[n]) for n in self._names()]
+TARGET_TABLES = tuple(RETAIL.tables())
 
-    def values(self):
-        return [self[n] for n in self._names()]
 
-    def get(self, name, default=None):
-        return self[name] if name in self else default
-
-    def setdefault(self, name, default=None):
-        if name not in self:
-            self[name] = default
-            self._paths.pop(name, None)
-        return self[name]
-
-
-def empty_state(spark: SparkSession, dimensions: Sequence[str], sales: bool) -> dict[str, DataFrame]:
+def empty_state(spark: SparkSession, star: Star = RETAIL) -> dict[str, DataFrame]:
     """Targets that do not exist yet: empty, with their declared schemas."""
-    state = {name: empty_dimension(spark, dimension_spec(name)) for name in dimensions}
-    if sales:
-        state[FACT] = empty_fact(spark)
-        state[AGGREGATE] = empty_aggregate(spark)
+    state = {spec.name: empty_dimension(spark, spec) for spec in star.dimensions}
+    if star.fact:
+        state[star.fact.fact_table] = empty_fact(spark, star.fact)
+        if star.fact.aggregate_table:
+            state[star.fact.aggregate_table] = empty_aggregate(spark)
     return state
 
 
@@ -290,99 +54,57 @@ def _as_is(name: str, df: DataFrame) -> DataFrame:
 
 
 def load_hierarchy(
-    dims: dict[str, DataFrame],
-    snapshots: dict[str, DataFrame],
+    dims: Mapping[str, DataFrame],
+    snapshots: Mapping[str, DataFrame],
     ts: dt.datetime,
     order: Sequence[str],
     materialize: Materialize = _as_is,
-    cluster: int | None = None,
+    star: Star = RETAIL,
 ) -> dict[str, DataFrame]:
     """One run of several dimensions, parents first.
 
     Each level is loaded against its parent's state after the parent's own
     run, so a new parent version re-versions the children.  ``materialize``
     receives every new level before its children use it (the refresh writes
-    and re-reads it there, which also cuts the lineage).  ``cluster`` is the
-    bucket count the dimensions are stored with.
+    and re-reads it there, which also cuts the lineage).
     """
-    new = dict(dims)
+    new: dict[str, DataFrame] = {}
     for name in order:
-        spec = dimension_spec(name)
+        spec = star.spec(name)
         parent = new[spec.parent] if spec.parent else None
-        loaded = load_dimension(dims[name], snapshots[name], spec, ts, parent, cluster=cluster)
-        new[name] = materialize(name, loaded)
+        new[name] = materialize(name, load_dimension(dims[name], snapshots[name], spec, ts, parent))
     return new
 
 
-def load_sales(
-    fact: DataFrame,
-    aggregate: DataFrame,
-    sales: DataFrame,
-    dims: dict[str, DataFrame],
-    ts: dt.datetime,
-    materialize: Materialize = _as_is,
-    cluster: int | None = None,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fact upsert, then aggregate append, against the run's new dimensions.
-
-    ``cluster`` is the bucket count the fact is stored with; new fact rows
-    are clustered to match, so each write task holds one bucket.
-    Returns ``(fact, aggregate, appended rows)``.
-    """
-    resolved = star_lookup(sales, dims["store"], dims["product"], dims["customer"])
-    merged = fact_upsert(fact, resolved, ts, cluster=cluster).drop("outcome")
-    new_fact = materialize(FACT, merged)
-    totals = monthly_store_sales(sales, dims["store"])
-    new_aggregate = materialize(AGGREGATE, append_aggregate(aggregate, totals)[0])
-    appended = new_aggregate.join(aggregate.select("id_sk"), "id_sk", "left_anti")
-    return new_fact, new_aggregate, appended
-
-
 def refresh_warehouse(
-    state: dict[str, DataFrame],
-    snapshots: dict[str, DataFrame],
-    ts: dt.datetime,
-    materialize: Materialize = _as_is,
-) -> tuple[dict[str, DataFrame], DataFrame | None]:
-    """One full run: every dimension present in ``state`` parents first, then,
-    when the state holds a fact, the sales load.  Returns the next state and
-    the aggregate rows appended."""
-    order = [s.name for s in DIMENSIONS if s.name in state]
-    new = load_hierarchy(state, snapshots, ts, order, materialize)
-    appended = None
-    if FACT in state:
-        new[FACT], new[AGGREGATE], appended = load_sales(
-            state[FACT], state[AGGREGATE], snapshots["sales"], new, ts, materialize
-        )
-    return new, appended
-
-
-def independent_chains(dimensions: Sequence[str]) -> list[list[str]]:
-    """Split dimensions into hierarchies that share no parent, each parents first."""
-    chains: dict[str, list[str]] = {}
-    for spec in DIMENSIONS:
-        if spec.name in dimensions:
-            root = (ancestors(spec.name) or [spec.name])[0]
-            chains.setdefault(root, []).append(spec.name)
-    return list(chains.values())
+    state: Mapping[str, DataFrame], snapshots: Mapping[str, DataFrame], ts: dt.datetime, star: Star = RETAIL
+) -> dict[str, DataFrame]:
+    """One full run without any writes: every dimension parents first, then the
+    fact and its aggregate.  Returns the next state."""
+    new: dict[str, DataFrame] = {}
+    for order in star.chains():
+        new |= load_hierarchy(state, snapshots, ts, order, star=star)
+    fact = star.fact
+    if fact:
+        events = snapshots[fact.name]
+        new[fact.fact_table] = fact_upsert(state[fact.fact_table], resolve_dimensions(events, new, fact), ts, fact).drop("outcome")
+        if fact.aggregate_table:
+            new[fact.aggregate_table] = append_aggregate(state[fact.aggregate_table], monthly_store_sales(events, new["store"]))[0]
+    return new
 
 
 def run_export(
-    spark: SparkSession,
-    landing: Landing,
     store: WarehouseStore,
-    state: dict[str, DataFrame],
+    landing: Landing,
+    before: Sequence[Run],
     export_ts: dt.datetime,
     seq: int,
-    dimensions: Sequence[str],
-    sales: bool,
-    base: int,
     after_table: Callable[[str], None] | None = None,
 ) -> Run:
     """One run at ``export_ts`` into a new folder: stage and validate every
     export, load the dimensions parents first, upsert the fact and append the
-    aggregate.  ``base`` is the run that left ``state``, 0 if none did.  The
-    caller records the run.
+    aggregate.  ``before`` are the runs it builds on, oldest first.  The caller
+    records the run.
 
     Exports are staged concurrently, and hierarchies that share no parent
     (location, product, customer) load concurrently, each parents first:
@@ -390,54 +112,58 @@ def run_export(
     dimension jobs fill idle executors instead of queueing.  ``after_table``
     is called after each table is written (used to stop a run part-way).
     """
-    run = Run(seq, export_ts, store.new_run_folder(seq), base)
-    entities = entities_for(dimensions, sales)
+    spark, star = store.spark, store.star
+    last = before[-1] if before else None
+    state = last.tables if last else empty_state(spark, star)
+    run = Run(seq, export_ts, store.new_run_folder(seq), last.seq if last else 0)
+    tables = {spec.name: spec.name for spec in star.dimensions}
+    if star.fact:
+        tables[star.fact.name] = star.fact.fact_table
 
     def stage(name: str) -> DataFrame:
-        path = f"{run.folder}/stg_{name}"
-        return stage_export(
-            spark, landing.source(name), SOURCE_SPECS[name], export_ts, path, store.buckets
-        )
+        """Stage an export in the buckets of the table it will be merged with."""
+        rows = landing.source(name)
+        if last:
+            buckets = last.stored[tables[name]]
+        else:
+            buckets = bucket_count(rows.where(F.col("export_ts") == time_literal(export_ts)).count(), store.rows_per_bucket)
+        staged = stage_export(spark, rows, star.spec(name), export_ts, f"{run.folder}/stg_{name}", buckets)
+        run.staged_in[name] = buckets
+        most = max(staged.count(), state[tables[name]].count() if last else 0)
+        run.stored[tables[name]] = grown(buckets, most, store.rows_per_bucket)
+        return staged
 
-    with ThreadPoolExecutor(max_workers=len(entities)) as pool:
-        run.staged.update(zip(entities, pool.map(stage, entities)))
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        staged = dict(zip(tables, pool.map(stage, tables)))
 
     def materialize(name: str, df: DataFrame) -> DataFrame:
-        out = store.write(df, run.folder, name, table_schema(name))
-        run.tables[name] = out
-        run.written.append(name)
+        out = store.write(df, run.folder, name, run.stored[name])
         if after_table:
             after_table(name)
         return out
 
-    def load_chain(chain: list[str]) -> dict[str, DataFrame]:
-        loaded = load_hierarchy(state, run.staged, export_ts, chain, materialize, store.buckets)
-        return {name: loaded[name] for name in chain}
-
-    new = dict(state)
-    chains = independent_chains(dimensions)
-    if chains:
-        with ThreadPoolExecutor(max_workers=len(chains)) as pool:
-            for loaded in pool.map(load_chain, chains):
-                new.update(loaded)
-    if sales:
-        new[FACT], new[AGGREGATE], run.appended = load_sales(
-            state[FACT], state[AGGREGATE], run.staged["sales"], new, export_ts, materialize, store.buckets
-        )
-    for name, df in state.items():
-        run.tables.setdefault(name, df)
+    new: dict[str, DataFrame] = {}
+    chains = star.chains()
+    with ThreadPoolExecutor(max_workers=len(chains)) as pool:
+        for loaded in pool.map(lambda chain: load_hierarchy(state, staged, export_ts, chain, materialize, star), chains):
+            new |= loaded
+
+    fact = star.fact
+    if fact:
+        events = staged[fact.name]
+        resolved = resolve_dimensions(events, new, fact)
+        materialize(fact.fact_table, fact_upsert(state[fact.fact_table], resolved, export_ts, fact).drop("outcome"))
+        if fact.aggregate_table:
+            store.append(append_aggregate(state[fact.aggregate_table], monthly_store_sales(events, new["store"]))[1], run.folder)
+    store.open(run, before)
     return run
 
 
-def entities_for(dimensions: Sequence[str], sales: bool) -> list[str]:
-    return list(dimensions) + (["sales"] if sales else [])
-
-
 class StagedExport(Landing):
     """The staged copies of an earlier run, as the landing tables of its export."""
 
-    def __init__(self, landing: Landing, run: Run):
-        super().__init__(landing.spark, landing.folder)
+    def __init__(self, spark: SparkSession, run: Run):
+        super().__init__(spark, run.folder)
         self._run = run
 
     def source(self, entity: str) -> DataFrame:
@@ -445,47 +171,62 @@ class StagedExport(Landing):
 
 
 def load_exports(
-    spark: SparkSession,
     store: WarehouseStore,
-    runs: list[Run],
-    arrived: dict[dt.datetime, Landing],
-    dimensions: Sequence[str],
-    sales: bool,
+    runs: Sequence[Run],
+    landing: Landing,
+    arrived: Mapping[dt.datetime, Landing],
     stop_after: int | None = None,
     after_table: Callable[[int, str], None] | None = None,
+    parts: Mapping[dt.datetime, list[str]] | None = None,
 ) -> list[Run]:
     """Load the exports that arrived onto a warehouse with the given runs.
 
-    Loading starts from the state before the oldest of them.  Later runs are
-    repeated from their staged copies and recorded together with it, so until
-    then the warehouse keeps its old state.  Returns the warehouse's runs.
+    An arrived export replaces the runs that loaded an earlier version of it.  All
+    other runs keep their exports and take their place by export time, reruns behind
+    the first run of their export.  The runs up to the first change stay; the rest is
+    repeated and recorded together, so until then the warehouse keeps its old state.
+    A repeated run reads its staged copies or, once they are cleaned up, ``landing``.
+    Returns the warehouse's runs.
     """
     if not arrived:
-        return runs
-    seq = runs[-1].seq if runs else 0
-    kept = [r for r in runs if r.export_ts < min(arrived)]
-    repeated = {r.export_ts: StagedExport(arrived[min(arrived)], r) for r in runs[len(kept) :]}
-    sources = repeated | arrived
-    if kept:
-        state = {k: kept[-1].tables[k] for k in kept[-1].written}
-    else:
-        state = empty_state(spark, dimensions, sales)
-    unrecorded: list[Run] = []
-    new_runs = 0
-    for ts in sorted(sources):
-        if stop_after is not None and new_runs >= stop_after and not unrecorded:
+        return list(runs)
+    last = runs[-1].seq if runs else 0
+    steps = [(r.export_ts, r.seq, r) for r in runs if r.export_ts not in arrived] + [(ts, last, None) for ts in arrived]
+    steps.sort(key=lambda step: step[:2])
+    kept: list[Run] = []
+    for (_, _, run), old in zip(steps, runs):
+        if run is not old:
             break
-        seq += 1
-        new_runs += 1
-        hook = (lambda name, s=seq: after_table(s, name)) if after_table else None
-        base = kept[-1].seq if kept else 0
-        run = run_export(spark, sources[ts], store, state, ts, seq, dimensions, sales, base, hook)
-        kept.append(run)
-        unrecorded.append(run)
-        if ts >= max(repeated, default=ts):
-            store.commit(unrecorded)
-            unrecorded = []
-        state = {k: run.tables[k] for k in state}
+        kept.append(old)
+    while kept and kept[-1].removed:
+        kept.pop()
+    open_steps = steps[len(kept) :]
+    if any(run and run.removed for _, _, run in open_steps):
+        there = landing.export_times([spec.name for spec in store.star.entities()])
+        gone = [str(ts) for ts, _, run in open_steps if run and run.removed and ts not in there]
+        if gone:
+            raise RuntimeError(f"exports {', '.join(gone)} must be loaded again, but were cleaned up and have left the landing tables")
+
+    last_repeated = max((n for n, (_, _, run) in enumerate(open_steps) if run), default=-1)
+    unrecorded: list[Run] = []
+    seq = last
+    try:
+        for n, (ts, _, old) in enumerate(open_steps):
+            if stop_after is not None and n >= stop_after and not unrecorded:
+                break
+            seq += 1
+            source = arrived[ts] if old is None else landing if old.removed else StagedExport(store.spark, old)
+            hook = (lambda name, s=seq: after_table(s, name)) if after_table else None
+            run = run_export(store, source, kept, ts, seq, hook)
+            run.parts = old.parts if old else list((parts or {}).get(ts, []))
+            kept.append(run)
+            unrecorded.append(run)
+            if n >= last_repeated:
+                store.log(unrecorded)
+                unrecorded = []
+    except BaseException:
+        store.discard_unlogged()
+        raise
     return kept
 
 
@@ -494,7 +235,7 @@ class Replay:
     """The runs of a replay in order; ``state`` is the warehouse after the last."""
 
     runs: list[Run]
-    state: dict[str, DataFrame]
+    state: Mapping[str, DataFrame]
     store: WarehouseStore
 
 
@@ -502,54 +243,39 @@ def replay(
     spark: SparkSession,
     landing: Landing,
     root: str,
-    dimensions: Sequence[str] = tuple(s.name for s in DIMENSIONS),
+    dimensions: Sequence[str] | None = None,
     sales: bool = True,
     exports: Sequence[dt.datetime] | None = None,
     stop_after: int | None = None,
     after_table: Callable[[int, str], None] | None = None,
+    star: Star = RETAIL,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> Replay:
     """Replay exports in ascending order from the state recorded under ``root``.
 
     A fresh root starts from empty targets.  A root holding completed runs
     loads only the exports that none of them loaded, older ones included, so
     calling ``replay`` again on a finished root does no work.
-    ``stop_after`` ends the replay after that many new runs.
+    ``star`` declares the dimensions and the fact; ``dimensions`` and ``sales``
+    choose a part of it.  ``stop_after`` ends the replay after that many new runs.
     The result lists every completed run, earlier ones included.
     """
-    store = WarehouseStore(spark, root)
+    if dimensions is not None or not sales:
+        star = star.part(dimensions or [s.name for s in star.dimensions], sales)
+    store = WarehouseStore(spark, root, star, rows_per_bucket)
     runs = store.recorded_runs()
-    if not runs:
-        store.buckets = choose_buckets(spark, landing, entities_for(dimensions, sales))
     if exports is None:
-        exports = landing.export_times(entities_for(dimensions, sales))
+        exports = landing.export_times([spec.name for spec in star.entities()])
     loaded = {r.export_ts for r in runs}
     arrived = {ts: landing for ts in exports if ts not in loaded}
-    runs = load_exports(spark, store, runs, arrived, dimensions, sales, stop_after, after_table)
-    if runs:
-        state = {k: runs[-1].tables[k] for k in runs[-1].written}
-    else:
-        state = empty_state(spark, dimensions, sales)
-    return Replay(runs, state, store)
+    runs = load_exports(store, runs, landing, arrived, stop_after, after_table)
+    return Replay(runs, runs[-1].tables if runs else empty_state(spark, star), store)
 
 
-def rerun_export(
-    spark: SparkSession, landing: Landing, replayed: Replay, export_ts: dt.datetime
-) -> Run:
+def rerun_export(landing: Landing, replayed: Replay, export_ts: dt.datetime) -> Run:
     """Run ``export_ts`` once more on top of a replayed warehouse (same run time)."""
-    base = replayed.runs[-1].seq if replayed.runs else 0
-    dims = [s.name for s in DIMENSIONS if s.name in replayed.state]
-    run = run_export(
-        spark,
-        landing,
-        replayed.store,
-        replayed.state,
-        export_ts,
-        base + 1,
-        dims,
-        FACT in replayed.state,
-        base,
-    )
-    replayed.store.commit([run])
+    run = run_export(replayed.store, landing, replayed.runs, export_ts, replayed.runs[-1].seq + 1)
+    replayed.store.log([run])
     return run
 
 

@@ -31,7 +31,7 @@ def warehouse_restart_resume(spark: SparkSession, folder: str) -> DataFrame:
 
     The restarted job reads the state of the last completed run, skips the
     exports already loaded and loads the rest.  The killed run's output is
-    never referenced, so the result equals an uninterrupted replay.
+    removed, so the result equals an uninterrupted replay and leaves no trace.
     """
     land = landing(spark, folder)
     root = new_work_dir(spark, "restart")
@@ -52,7 +52,7 @@ def warehouse_rerun_same_export(spark: SparkSession, folder: str) -> DataFrame:
     """Load the newest export a second time: only the aggregate grows."""
     land = landing(spark, folder)
     replayed = replay(spark, land, new_work_dir(spark, "rerun"))
-    again = rerun_export(spark, land, replayed, replayed.runs[-1].export_ts)
+    again = rerun_export(land, replayed, replayed.runs[-1].export_ts)
     frames = []
     for name in TARGET_TABLES:
         before = replayed.state[name].agg(F.count(F.lit(1)).alias("rows_before"))
@@ -91,6 +91,23 @@ def late_export_backfill(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def old_run_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Free the storage of superseded runs, and count what each run still holds.
+
+    The job replays every export into a warehouse of its own and removes all runs
+    but the newest, whose tables stay complete.  ``rows`` is NULL for tables that
+    were removed.
+    """
+    replayed = replay(spark, landing(spark, folder), new_work_dir(spark, "cleanup"))
+    replayed.store.clean_up()
+    runs = replayed.store.recorded_runs()
+    gone = [(name, run.export_ts, False, None) for run in runs if run.removed for name in TARGET_TABLES]
+    return union_all(
+        [spark.createDataFrame(gone, "table_name string, run_ts timestamp_ntz, kept boolean, rows bigint")]
+        + [table_sizes(run).select("table_name", "run_ts", F.lit(True).alias("kept"), "rows") for run in runs if not run.removed]
+    )
+
+
 def transfer_file_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the warehouse from CSV transfer files alone, and list the texts of
     every active dimension row.

@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Folders that this process has made and may remove again.
+_made: set[str] = set()
+
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
@@ -40,3 +43,27 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/starloom/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def note_made(folder: str) -> str:
+    """Remember a new folder of this process, so that ``remove_made`` may remove it."""
+    _made.add(folder)
+    return folder
+
+
+def made_below(root: str) -> list[str]:
+    """The folders below ``root`` that this process made and hasn't removed."""
+    return sorted(f for f in _made if f.startswith(f"{root}/"))
+
+
+def remove_made(spark: SparkSession, path: str) -> bool:
+    """Remove a path with all below it, but only if this process made it.
+
+    Returns whether it did.  What other processes made stays, wherever it lies.
+    """
+    if not any(f"{path}/".startswith(f"{folder}/") for folder in _made):
+        return False
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _made.discard(path)
+    return True

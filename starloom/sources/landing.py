@@ -8,7 +8,7 @@ export as its snapshot.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,17 @@ class Landing:
         return sorted(r.export_ts for r in rows)
 
 
+class ExportFrames(Landing):
+    """Exports given as DataFrames, one per entity, told apart by ``export_ts``."""
+
+    def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame]):
+        super().__init__(spark, "")
+        self._frames = frames
+
+    def source(self, entity: str) -> DataFrame:
+        return self._frames[entity]
+
+
 class CatalogLanding(Landing):
     """Landing tables read by name from the session's catalog, ``<prefix><table>``."""
 

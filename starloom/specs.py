@@ -76,7 +76,8 @@ class DimensionSpec:
         )
 
     @property
-    def required(self) -> tuple[str, ...]:
+    def filled(self) -> tuple[str, ...]:
+        """Columns that are never NULL in an export."""
         return ("id",)
 
     @property
@@ -101,31 +102,34 @@ class DimensionSpec:
 
 
 @dataclass(frozen=True)
-class SalesSpec:
-    """The sales transaction fact and its monthly aggregate."""
+class FactSpec:
+    """A fact: events that point at dimensions and carry measures.
 
-    name: str = "sales"
-    fact_table: str = "sales_fact"
-    aggregate_table: str = "sales_month_store"
+    ``required`` and ``optional`` name the dimensions an event points at, by a
+    column ``<dimension>_id``.  An event without a current member of a required
+    one is skipped; without one of an optional one it has a NULL key.  ``measures``
+    are the columns taken over as they are.
+    """
+
+    name: str
+    fact_table: str
+    measures: tuple[T.StructField, ...]
+    required: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
+    aggregate_table: str | None = None
 
     @property
     def source_table(self) -> str:
-        return "src_sales"
+        return f"src_{self.name}"
+
+    @property
+    def dimensions(self) -> tuple[str, ...]:
+        return self.required + self.optional
 
     @property
     def snapshot_schema(self) -> T.StructType:
-        return T.StructType(
-            [
-                T.StructField("id", T.LongType()),
-                T.StructField("store_id", T.LongType()),
-                T.StructField("product_id", T.LongType()),
-                T.StructField("customer_id", T.LongType()),
-                T.StructField("transaction_time", T.TimestampNTZType()),
-                T.StructField("quantity", T.LongType()),
-                T.StructField("amount", T.DecimalType(20, 2)),
-                T.StructField("discount", T.DecimalType(20, 2)),
-            ]
-        )
+        ids = ["id", *[f"{d}_id" for d in self.dimensions]]
+        return T.StructType([T.StructField(c, T.LongType()) for c in ids] + list(self.measures))
 
     @property
     def snapshot_columns(self) -> list[str]:
@@ -138,8 +142,8 @@ class SalesSpec:
         )
 
     @property
-    def required(self) -> tuple[str, ...]:
-        return ("id", "store_id", "product_id")
+    def filled(self) -> tuple[str, ...]:
+        return ("id", *[f"{d}_id" for d in self.required])
 
     @property
     def text_columns(self) -> tuple[str, ...]:
@@ -150,19 +154,11 @@ class SalesSpec:
 
     @property
     def fact_schema(self) -> T.StructType:
+        keys = ["id_sk", "source_id", *[f"{d}_id_sk" for d in self.dimensions]]
         return T.StructType(
-            [
-                T.StructField("id_sk", T.LongType()),
-                T.StructField("source_id", T.LongType()),
-                T.StructField("store_id_sk", T.LongType()),
-                T.StructField("product_id_sk", T.LongType()),
-                T.StructField("customer_id_sk", T.LongType()),
-                T.StructField("transaction_time", T.TimestampNTZType()),
-                T.StructField("quantity", T.LongType()),
-                T.StructField("amount", T.DecimalType(20, 2)),
-                T.StructField("discount", T.DecimalType(20, 2)),
-                T.StructField("load_date", T.TimestampNTZType()),
-            ]
+            [T.StructField(c, T.LongType()) for c in keys]
+            + list(self.measures)
+            + [T.StructField("load_date", T.TimestampNTZType())]
         )
 
     @property
@@ -171,6 +167,7 @@ class SalesSpec:
 
     @property
     def aggregate_schema(self) -> T.StructType:
+        """Totals per month and store."""
         return T.StructType(
             [
                 T.StructField("id_sk", T.LongType()),
@@ -215,7 +212,19 @@ DIMENSIONS: tuple[DimensionSpec, ...] = (
     CUSTOMER,
 )
 
-SALES = SalesSpec()
+SALES = FactSpec(
+    "sales",
+    "sales_fact",
+    measures=(
+        T.StructField("transaction_time", T.TimestampNTZType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("amount", T.DecimalType(20, 2)),
+        T.StructField("discount", T.DecimalType(20, 2)),
+    ),
+    required=("store", "product"),
+    optional=("customer",),
+    aggregate_table="sales_month_store",
+)
 
 LOCATION_HIERARCHY = ("country", "region", "store")
 PRODUCT_HIERARCHY = ("category", "subcategory", "product")
@@ -223,6 +232,67 @@ PRODUCT_HIERARCHY = ("category", "subcategory", "product")
 SOURCE_SPECS = {spec.name: spec for spec in DIMENSIONS} | {"sales": SALES}
 
 
+@dataclass(frozen=True)
+class Star:
+    """Dimensions, declared in any order, and the fact that points at them, if any."""
+
+    dimensions: tuple[DimensionSpec, ...]
+    fact: FactSpec | None = None
+
+    def __post_init__(self):
+        names = [s.name for s in self.dimensions]
+        if len(set(names)) < len(names):
+            raise ValueError(f"dimensions declared twice: {sorted({n for n in names if names.count(n) > 1})}")
+        needed = {s.parent for s in self.dimensions if s.parent} | set(self.fact.dimensions if self.fact else ())
+        if needed - set(names):
+            raise ValueError(f"dimensions not declared: {sorted(needed - set(names))}")
+        self.chains()
+
+    def spec(self, name: str) -> DimensionSpec | FactSpec:
+        """The spec of an entity by the name of its source."""
+        for spec in self.entities():
+            if spec.name == name:
+                return spec
+        raise KeyError(f"unknown entity {name!r}")
+
+    def entities(self) -> list[DimensionSpec | FactSpec]:
+        return [*self.dimensions, *([self.fact] if self.fact else [])]
+
+    def ancestors(self, name: str) -> list[str]:
+        """The chain of dimensions that must load before ``name``, root first."""
+        chain: list[str] = []
+        parent = self.spec(name).parent
+        while parent:
+            if parent in chain or parent == name:
+                raise ValueError(f"{name} is its own ancestor")
+            chain.insert(0, parent)
+            parent = self.spec(parent).parent
+        return chain
+
+    def chains(self) -> list[list[str]]:
+        """Dimensions grouped into hierarchies that share no parent, each parents first."""
+        by_root: dict[str, list[str]] = {}
+        for name in sorted((s.name for s in self.dimensions), key=lambda n: len(self.ancestors(n))):
+            by_root.setdefault((self.ancestors(name) or [name])[0], []).append(name)
+        return list(by_root.values())
+
+    def tables(self) -> dict[str, T.StructType]:
+        """The schema of every target table."""
+        out = {s.name: s.schema for s in self.dimensions}
+        if self.fact:
+            out[self.fact.fact_table] = self.fact.fact_schema
+            if self.fact.aggregate_table:
+                out[self.fact.aggregate_table] = self.fact.aggregate_schema
+        return out
+
+    def part(self, dimensions: tuple[str, ...] | list[str], fact: bool) -> Star:
+        """The star with these dimensions only, and with or without the fact."""
+        return Star(tuple(s for s in self.dimensions if s.name in dimensions), self.fact if fact else None)
+
+
+RETAIL = Star(DIMENSIONS, SALES)
+
+
 def dimension_spec(name: str) -> DimensionSpec:
     for spec in DIMENSIONS:
         if spec.name == name:
@@ -232,9 +302,4 @@ def dimension_spec(name: str) -> DimensionSpec:
 
 def ancestors(name: str) -> list[str]:
     """The chain of dimensions that must load before ``name``, root first."""
-    chain: list[str] = []
-    spec = dimension_spec(name)
-    while spec.parent:
-        chain.insert(0, spec.parent)
-        spec = dimension_spec(spec.parent)
-    return chain
+    return RETAIL.ancestors(name)

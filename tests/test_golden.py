@@ -126,13 +126,13 @@ def test_aggregate(golden):
 def test_in_memory_refresh_equals_persisted_replay(spark, golden):
     """Two runs of the pure composition, without any writes, give the same tables."""
     land = Landing(spark, golden["_folder"])
-    state = empty_state(spark, [s.name for s in DIMENSIONS], True)
+    state = empty_state(spark)
     for ts in (T1, T2):
         snapshots = {
             name: snapshot_scan(land.source(name), ts, spec.snapshot_columns)
             for name, spec in SOURCE_SPECS.items()
         }
-        state, _ = refresh_warehouse(state, snapshots, ts)
+        state = refresh_warehouse(state, snapshots, ts)
 
     def free(dims, name):
         return {

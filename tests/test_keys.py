@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starloom.operators.keys import assign_surrogate_keys
-from starloom.plans.warehouse import MIN_BUCKETS, choose_buckets, independent_chains
-from starloom.sources.landing import Landing
-from starloom.specs import DIMENSIONS
+from starloom.operators.keys import assign_surrogate_keys, merged_key
+from starloom.plans.store import bucket_count, grown
+from starloom.specs import DIMENSIONS, RETAIL, DimensionSpec, Star
 
 
 @settings(max_examples=8, deadline=None)
@@ -32,13 +32,23 @@ def test_keys_unique_above_existing_and_deterministic(spark, new_ids, existing,
     assert keys(rows.repartition(3)) == first
 
 
-def test_independent_chains_keep_parents_first():
-    chains = independent_chains([s.name for s in DIMENSIONS])
-    assert chains == [["country", "region", "store"], ["category", "subcategory", "product"], ["customer"]]
-    assert independent_chains(["category", "subcategory"]) == [["category", "subcategory"]]
+def test_merged_keys_are_unique_and_above_existing(spark):
+    rows = spark.range(1000).selectExpr("if(id % 3 = 0, id + 1, null) id_sk", "id").repartition(7)
+    got = rows.withColumn("id_sk", merged_key(rows)).collect()
+    assert all(r.id_sk == r.id + 1 for r in got if r.id % 3 == 0)
+    assert len({r.id_sk for r in got}) == 1000 and all(r.id_sk > 1000 for r in got if r.id % 3)
 
 
-def test_bucket_count_grows_with_data_and_respects_parallelism(spark, data_dir):
-    land = Landing(spark, f"{data_dir}/sf0.001")
-    entities = [s.name for s in DIMENSIONS] + ["sales"]
-    assert choose_buckets(spark, land, entities) == min(MIN_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def test_load_order_follows_the_declared_parents():
+    chains = [["category", "subcategory", "product"], ["country", "region", "store"], ["customer"]]
+    assert sorted(RETAIL.chains()) == sorted(Star(DIMENSIONS[::-1]).chains()) == chains
+    assert Star(DIMENSIONS[::-1]).ancestors("store") == ["country", "region"]
+    ring = (DimensionSpec("a", (), parent="b"), DimensionSpec("b", (), parent="a"))
+    for bad in (ring, ring[:1], DIMENSIONS[:1] * 2):
+        with pytest.raises(ValueError):
+            Star(bad)
+
+
+def test_bucket_counts_follow_the_rows():
+    assert [bucket_count(n) for n in (0, 9_999, 35_000, 900_000, 50_000_000)] == [1, 1, 3, 8, 50]
+    assert [grown(3, n, 100) for n in (0, 300, 301, 5000)] == [3, 3, 6, 96]
