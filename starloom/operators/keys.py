@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,20 +123,55 @@ def project_to_target(
     return resolved.select(*cols, *keep)
 
 
-def resolve_dimensions(events: DataFrame, dims: Mapping[str, DataFrame], spec) -> DataFrame:
+#: A member with more than one of so many events is frequent, so there are fewer than this.
+FREQUENT = 1000
+
+
+def frequent_members(events: DataFrame, column: str) -> DataFrame:
+    """The values of ``column`` that more than one in ``FREQUENT`` events have.
+
+    Counting sums each task's events first, so a member of most events makes few rows.
+    """
+    counts = events.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_frequent")).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") * FREQUENT > events.select(F.count(F.lit(1))).scalar()).select("_frequent")
+
+
+def _lookup_spread(events: DataFrame, keys: DataFrame, name: str, column: str) -> DataFrame:
+    """Attach ``<name>_id_sk`` by a join that no single member can hold up.
+
+    Frequent members, fewer than ``FREQUENT``, are broadcast.  What is left to a shuffled
+    join has no frequent value.  Events that need no further lookup, those of frequent
+    members and those without one, are spread over its tasks by their own id.
+    """
+    frequent = keys.join(F.broadcast(frequent_members(events, column)), F.col(f"_{name}_id") == F.col("_frequent"))
+    frequent = frequent.select("_frequent", F.col(f"{name}_id_sk").alias("_frequent_sk"))
+    marked = events.join(F.broadcast(frequent), F.col(column) == F.col("_frequent"), "left")
+    rest = F.col(column).isNotNull() & F.col("_frequent").isNull()
+    marked = marked.withColumns({"_rest": F.when(rest, F.col(column)), "_spread": F.xxhash64(F.when(rest, F.col(column)).otherwise(F.col("id")))})
+    placed = keys.withColumn("_place", F.xxhash64(f"_{name}_id"))
+    found = marked.join(placed, (F.col("_rest") == F.col(f"_{name}_id")) & (F.col("_spread") == F.col("_place")), "left")
+    key = F.coalesce("_frequent_sk", f"{name}_id_sk")
+    return found.withColumn(f"{name}_id_sk", key).drop("_frequent", "_frequent_sk", "_rest", "_spread", "_place")
+
+
+def resolve_dimensions(events: DataFrame, dims: Mapping[str, DataFrame], spec, large: Collection[str] = ()) -> DataFrame:
     """Resolve each event of a fact to the current versions of its dimensions.
 
     An event without a current member of a required dimension is left out; an
     optional dimension leaves a NULL key.  Output: source_id, one key per
-    dimension and the measures.  Joins to small dimensions are broadcast by
-    Spark's size-checked planner; beyond the threshold they fall back to
-    sort-merge joins, where adaptive execution splits the partition of a hot member.
+    dimension and the measures.  Spark broadcasts a small dimension.  Those named in
+    ``large`` are joined so that frequent members and NULLs are spread over many tasks.
     """
     out = events
     for name in spec.dimensions:
+        column = f"{name}_id"
         keys = active_rows(dims[name]).select(F.col("source_id").alias(f"_{name}_id"), F.col("id_sk").alias(f"{name}_id_sk"))
-        how = "inner" if name in spec.required else "left"
-        out = out.join(keys, F.col(f"{name}_id") == F.col(f"_{name}_id"), how)
+        if name in large:
+            out = _lookup_spread(out, keys, name, column)
+            if name in spec.required:
+                out = out.where(F.col(f"{name}_id_sk").isNotNull())
+        else:
+            out = out.join(keys, F.col(column) == F.col(f"_{name}_id"), "inner" if name in spec.required else "left")
     return out.select(F.col("id").alias("source_id"), *[f"{d}_id_sk" for d in spec.dimensions], *[m.name for m in spec.measures])
 
 

@@ -34,6 +34,8 @@ from starloom.specs import RETAIL, SALES, Star
 FACT = SALES.fact_table
 AGGREGATE = SALES.aggregate_table
 TARGET_TABLES = tuple(RETAIL.tables())
+#: Members from which on a dimension's keys are too many to broadcast.
+LARGE_DIMENSION = 1_000_000
 
 
 def empty_state(spark: SparkSession, star: Star = RETAIL) -> dict[str, DataFrame]:
@@ -120,6 +122,8 @@ def run_export(
     if star.fact:
         tables[star.fact.name] = star.fact.fact_table
 
+    members: dict[str, int] = {}
+
     def stage(name: str) -> DataFrame:
         """Stage an export in the buckets of the table it will be merged with."""
         rows = landing.source(name)
@@ -129,7 +133,8 @@ def run_export(
             buckets = bucket_count(rows.where(F.col("export_ts") == time_literal(export_ts)).count(), store.rows_per_bucket)
         staged = stage_export(spark, rows, star.spec(name), export_ts, f"{run.folder}/stg_{name}", buckets)
         run.staged_in[name] = buckets
-        most = max(staged.count(), state[tables[name]].count() if last else 0)
+        members[name] = staged.count()
+        most = max(members[name], state[tables[name]].count() if last else 0)
         run.stored[tables[name]] = grown(buckets, most, store.rows_per_bucket)
         return staged
 
@@ -151,7 +156,8 @@ def run_export(
     fact = star.fact
     if fact:
         events = staged[fact.name]
-        resolved = resolve_dimensions(events, new, fact)
+        large = [name for name in fact.dimensions if members[name] > LARGE_DIMENSION]
+        resolved = resolve_dimensions(events, new, fact, large)
         materialize(fact.fact_table, fact_upsert(state[fact.fact_table], resolved, export_ts, fact).drop("outcome"))
         if fact.aggregate_table:
             store.append(append_aggregate(state[fact.aggregate_table], monthly_store_sales(events, new["store"]))[1], run.folder)

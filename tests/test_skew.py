@@ -6,12 +6,14 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from landing_rows import T1, T2, write_landing
 from model import Model, export_times
 
+from starloom.operators.keys import resolve_dimensions
 from starloom.plans.warehouse import replay
 from starloom.sources.landing import Landing
-from starloom.specs import DIMENSIONS
+from starloom.specs import DIMENSIONS, SALES, FactSpec
 
 
 def landing_rows():
@@ -82,3 +84,25 @@ def test_hot_store_and_copies_match_model(spark, tmp_path):
     assert agg == Counter(
         (a["month"], ident(m.dims, "store", a["store_id_sk"]), a["amount"], a["discount"]) for a in m.aggregate
     )
+
+
+def test_frequent_members_and_missing_ones_are_spread(spark):
+    """With broadcasting off, a large dimension's join has no task with the events of one store or of NULL."""
+    events = spark.range(60_000).selectExpr(
+        "id", "if(id % 3 = 0, 7, id % 5000) store_id", "id % 4 product_id", "if(id % 2 = 0, null, id % 900) customer_id",
+        "timestamp_ntz'2024-01-01' transaction_time", "id quantity", "cast(1 as decimal(20, 2)) amount", "cast(null as decimal(20, 2)) discount",
+    )
+    dims = {n: spark.range(k).selectExpr("id source_id", "id + 100 id_sk", "id % 11 <> 0 active_flag") for n, k in (("store", 4000), ("product", 4), ("customer", 800))}
+    expected = sorted(map(tuple, resolve_dimensions(events, dims, SALES).collect()), key=str)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        spread = resolve_dimensions(events, dims, SALES, large=("store", "customer"))
+        assert sorted(map(tuple, spread.collect()), key=str) == expected
+        for large in (("store",), ("customer",)):
+            one = FactSpec("sales", "f", SALES.measures, optional=large)
+            sizes = [r["count"] for r in resolve_dimensions(events, dims, one, large).groupBy(F.spark_partition_id()).count().collect()]
+            assert len(sizes) == 8 and max(sizes) < 2 * 60_000 / 8
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
