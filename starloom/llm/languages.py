@@ -21,6 +21,7 @@ name is replaced.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
@@ -206,13 +207,15 @@ def learned_reliability(texts: DataFrame, model: Model) -> np.ndarray:
 def learn(texts: DataFrame, most: int = LEARNED_DOCUMENTS) -> Model:
     """Learn from the rows of `texts` (doc_id, text, lang) that have all three."""
     known = texts.where("doc_id is not null and text is not null and lang is not null").select("doc_id", "lang", "text")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("rows"))
-    languages = tuple(sorted(r.lang for r in sizes.collect()))
+    rows = {r.lang: r.rows for r in known.groupBy("lang").agg(F.count("*").alias("rows")).collect()}
+    languages = tuple(sorted(rows))
     code = codewords(len(languages))
     if code.size == 0:
         return Model(languages, code, np.zeros((0, BUCKETS + 1), np.int32), np.ones(code.shape))
+    # The languages' numbers of texts travel with the expression, so no text is moved.
+    of_language = F.from_json(F.lit(json.dumps(rows)), "map<string, long>")[F.col("lang")]
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    sample = known.join(sizes, "lang").where(place * F.col("rows") < most)
+    sample = known.where(place * of_language < most)
     weights = learned_weights(ngram_counts(sample), languages, code)
     draft = Model(languages, code, weights, np.ones(code.shape))
     return Model(languages, code, weights, learned_reliability(sample, draft))
