@@ -40,6 +40,8 @@ from starloom.session import new_work_dir
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 16_000_000
 READ_BYTES = 1 << 20
+#: Tasks that read archives, at most; each then has several ranges.
+READERS = 50_000
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORDS = (
@@ -147,6 +149,9 @@ def write_archives(records: DataFrame, folder: str, date: str = "2024-01-01T00:0
     last = keyed.groupBy("digest").agg(F.max("id").alias("first_copy"))
     rows = keyed.join(last, "digest").select("id", "target", F.when(F.col("id") == F.col("first_copy"), F.lit(None)).otherwise(F.col("first_copy")).alias("refers_to"), "payload")
 
+    system, top = opened(folder)
+    system.create_dir(top, recursive=True)  # so that an empty table leaves a folder to read
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, top = opened(folder)
         name = f"{top}/part-{TaskContext.get().partitionId():05d}.warc.gz"
@@ -155,7 +160,6 @@ def write_archives(records: DataFrame, folder: str, date: str = "2024-01-01T00:0
         for batch in batches:
             for row in batch.to_pylist():
                 if out is None:
-                    system.create_dir(top, recursive=True)
                     out = system.open_output_stream(part, compression=None)
                 refers = f"urn:page:{row['refers_to']}" if row["refers_to"] is not None else None
                 data = member(f"urn:page:{row['id']}", row["target"], row["payload"].encode(), refers, date)
@@ -197,7 +201,8 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
                     if rows:
                         yield batch_of(rows)
 
-    return ranges.repartition("path", "start").mapInArrow(read, RECORDS)
+    # A stated number of tasks, as Spark would join these small rows into one.
+    return ranges.repartition(max(1, min(ranges.count(), READERS))).mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
