@@ -83,8 +83,8 @@ def byte_level_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
 
 
 def encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
-    """A function from texts to token ids for a tokenizer file. Special tokens'
-    strings in a text are ordinary text."""
+    """A function from texts to token ids for a tokenizer file. Where a text holds a
+    special token's string, it gets that token's id."""
     with open(path, encoding="utf-8") as f:
         stated = json.load(f)
     splits = stated.get("pre_tokenizer") or {}
@@ -94,18 +94,17 @@ def encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
     ):
         import tiktoken  # several times as fast as the general library, with equal ids
 
-        special = {t["content"] for t in stated["added_tokens"]}
+        special = {t["content"]: t["id"] for t in stated["added_tokens"]}
         fast = tiktoken.Encoding(
             "byte-level",
             pat_str=r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+",
             mergeable_ranks=byte_level_ranks({t: i for t, i in model["vocab"].items() if t not in special}),
-            special_tokens={},
+            special_tokens=special,
         )
-        return lambda texts: [fast.encode_ordinary(t) for t in texts]
+        return lambda texts: [fast.encode(t, allowed_special="all") if any(x in t for x in special) else fast.encode_ordinary(t) for t in texts]
     from tokenizers import Tokenizer
 
     general = Tokenizer.from_file(path)
-    general.encode_special_tokens = True
     return lambda texts: [e.ids for e in general.encode_batch(texts, add_special_tokens=False)]
 
 
