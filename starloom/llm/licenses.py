@@ -176,25 +176,18 @@ def _spaced(text: Column) -> Column:
     return F.concat(F.lit(" "), F.trim(words), F.lit(" "))
 
 
-def _places(text: str, pattern: Column) -> Column:
-    """Begin and end of every match of a pattern between spaces, in characters."""
+def _hits(text: str, pattern: Column) -> Column:
+    """For every match of a pattern between spaces, in order: the characters before it,
+    counted from the match before, and its own."""
     whole = F.concat(F.lit("(?<= )(?:"), pattern, F.lit(")(?= )"))
     gaps = F.transform(F.split(text, whole, -1), lambda g: F.length(g))
     hits = F.transform(F.regexp_extract_all(text, whole, F.lit(0)), lambda m: F.length(m))
-    return F.aggregate(
-        F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("hit")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("found")),
-        lambda a, x: F.struct(
-            (a["at"] + x["gap"] + x["hit"]).alias("at"),
-            F.concat(a["found"], F.array(F.struct((a["at"] + x["gap"]).alias("start"), (a["at"] + x["gap"] + x["hit"]).alias("end")))).alias("found"),
-        ),
-        lambda a: a["found"],
-    )
+    return F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("hit"))
 
 
 def scan(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every document with its words, phrase places, labels and score."""
-    rules = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.priority).alias("priority"), F.array(*[F.lit(f" {k}") for k in r.keywords.split("|")]).alias("keywords"), F.lit(r.pattern).alias("pattern")) for r in signatures()])
+    rules = F.array(*[F.struct(F.lit(n).alias("rule"), F.lit(r.label).alias("label"), F.lit(r.priority).alias("priority"), F.array(*[F.lit(f" {k}") for k in r.keywords.split("|")]).alias("keywords"), F.lit(r.pattern).alias("pattern")) for n, r in enumerate(signatures())])
     spaced = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), _spaced(F.col(text_column).cast("string")).alias("text"))
     counted = spaced.select(
         "row",
@@ -207,22 +200,33 @@ def scan(documents: DataFrame, id_column: str = "doc_id", text_column: str = "te
             F.flatten(
                 F.transform(
                     F.filter(rules, lambda r: F.exists(r["keywords"], lambda k: F.contains(F.col("text"), k))),
-                    lambda r: F.transform(_places("text", r["pattern"]), lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"), r["priority"].alias("priority"), r["label"].alias("label"))),
+                    lambda r: F.transform(
+                        _hits("text", r["pattern"]),
+                        lambda x, k: F.struct(r["rule"].alias("rule"), k.alias("k"), x["gap"].alias("gap"), x["hit"].alias("hit")),
+                    ),
                 )
             ),
         ).alias("detections"),
     )
-    places = F.concat(*PHRASES.values())
     based = counted.select(
         "row",
         "doc_id",
         "n_words",
-        F.size(places).cast("long").alias("n_base"),
-        F.array_min(places).alias("first_word"),
-        F.array_max(places).alias("last_word"),
-        F.array_compact(F.array(*[F.when(F.size(label) > 0, F.lit(label)) for label in PHRASES.values()])).alias("base"),
+        sum((F.col(f"{label}.n") for label in PHRASES.values()), F.lit(0)).cast("long").alias("n_base"),
+        F.least(*[f"{label}.first" for label in PHRASES.values()]).alias("first_word"),
+        F.greatest(*[f"{label}.last" for label in PHRASES.values()]).alias("last_word"),
+        F.array_compact(F.array(*[F.when(F.col(f"{label}.n") > 0, F.lit(label)) for label in PHRASES.values()])).alias("base"),
         F.explode_outer("detections").alias("found"),
     )
+    # A match ends behind all gaps and matches of its rule up to it. One shuffle by document
+    # serves this sum and all that follows.
+    upto = Window.partitionBy("row", "found.rule").orderBy("found.k").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("found.gap") + F.col("found.hit")).over(upto)
+    rule = F.get(rules, F.col("rule"))
+    placed = based.repartition("row").withColumn("end", end).select(
+        *[c for c in based.columns if c != "found"], "end", (F.col("end") - F.col("found.hit")).alias("start"), F.col("found.rule").alias("rule")
+    )
+    based = placed.withColumn("found", F.when(F.col("rule").isNotNull(), F.struct("start", "end", rule["priority"].alias("priority"), rule["label"].alias("label")))).drop("start", "end", "rule")
     # Detections in order of their places: one lies inside an earlier one if any of
     # those reaches as far. Equal intervals: the higher priority comes first.
     order = Window.partitionBy("row").orderBy("found.start", F.desc("found.end"), "found.priority", "found.label").rowsBetween(Window.unboundedPreceding, -1)
@@ -248,18 +252,17 @@ def scan(documents: DataFrame, id_column: str = "doc_id", text_column: str = "te
 
 
 def _phrase_words(phrase: str) -> Column:
-    """Numbers of the words where a phrase begins, counted from 0."""
+    """How often a phrase stands in the text, and the numbers of the words where it does
+    so first and last, counted from 0."""
     # The gaps between the places, with the phrase's last word left for the next gap.
     first = phrase.split(" ")[0]
     gaps = F.split(F.col("text"), f" {first}(?={phrase[len(first):]} )", -1)
     spaces = F.transform(gaps, lambda g: (F.length(g) - F.length(F.replace(g, F.lit(" "), F.lit("")))).cast("long"))
-    upto = F.aggregate(
-        F.slice(spaces, 1, F.size(spaces) - 1),
-        F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<long>").alias("found")),
-        lambda a, n: F.struct((a["at"] + n + 1).alias("at"), F.concat(a["found"], F.array(a["at"] + n)).alias("found")),
-        lambda a: a["found"],
-    )
-    return F.when(F.contains(F.col("text"), F.lit(f" {phrase} ")), upto).otherwise(F.array().cast("array<long>"))
+    hits = F.size(spaces) - 1
+    before_last = F.aggregate(F.slice(spaces, 1, hits), F.lit(0).cast("long"), lambda a, n: a + n)
+    found = F.struct(hits.cast("long").alias("n"), F.get(spaces, F.lit(0)).alias("first"), (before_last + hits - 1).alias("last"))
+    none = F.struct(F.lit(0).cast("long").alias("n"), F.lit(None).cast("long").alias("first"), F.lit(None).cast("long").alias("last"))
+    return F.when(F.contains(F.col("text"), F.lit(f" {phrase} ")), found).otherwise(none)
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
