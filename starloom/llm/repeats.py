@@ -27,6 +27,7 @@ these strings among themselves first and send only the earliest place of each.
 Defined results: a NULL text is an empty one. Copies of whole documents of 100 bytes or
 more lose all their bytes, except the one with the smallest id. Rows that share an id are
 taken for one document if their texts are equal; ids are expected to be unique otherwise.
+Rows without an id come behind all others, in the order of the table, and have none afterwards.
 Other columns are ignored.
 """
 
@@ -217,8 +218,13 @@ _EARLIER = pa.struct([("length", pa.int64()), ("doc_id", pa.int64()), ("start",
 EXCERPTS = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("excerpt", pa.binary()), ("earlier", _EARLIER)])
 
 
+#: Rows without an id are numbered from here on, so they come behind all others.
+NAMELESS = 1 << 62
+
+
 def _numbered(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    return documents.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
+    number = F.coalesce(F.col(id_column).cast("long"), F.monotonically_increasing_id() + NAMELESS)
+    return documents.select(number.alias("doc_id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
 
 
 def repeated_passages(texts: DataFrame, copies: DataFrame, crowded: int = CROWDED) -> DataFrame:
@@ -358,10 +364,11 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
                     ["doc_id", "n_bytes", "kept", "removed"],
                 )
 
-    return (
+    cleaned = (
         texts.join(spans, "doc_id", "left").join(copies, "doc_id", "left").select("doc_id", "text", "spans", "copied")
         .mapInArrow(remove, "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>")
     )
+    return cleaned.withColumn("doc_id", F.when(F.col("doc_id") < NAMELESS, F.col("doc_id")))
 
 
 def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
