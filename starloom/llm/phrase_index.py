@@ -14,7 +14,8 @@ match); with 0 only exact phrases match.
 
 Defined results: a NULL, empty or wordless text has 0 words and no matches; items
 without words match nothing; an item with fewer words than the window is one
-window as a whole; items with a NULL id mark words but are not named. Repeated
+window as a whole; items with a NULL id mark words but are not named. A document's NULL
+id stays NULL. Repeated
 documents and repeated items are each handled on their own, and items that share
 an id count once. Other columns of either table are ignored.
 """
@@ -22,7 +23,6 @@ an id count once. Other columns of either table are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +38,13 @@ BLOCK_WORDS = 1 << 20
 #: Test items travel to the tasks in portions of at most this many text bytes.
 ITEM_BYTES = 32_000_000
 
-INDEX_SCHEMA = "ids binary, bounds binary, terms binary, counts binary, positions binary, block long"
+INDEX_SCHEMA = "ids array<long>, bounds binary, terms binary, counts binary, positions binary, block long"
 FOUND_SCHEMA = (
     "doc_id long, n_words long, matches array<struct<start: long, length: long, item_id: string>>, block long, place long"
 )
 
 
-def _block(ids: list[np.ndarray], words: list[np.ndarray], sizes: list[np.ndarray]) -> dict[str, bytes]:
+def _block(ids: list[int | None], words: list[np.ndarray], sizes: list[np.ndarray]) -> dict[str, bytes | list[int | None]]:
     hashes = np.concatenate(words)
     bits = np.uint64(max(20, len(hashes).bit_length()))
     low = (np.uint64(1) << bits) - np.uint64(1)
@@ -52,7 +52,7 @@ def _block(ids: list[np.ndarray], words: list[np.ndarray], sizes: list[np.ndarra
     terms = postings & ~low
     first = np.flatnonzero(np.concatenate([[True], terms[1:] != terms[:-1]])) if len(terms) else np.empty(0, np.int64)
     return {
-        "ids": np.concatenate(ids).tobytes(),
+        "ids": ids,
         "bounds": np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int64).tobytes(),
         "terms": terms[first].tobytes(),
         "counts": np.diff(np.append(first, len(terms))).astype(np.uint32).tobytes(),
@@ -69,7 +69,7 @@ def build_index(documents: DataFrame, id_column: str = "doc_id", text_column: st
         for batch in batches:
             for part in slices(batch, 1):
                 hashes, bounds = hashed_words(part.column(1), LETTERS)
-                ids.append(part.column(0).to_numpy(zero_copy_only=False).astype(np.int64))
+                ids += part.column(0).to_pylist()
                 words.append(hashes)
                 sizes.append(np.diff(bounds))
                 n += len(hashes)
@@ -152,7 +152,7 @@ def _matches(block: dict[str, np.ndarray], asked: Windows, slop: int) -> tuple[n
 
 
 def _search(index: DataFrame, items: list[tuple[str | None, str | None]], window: int, slop: int) -> DataFrame:
-    kinds = {"ids": np.int64, "bounds": np.int64, "terms": np.uint64, "counts": np.uint32, "positions": np.uint32}
+    kinds = {"bounds": np.int64, "terms": np.uint64, "counts": np.uint32, "positions": np.uint32}
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = Windows(items, window)
@@ -163,18 +163,18 @@ def _search(index: DataFrame, items: list[tuple[str | None, str | None]], window
                 bounds = block["bounds"]
                 doc = np.searchsorted(bounds, begin, "right") - 1
                 order = np.lexsort((begin, doc))
-                matches: list[list[dict]] = [[] for _ in block["ids"]]
+                matches: list[list[dict]] = [[] for _ in stored["ids"]]
                 for w, p, d in zip(found[order].tolist(), begin[order].tolist(), doc[order].tolist()):
                     matches[d].append(
                         {"start": p - int(bounds[d]), "length": int(asked.lengths[w]), "item_id": asked.ids[asked.owners[w]]}
                     )
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(block["ids"]),
+                        pa.array(stored["ids"], pa.int64()),
                         pa.array(np.diff(bounds)),
                         pa.array(matches, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("item_id", pa.string())]))),
-                        pa.array(np.full(len(block["ids"]), stored["block"], np.int64)),
-                        pa.array(np.arange(len(block["ids"]))),
+                        pa.array(np.full(len(stored["ids"]), stored["block"], np.int64)),
+                        pa.array(np.arange(len(stored["ids"]))),
                     ],
                     ["doc_id", "n_words", "matches", "block", "place"],
                 )
@@ -198,19 +198,15 @@ def search(
     asked = items.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).cast("string").alias("text"))
     size = asked.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     portions = size // ITEM_BYTES + 1
-    found = [
-        _search(
-            index,
-            [tuple(r) for r in asked.where(F.pmod(F.xxhash64("id", "text"), F.lit(portions)) == k).collect()],
-            window,
-            slop,
-        )
-        for k in range(portions)
-    ]
+    portion = lambda k: [tuple(r) for r in asked.where(F.pmod(F.xxhash64("id", "text"), F.lit(portions)) == k).collect()]
     if portions == 1:
-        return found[0].drop("block", "place")
+        return _search(index, portion(0), window, slop).drop("block", "place")
+    # Each portion's finds are stored before the next portion is fetched, so only one is held.
+    spark, folder = index.sparkSession, new_work_dir(index.sparkSession, "phrase-matches")
+    for k in range(portions):
+        _search(index, portion(k), window, slop).write.parquet(f"{folder}/portion={k}")
     return (
-        reduce(DataFrame.unionAll, found)
+        spark.read.parquet(folder)
         .groupBy("block", "place")  # ids can be shared
         .agg(F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("matches"))).alias("matches"))
         .drop("block", "place")
@@ -254,6 +250,15 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The documents without those that hold benchmark passages."""
-    found = contamination(search(stored_index(spark, documents), spark.read.parquet(f"{folder}/benchmark.parquet")))
-    return documents.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    """The documents without those that hold benchmark passages.
+
+    Rows are told apart by numbers of their own, so one without an id or with a shared
+    one is judged by its own text.
+    """
+    stored = new_work_dir(spark, "numbered-documents")
+    # Stored, because a number that is given anew in each read could change.
+    documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    index = stored_index(spark, rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")))
+    found = contamination(search(index, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("number")), "number", "left_anti").select("row.*")
