@@ -186,9 +186,10 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_rejected(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The documents that the quality rules keep."""
-    judged = judge_by_labels(documents, spark.read.parquet(f"{folder}/labels.parquet"))
+    # The whole row travels in one column, so its own columns may have any names.
+    rows = documents.select("doc_id", "text", F.struct("*").alias("document"))
+    judged = judge_by_labels(rows, spark.read.parquet(f"{folder}/labels.parquet"))
     # A plain filter would be moved below the rules, which would then run for it once more
     # for each place where the verdict uses them.
-    row = F.struct(*documents.columns)
-    kept = judged.select(F.explode_outer(F.when(F.col("quality.kept"), F.array(row))).alias("row"))
-    return kept.where("row is not null").select("row.*")
+    kept = judged.select(F.explode_outer(F.when(F.col("quality.kept"), F.array("document"))).alias("document"))
+    return kept.where("document is not null").select("document.*")
