@@ -24,8 +24,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Hash buckets of the n-grams, a power of two.
+#: Hash buckets of the n-grams of a small corpus, a power of two.
 BUCKETS = 1 << 14
+#: Documents up to which these buckets serve. Eight times as many get twice the buckets.
+SMALL_CORPUS = 64_000
 #: Pseudo-count that each bucket gets, spread as the raw corpus is.
 SMOOTHING = 20.0
 #: Mean log-likelihood ratio that a document must reach.
@@ -102,12 +104,22 @@ def repeated_words(runs: str) -> Column:
     return F.when(repeated & (n < 4096), short).when(repeated, long).otherwise(F.lit(0).cast("long"))
 
 
-def ngram_weights(documents: DataFrame, target_ids: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def bucket_count(documents: int) -> int:
+    """Buckets for a corpus: they grow with its cube root, as larger corpora have more
+    different n-grams, while the weights must still fit into every task."""
+    buckets, enough = BUCKETS, SMALL_CORPUS
+    while documents > enough:
+        buckets, enough = 2 * buckets, 8 * enough
+    return buckets
+
+
+def ngram_weights(documents: DataFrame, target_ids: DataFrame, buckets: int | None = None) -> DataFrame:
     """One row with one array: log-likelihood ratio of every bucket.
 
     Counts cover all documents. They are summed per task before the shuffle, so
     only one row per bucket and task moves, however large or uneven the corpus.
     """
+    buckets = buckets or bucket_count(documents.count())
     marked = target_ids.select(F.col("doc_id").alias("marked_id")).distinct()
     counts = (
         documents.select("doc_id", _hashed(_words(F.col("text"))).alias("hashes"))
