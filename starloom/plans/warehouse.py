@@ -236,6 +236,28 @@ def load_exports(
     return kept
 
 
+def changed_exports(landing: Landing, runs: Sequence[Run], star: Star) -> list[dt.datetime]:
+    """The loaded exports whose landing rows differ from those that were staged.
+
+    Each export of each table is reduced to the number of its different rows and a
+    combined hash of them, so copies of rows don't count and only these figures are
+    collected.  Runs that were cleaned up have nothing to compare and count as equal.
+    """
+    def figures(rows: DataFrame, spec) -> DataFrame:
+        hashed = rows.select("export_ts", F.xxhash64(*spec.snapshot_columns).alias("h")).distinct()
+        return hashed.groupBy("export_ts").agg(F.count(F.lit(1)).alias("rows"), F.bit_xor("h").alias("h"))
+
+    staged = {r.export_ts: StagedExport(landing.spark, r) for r in runs if not r.removed}
+    changed: set[dt.datetime] = set()
+    for spec in star.entities():
+        now = {r.export_ts: (r.rows, r.h) for r in figures(landing.source(spec.name), spec).collect()}
+        for ts, export in staged.items():
+            then = [(r.rows, r.h) for r in figures(export.source(spec.name), spec).collect()]
+            if then != [now[ts]] * (ts in now):
+                changed.add(ts)
+    return sorted(changed)
+
+
 @dataclass
 class Replay:
     """The runs of a replay in order; ``state`` is the warehouse after the last."""
@@ -256,6 +278,7 @@ def replay(
     after_table: Callable[[int, str], None] | None = None,
     star: Star = RETAIL,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    reload_changed: bool = False,
 ) -> Replay:
     """Replay exports in ascending order from the state recorded under ``root``.
 
@@ -264,6 +287,8 @@ def replay(
     calling ``replay`` again on a finished root does no work.
     ``star`` declares the dimensions and the fact; ``dimensions`` and ``sales``
     choose a part of it.  ``stop_after`` ends the replay after that many new runs.
+    With ``reload_changed``, loaded exports are compared with the landing tables, and those
+    that were corrected there are loaded anew in their old place.
     The result lists every completed run, earlier ones included.
     """
     if dimensions is not None or not sales:
@@ -273,6 +298,8 @@ def replay(
     if exports is None:
         exports = landing.export_times([spec.name for spec in star.entities()])
     loaded = {r.export_ts for r in runs}
+    if reload_changed:
+        loaded -= set(changed_exports(landing, runs, star))
     arrived = {ts: landing for ts in exports if ts not in loaded}
     runs = load_exports(store, runs, landing, arrived, stop_after, after_table)
     return Replay(runs, runs[-1].tables if runs else empty_state(spark, star), store)
