@@ -252,13 +252,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The documents without those that hold benchmark passages.
 
-    Rows are told apart by numbers of their own, so one without an id or with a shared
-    one is judged by its own text.
+    The verdict depends on the text alone, so rows are told by a 64-bit hash of their
+    text: one without an id or with a shared one is judged like any other.
     """
-    stored = new_work_dir(spark, "numbered-documents")
-    # Stored, because a number that is given anew in each read could change.
-    documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")).write.parquet(stored)
-    rows = spark.read.parquet(stored)
-    index = stored_index(spark, rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")))
+    text_hash = F.xxhash64("text")
+    index = stored_index(spark, documents.select(text_hash.alias("doc_id"), "text"))
     found = contamination(search(index, spark.read.parquet(f"{folder}/benchmark.parquet")))
-    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("number")), "number", "left_anti").select("row.*")
+    bad = found.where("contaminated").select(F.col("doc_id").alias("contaminated_text")).distinct()
+    return documents.join(bad, text_hash == bad["contaminated_text"], "left_anti")
