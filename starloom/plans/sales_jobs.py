@@ -17,6 +17,7 @@ from starloom.functions.columns import month_label as label_month
 from starloom.functions.columns import null_safe_differs
 from starloom.functions.columns import round_to_whole as whole
 from starloom.operators import facts as FX
+from starloom.operators.baskets import bought_together
 from starloom.operators.keys import active_rows
 from starloom.operators.keys import star_lookup as resolve_sales
 from starloom.plans.context import landing, opening_run, union_all, warehouse
@@ -525,6 +526,19 @@ WHERE o.quantity IS DISTINCT FROM l.quantity
 """
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product the ten others that most of its buyers also bought.
+
+    All versions of a product or customer count as one.  Returns and walk-in buyers don't count.
+    """
+    state = warehouse(spark, folder).state
+    sales = state[FACT].where("quantity > 0 AND customer_id_sk IS NOT NULL").select("customer_id_sk", "product_id_sk")
+    for name in ("customer", "product"):
+        members = state[name].select(F.col("id_sk").alias(f"{name}_id_sk"), F.col("source_id").alias(f"{name}_id"))
+        sales = sales.join(members, f"{name}_id_sk")
+    return bought_together(sales)
+
+
 def fact_key_repoint_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, fact rows whose store, product or customer key the upsert changed.
 

@@ -18,13 +18,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starloom.session import made_below, note_made, remove_made
+from starloom.session import made_below, note_made, path_exists, remove_made
 from starloom.sources.layers import bucketed_table_name, read_bucketed, write_bucketed
 from starloom.specs import RETAIL, Star
 
@@ -38,6 +38,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("staged_in", T.MapType(T.StringType(), T.LongType())),
         T.StructField("parts", T.ArrayType(T.StringType())),
         T.StructField("removed", T.BooleanType()),
+        T.StructField("rewritten", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
@@ -97,6 +98,7 @@ class Run:
     ``stored`` and ``staged_in`` give the bucket counts of its tables and of its
     staged exports.  ``parts`` names the parts of a stream that it loaded.  A run whose
     tables were cleaned up is ``removed``; the rows it appended to the aggregate stay.
+    ``rewritten`` names the folders of tables that were written again after the run.
     """
 
     seq: int
@@ -107,6 +109,7 @@ class Run:
     staged_in: dict[str, int] = field(default_factory=dict)
     parts: list[str] = field(default_factory=list)
     removed: bool = False
+    rewritten: dict[str, str] = field(default_factory=dict)
     tables: dict[str, DataFrame] = field(default_factory=dict)
     staged: dict[str, DataFrame] = field(default_factory=dict)
     appended: DataFrame | None = None
@@ -131,8 +134,30 @@ class WarehouseStore:
         write_bucketed(df, f"{folder}/{name}", BUCKET_KEY, buckets)
         return self.read(folder, name, buckets)
 
-    def read(self, folder: str, name: str, buckets: int) -> DataFrame:
-        return read_bucketed(self.spark, f"{folder}/{name}", self.schemas[name], BUCKET_KEY, buckets)
+    def read(self, folder: str, name: str, buckets: int, below: str | None = None) -> DataFrame:
+        return read_bucketed(self.spark, f"{folder}/{below or name}", self.schemas[name], BUCKET_KEY, buckets)
+
+    def rewrite(self, run: Run, name: str, df: DataFrame) -> None:
+        """Replace one table of the newest run by ``df`` and remove its old copy.
+
+        The other tables stay as they are.  The run is logged again under the next
+        number; until then readers see the old table.
+        """
+        below = f"{name}-{uuid.uuid4().hex[:8]}"
+        write_bucketed(df, f"{run.folder}/{below}", BUCKET_KEY, run.stored[name])
+        self.log([replace(run, seq=run.seq + 1, rewritten=run.rewritten | {name: below})])
+        self._remove_table(f"{run.folder}/{run.rewritten.get(name, name)}")
+
+    def old_copies(self, name: str) -> list[str]:
+        """Stored copies of a dimension or its exports that the newest run doesn't use."""
+        runs = self.recorded_runs()[-1:]
+        used = {f"{r.folder}/{below}" for r in runs for below in (r.rewritten.get(name, name), f"stg_{name}")}
+        stored = {f"{r.folder}/{below}" for r in self.logged().values() for below in (name, r.rewritten.get(name, name), f"stg_{name}")}
+        return sorted(path for path in stored - used if path_exists(self.spark, path))
+
+    def _remove_table(self, path: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {bucketed_table_name(path)}")
+        remove_made(self.spark, path)
 
     def append(self, df: DataFrame, folder: str) -> None:
         """Write the rows that a run adds to the aggregate."""
@@ -152,7 +177,7 @@ class WarehouseStore:
         them.  Each attempt has a folder of its own, so one cut short, which
         holds no rows, is in nobody's way.
         """
-        rows = [(r.seq, r.export_ts, r.folder, r.base, r.stored, r.staged_in, r.parts, r.removed) for r in runs]
+        rows = [(r.seq, r.export_ts, r.folder, r.base, r.stored, r.staged_in, r.parts, r.removed, r.rewritten) for r in runs]
         (
             self.spark.createDataFrame(rows, LOG_SCHEMA)
             .coalesce(1)
@@ -170,7 +195,7 @@ class WarehouseStore:
             return {}
         out: dict[int, Run] = {}
         for r in sorted(rows, key=lambda r: (r.seq, r.removed)):
-            out[r.seq] = Run(r.seq, r.export_ts, r.folder, r.base, r.stored, r.staged_in, list(r.parts), r.removed)
+            out[r.seq] = Run(r.seq, r.export_ts, r.folder, r.base, r.stored, r.staged_in, list(r.parts), r.removed, r.rewritten or {})
         return out
 
     def recorded_runs(self) -> list[Run]:
@@ -194,7 +219,7 @@ class WarehouseStore:
         tables, staged = {}, {}
         if not run.removed:
             for name, buckets in run.stored.items():
-                tables[name] = lambda n=name, b=buckets: self.read(run.folder, n, b)
+                tables[name] = lambda n=name, b=buckets: self.read(run.folder, n, b, run.rewritten.get(n))
             for name, buckets in run.staged_in.items():
                 schema = self.star.spec(name).snapshot_schema
                 staged[name] = lambda n=name, s=schema, b=buckets: read_bucketed(self.spark, f"{run.folder}/stg_{n}", s, "id", b)
@@ -205,11 +230,11 @@ class WarehouseStore:
         if self.aggregate:
             run.appended = self.appended_by([run.folder])
 
-    def discard(self, folder: str, keep_appended: bool = False) -> bool:
+    def discard(self, folder: str, keep_appended: bool = False, rewritten: Sequence[str] = ()) -> bool:
         """Remove what a run stored and its catalog tables; False if another process made it."""
         if folder not in made_below(self.root):
             return False
-        names = [*self.schemas, *[f"stg_{spec.name}" for spec in self.star.entities()]]
+        names = [*self.schemas, *[f"stg_{spec.name}" for spec in self.star.entities()], *rewritten]
         for name in names:
             if name != self.aggregate:
                 self.spark.sql(f"DROP TABLE IF EXISTS {bucketed_table_name(f'{folder}/{name}')}")
@@ -242,5 +267,6 @@ class WarehouseStore:
             self.log(superseded)
         appended = {r.folder for r in chain if self.aggregate}
         for folder in mine:
-            self.discard(folder, keep_appended=folder in appended)
+            rewritten = [below for r in logged.values() if r.folder == folder for below in r.rewritten.values()]
+            self.discard(folder, folder in appended, rewritten)
         return sorted(r.seq for r in superseded)

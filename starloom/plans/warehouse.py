@@ -28,7 +28,6 @@ from starloom.operators.facts import append_aggregate, empty_aggregate, empty_fa
 from starloom.operators.keys import resolve_dimensions
 from starloom.plans.store import ROWS_PER_BUCKET, Run, WarehouseStore, bucket_count, grown
 from starloom.sources.landing import Landing
-from starloom.sources.layers import stage_export
 from starloom.specs import RETAIL, SALES, Star
 
 FACT = SALES.fact_table
@@ -126,12 +125,14 @@ def run_export(
 
     def stage(name: str) -> DataFrame:
         """Stage an export in the buckets of the table it will be merged with."""
-        rows = landing.source(name)
+        place = star.spec(name), export_ts, f"{run.folder}/stg_{name}"
         if last:
             buckets = last.stored[tables[name]]
+            staged = landing.stage(*place, buckets, last.staged[name], last.staged_in[name])
         else:
-            buckets = bucket_count(rows.where(F.col("export_ts") == time_literal(export_ts)).count(), store.rows_per_bucket)
-        staged = stage_export(spark, rows, star.spec(name), export_ts, f"{run.folder}/stg_{name}", buckets)
+            rows = landing.source(name).where(F.col("export_ts") == time_literal(export_ts)).count()
+            buckets = bucket_count(rows, store.rows_per_bucket)
+            staged = landing.stage(*place, buckets)
         run.staged_in[name] = buckets
         members[name] = staged.count()
         most = max(members[name], state[tables[name]].count() if last else 0)

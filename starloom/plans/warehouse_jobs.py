@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from starloom.operators.keys import active_rows
 from starloom.plans.context import ALL_DIMENSIONS, landing, union_all, warehouse
+from starloom.plans.erasure import erase_closed_members, without_active_row
 from starloom.plans.warehouse import FACT, TARGET_TABLES, replay, rerun_export, table_sizes
 from starloom.session import new_work_dir
+from starloom.sources.changes import ChangeSets
 from starloom.sources.landing import CatalogLanding, TransferFiles
-from starloom.specs import DIMENSIONS, SOURCE_SPECS
+from starloom.specs import DIMENSIONS, SALES, SOURCE_SPECS
 
 
 def _sizes(runs) -> DataFrame:
@@ -108,6 +110,39 @@ def old_run_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def change_set_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact of a warehouse that is fed by change sets, with the dimension
+    versions its keys name.
+
+    The change sets between all exports are written first; the runs read nothing else
+    of the sources.  Only the first one holds whole tables.
+    """
+    work = new_work_dir(spark, "changes")
+    state = replay(spark, ChangeSets.unload(landing(spark, folder), f"{work}/sets"), f"{work}/warehouse").state
+    out, columns = state[FACT], ["source_id"]
+    for name in SALES.dimensions:
+        versions = state[name].select(
+            F.col("id_sk").alias(f"{name}_id_sk"), F.col("source_id").alias(f"{name}_id"), F.col("start_date").alias(f"{name}_start")
+        )
+        out = out.join(versions, f"{name}_id_sk", "left")
+        columns += [f"{name}_id", f"{name}_start"]
+    return out.select(*columns, *[m.name for m in SALES.measures], "load_date")
+
+
+def customer_data_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension after the texts of deleted customers were erased
+    from everything the warehouse stores.
+
+    The job replays every export into a warehouse of its own.
+    """
+    store = replay(spark, landing(spark, folder), new_work_dir(spark, "erasure")).store
+    left = erase_closed_members(store, "customer")
+    if left:
+        raise RuntimeError(f"copies of customers are left in {', '.join(left)}")
+    customers = store.recorded_runs()[-1].tables["customer"]
+    return customers.withColumn("erased", without_active_row())
+
+
 def transfer_file_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the warehouse from CSV transfer files alone, and list the texts of
     every active dimension row.

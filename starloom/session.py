@@ -56,6 +56,11 @@ def made_below(root: str) -> list[str]:
     return sorted(f for f in _made if f.startswith(f"{root}/"))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def remove_made(spark: SparkSession, path: str) -> bool:
     """Remove a path with all below it, but only if this process made it.
 

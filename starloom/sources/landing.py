@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import run_timestamp as time_literal
 from starloom.sources.csv import csv_export, csv_stage_load
+from starloom.sources.layers import stage_export
 from starloom.specs import SOURCE_SPECS
 
 
@@ -52,6 +53,16 @@ class Landing:
         rows = union.where(F.col("export_ts").isNotNull()).distinct().collect()
         return sorted(r.export_ts for r in rows)
 
+    def stage(
+        self, spec, export_ts: dt.datetime, path: str, buckets: int, before: DataFrame | None = None, before_buckets: int = 0
+    ) -> DataFrame:
+        """Stage one export of ``spec``'s table at ``path``.
+
+        ``before`` is the staged copy of the run before and ``before_buckets`` its
+        buckets; a full export needs neither.
+        """
+        return stage_export(self.spark, self.source(spec.name), spec, export_ts, path, buckets)
+
 
 class ExportFrames(Landing):
     """Exports given as DataFrames, one per entity, told apart by ``export_ts``."""
