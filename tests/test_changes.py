@@ -113,7 +113,8 @@ def test_copies_of_another_process_are_named_and_stay(spark, data_dir, work, mon
     store = replay(spark, land, work, ("customer",), False).store
     monkeypatch.setattr("starloom.session._made", set())
     left = erase_closed_members(store, "customer")
-    assert len(left) == 6 - 1 and all(Path(path).is_dir() for path in left)
+    # Both copies of two old runs, and the newest dimension as it was before its texts were erased.
+    assert len(left) == 5 and all(Path(path).is_dir() for path in left)
 
 
 def ranking(purchases, top):
