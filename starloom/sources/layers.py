@@ -70,20 +70,22 @@ def deduplicate_by_id(rows: DataFrame, spec, within: tuple[str, ...] = ()) -> Da
 
     With ``within``, one row per id and value of those columns.
 
-    The smallest and largest row of each id are compared; they differ exactly
-    when the id holds different rows.  Partial aggregation collapses copies
-    before the shuffle, so even a row landed many times costs one row per task.
+    Rows are told apart by a 64-bit digest: an id whose smallest and largest digest
+    differ holds different rows.  So each row is shuffled once, with two numbers.
+    Partial aggregation collapses copies before the shuffle, so even a row landed
+    many times costs one row per task.
     """
     keys = ["id", *within]
     others = [c for c in rows.columns if c not in keys]
-    row = F.struct(*others)
-    grouped = rows.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    # A hash passes over NULLs, so it also takes in which values are NULL.
+    digest = F.xxhash64("id", *others, *[F.col(c).isNull() for c in others])
+    grouped = rows.select(*rows.columns, digest.alias("_digest")).groupBy(*keys).agg(
+        F.min(F.struct(*others)).alias("_row"), F.min("_digest").alias("_lo"), F.max("_digest").alias("_hi")
+    )
     message = F.concat(
         F.lit(f"{spec.source_table}: different rows share id "), F.col("id").cast("string")
     )
-    checked = F.when(~F.col("_lo").eqNullSafe(F.col("_hi")), F.raise_error(message)).otherwise(
-        F.col("_lo")
-    )
+    checked = F.when(F.col("_lo") != F.col("_hi"), F.raise_error(message)).otherwise(F.col("_row"))
     return grouped.select(*keys, checked.alias("_row")).select(*keys, *[f"_row.{c}" for c in others])
 
 

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from starloom.operators import dimensions as D
 from starloom.plans.context import last_run
-from starloom.sources.layers import stage_export
+from starloom.sources.layers import deduplicate_by_id, stage_export
 from starloom.specs import dimension_spec
 
 JOB_FAILED = (PySparkException, Py4JJavaError)
@@ -89,6 +89,16 @@ def test_conflicting_rows_fail_and_exact_repeats_pass(spark, work):
         stage_export(spark, null_vs_value, COUNTRY, T1, f"{work}/c")
 
 
+def test_rows_that_differ_only_in_where_a_null_stands_conflict(spark):
+    spec = CUSTOMER
+    names = [c for c in spec.snapshot_columns if c != "id"]
+    kind = ", ".join(["id long", *[f"{c} string" for c in names]])
+    one, other = ["x", None, *["y"] * (len(names) - 2)], [None, "x", *["y"] * (len(names) - 2)]
+    assert deduplicate_by_id(spark.createDataFrame([(1, *one), (1, *one), (2, *other)], kind), spec).count() == 2
+    with pytest.raises(Exception, match="different rows share id 1"):
+        deduplicate_by_id(spark.createDataFrame([(1, *one), (1, *other)], kind), spec).collect()
+
+
 def test_length_limits_count_characters(spark, work):
     fits = "é" * 256
     assert stage_export(spark, landing_df(spark, COUNTRY, [(1, fits)]), COUNTRY, T1, f"{work}/a").count() == 1
