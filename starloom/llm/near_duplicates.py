@@ -16,8 +16,11 @@ a threshold. Documents that links connect form a group.
    are connected with the walking one already.
 
 Candidate groups of any size are handled: beyond a bounded number of n-grams a group is
-split into blocks, and each pair of blocks is a join of its own. Only links that connect
-something new leave a task, so their number follows the documents and not the pairs.
+split into blocks. Each block is joined in itself, together with a few documents that all
+blocks get. Near copies of one text connect through these, in whatever blocks they are. Only
+the documents outside the group's largest cluster then visit the other blocks, as links
+inside a cluster would connect nothing new. For the same reason, links that leave a task
+follow the number of documents and not that of pairs.
 
 Defined results: a document with fewer words than n, but not none, has one n-gram of all
 of them. NULL, empty and blank texts have none and link with nothing. Rows that share an
@@ -30,16 +33,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.components import components
+from starloom.llm.components import checkpointed, components
 from starloom.llm.words import SPACED, hashed_words, mixed, shingles, slices
 from starloom.session import new_work_dir
 
 BANDS = 64
 #: N-grams that one side of a join in a task holds at most, unless one document has more.
 BLOCK_NGRAMS = 1_000_000
+#: Documents of a split group that every block gets, about.
+SHARED_DOCUMENTS = 16
 
 PROFILE = "doc_id long, n_shingles long, digest binary, bands array<long>"
 
@@ -149,18 +154,20 @@ def prefix_tree(sets: list[np.ndarray]) -> tuple[Node, list[Node]]:
     return root, [*inner, root]
 
 
-def joined_pairs(grams: list[np.ndarray], percent: int, sides: np.ndarray | None = None) -> list[tuple[int, int]]:
+def joined_pairs(grams: list[np.ndarray], percent: int, clusters: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all sets which chains of similar pairs
-    connect. With sides, pairs within side 0 and within side 1 are left to others."""
+    connect. Sets with one number in `clusters` are connected already."""
     _, place, count = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
     order = np.empty(len(count), np.uint32)
     order[np.argsort(-count, kind="stable")] = np.arange(len(count), dtype=np.uint32)
     ordered = [np.sort(x) for x in np.split(order[place], np.cumsum([len(g) for g in grams])[:-1])]
     index = sorted(range(len(grams)), key=lambda k: ordered[k].astype(">u4").tobytes())
     sets = [ordered[k] for k in index]
-    side = None if sides is None else sides[index]
     root, inner = prefix_tree(sets)
     leader = list(range(len(sets)))
+    if clusters is not None:
+        _, first, member = np.unique(clusters[index], return_index=True, return_inverse=True)
+        leader = first[member].tolist()
 
     def find(k: int) -> int:
         while leader[k] != k:
@@ -185,7 +192,7 @@ def joined_pairs(grams: list[np.ndarray], percent: int, sides: np.ndarray | None
                 rest = size
             if not node.children:
                 other = node.first
-                if (side is None or side[k] != side[other]) and 100 * overlap >= percent * (size + node.largest - overlap):
+                if 100 * overlap >= percent * (size + node.largest - overlap):
                     pairs.append((index[k], index[other]))
                     leader[find(other)] = find(k)
                 continue
@@ -206,26 +213,54 @@ def similar_links(
     documents: DataFrame, candidates: DataFrame, n: int, percent: int, block_ngrams: int = BLOCK_NGRAMS
 ) -> DataFrame:
     """Links `a`, `b` within groups of candidates (`id`, `component`, `n_shingles`)."""
-    totals = candidates.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / block_ngrams).cast("int").alias("blocks")
-    )
-    texts = documents.select(F.col("doc_id").alias("id"), "text")
-    placed = texts.join(candidates.join(totals, "component"), "id").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    # A document goes to the joins of its block with every block, itself included.
-    spread = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "text"
-    )
     kind = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def join(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         grams = [s for batch in table.to_batches() for part in slices(batch, table.schema.get_field_index("text")) for s in _sets(part.column("text"), n)]
-        ids, blocks = table.column("id").to_pylist(), table.column("block").to_numpy()
-        sides = None if blocks.min() == blocks.max() else blocks
-        pairs = joined_pairs(grams, percent, sides) if len(ids) > 1 else []
+        ids = table.column("id").to_pylist()
+        pairs = joined_pairs(grams, percent, table.column("cluster").to_numpy()) if len(ids) > 1 else []
         return pa.table([[ids[a] for a, _ in pairs], [ids[b] for _, b in pairs]], schema=kind)
 
-    return spread.groupBy("component", "low", "high").applyInArrow(join, "a long, b long")
+    def joined(placed: DataFrame) -> DataFrame:
+        """Links within each block and piece of `placed`."""
+        texts = documents.select(F.col("doc_id").alias("id"), "text")
+        rows = texts.join(placed, "id").select("component", "block", "piece", "id", "cluster", "text")
+        return rows.groupBy("component", "block", "piece").applyInArrow(join, "a long, b long")
+
+    def parts(ngrams: Column) -> Column:
+        return F.ceil(ngrams / block_ngrams).cast("int")
+
+    def every(count: str) -> Column:
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
+    totals = candidates.groupBy("component").agg(parts(F.sum("n_shingles")).alias("blocks"), F.count("*").alias("members"))
+    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    sized = candidates.join(totals, "component").withColumn("own", own)
+    shared = F.pmod(F.xxhash64("id", F.lit("shared")), F.col("members")) < SHARED_DOCUMENTS
+    blocks = F.when((F.col("blocks") > 1) & shared, every("blocks")).otherwise(F.array("own"))
+    links = joined(sized.select("component", "id", F.col("id").alias("cluster"), F.lit(0).alias("piece"), F.explode(blocks).alias("block")))
+    split = sized.where("blocks > 1")
+    if split.isEmpty():
+        return links
+
+    links = checkpointed(links)
+    clusters = components(links).withColumnRenamed("component", "cluster")
+    split = split.join(clusters, "id", "left").withColumn("cluster", F.coalesce("cluster", "id"))
+    largest = (
+        split.groupBy("component", "cluster").agg(F.count("*").alias("held"))
+        .groupBy("component").agg(F.max(F.struct("held", "cluster"))["cluster"].alias("largest"))
+    )
+    placed = split.join(largest, "component")
+    outside = placed.where("cluster <> largest")
+    pieces = outside.groupBy("component").agg(parts(F.sum("n_shingles")).alias("pieces"))
+    # Every document waits in its own block, once for each piece of those outside, which visit the others.
+    waiting = placed.join(pieces, "component").select("component", "id", "cluster", F.explode(every("pieces")).alias("piece"), F.col("own").alias("block"))
+    visiting = outside.join(pieces, "component").select(
+        "component", "id", "cluster", F.pmod(F.xxhash64("id", F.lit("piece")), "pieces").cast("int").alias("piece"),
+        F.explode(F.array_remove(every("blocks"), F.col("own"))).alias("block"),
+    )
+    return links.unionAll(joined(waiting.unionAll(visiting)))
 
 
 def near_duplicate_groups(

@@ -55,6 +55,26 @@ def test_near_duplicates_equal_all_pairs(documents, nothing, block):
     assert near_duplicates.near_duplicate_groups(nothing, 4, 85).count() == 0
 
 
+def test_near_copies_and_chains_of_a_split_group_connect(spark):
+    """Near copies of one text, a chain of texts that leads away from it, and texts
+    that are candidates only, in a group of many blocks."""
+    base = [f"w{k}" for k in range(60)]
+    texts = {k: " ".join([*base, f"own{k}"]) for k in range(150)}
+    texts |= {200 + k: " ".join([*base[2 * k :], *[f"n{j}" for j in range(2 * k)]]) for k in range(25)}
+    texts |= {300 + k: " ".join([*base[:45], *[f"far{k}x{j}" for j in range(15)]]) for k in range(10)}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    sets = {k: {tuple(t.split()[i : i + 4]) for i in range(len(t.split()) - 3)} for k, t in texts.items()}
+    group = {k: k for k in sets}
+    for a in sorted(sets):
+        for b in sets:
+            if a < b and group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    got = near_duplicates.near_duplicate_groups(documents, 4, 85, 500).collect()
+    assert {r.doc_id: r.component_id for r in got} == group
+    assert 10 < len(set(group.values())) < 40
+
+
 def test_near_duplicates_without_ids_or_with_shared_ones(spark, nothing):
     one, two, three, four = (texts()[n] for n in range(4))
     rows = [(None, one), (None, two), (None, three), (7, three), (7, three), (7, four), (5, four + " w1"), (None, None), (None, None)]
