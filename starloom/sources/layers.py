@@ -46,6 +46,7 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
         df.write.bucketBy(buckets, key)
         .sortBy(key)
         .mode("errorifexists")
+        .option("compression", "zstd")
         .option("path", path)
         .saveAsTable(bucketed_table_name(path))
     )
@@ -71,22 +72,21 @@ def deduplicate_by_id(rows: DataFrame, spec, within: tuple[str, ...] = ()) -> Da
     With ``within``, one row per id and value of those columns.
 
     Rows are told apart by a 64-bit digest: an id whose smallest and largest digest
-    differ holds different rows.  So each row is shuffled once, with two numbers.
-    Partial aggregation collapses copies before the shuffle, so even a row landed
-    many times costs one row per task.
+    differ holds different rows.  The copies of one row agree in every column, so the
+    smallest value of each column is that row, and numbers need no sorting.
     """
     keys = ["id", *within]
     others = [c for c in rows.columns if c not in keys]
     # A hash passes over NULLs, so it also takes in which values are NULL.
     digest = F.xxhash64("id", *others, *[F.col(c).isNull() for c in others])
     grouped = rows.select(*rows.columns, digest.alias("_digest")).groupBy(*keys).agg(
-        F.min(F.struct(*others)).alias("_row"), F.min("_digest").alias("_lo"), F.max("_digest").alias("_hi")
+        F.min("_digest").alias("_lo"), F.max("_digest").alias("_hi"), *[F.min(c).alias(c) for c in others]
     )
     message = F.concat(
         F.lit(f"{spec.source_table}: different rows share id "), F.col("id").cast("string")
     )
-    checked = F.when(F.col("_lo") != F.col("_hi"), F.raise_error(message)).otherwise(F.col("_row"))
-    return grouped.select(*keys, checked.alias("_row")).select(*keys, *[f"_row.{c}" for c in others])
+    checked = F.when(F.col("_lo") != F.col("_hi"), F.raise_error(message).cast("boolean")).otherwise(True)
+    return grouped.where(checked).select(*keys, *others)
 
 
 def stage_export(
@@ -103,10 +103,16 @@ def stage_export(
     one id, all inline in the one job that writes the staged copy.  With
     ``buckets`` the copy is a table bucketed by id; otherwise a plain Parquet
     folder replaced in place.
+
+    Rows go straight to the task that writes their bucket, before anything is sorted
+    or grouped.  So a task's memory depends on the size of a bucket, not of the export
+    or its files, and each bucket is one file.
     """
     rows = landing.where(F.col("export_ts") == time_literal(export_ts)).select(
         *spec.snapshot_columns
     )
+    if buckets:
+        rows = rows.repartition(buckets, "id")
     snapshot = conform_schema(deduplicate_by_id(rows, spec), spec)
     if buckets:
         write_bucketed(snapshot, path, "id", buckets)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import load_dimension
 from starloom.operators.facts import fact_upsert
@@ -17,6 +20,7 @@ from starloom.plans.store import WarehouseStore
 from starloom.plans.warehouse import AGGREGATE, FACT, TARGET_TABLES, replay, rerun_export
 from starloom.session import remove_made
 from starloom.sources.landing import Landing
+from starloom.sources.layers import stage_export
 from starloom.specs import SALES, dimension_spec
 from starloom.streaming.sales_stream import run_sales_stream
 
@@ -141,3 +145,14 @@ def test_an_export_in_many_micro_batches_is_loaded_once(spark, land, tmp_path):
     (run,) = run_sales_stream(spark, land, root, str(sales), 1).recorded_runs()
     assert len(run.parts) == 50 and len(WarehouseStore(spark, root).logged()) == 1
     assert rows(run.tables[FACT]) == rows(warehouse(spark, land.folder).runs[0].tables[FACT])
+
+
+def test_an_export_is_shuffled_once_into_one_file_a_bucket(spark, work):
+    rows = spark.range(5000).selectExpr("id", "cast(id as string) country_desc", "timestamp_ntz'2024-01-01' export_ts")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        staged = stage_export(spark, rows.union(rows), dimension_spec("country"), dt.datetime(2024, 1, 1), f"{work}/stg", 3)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert staged.count() == 5000
+    assert len([f for f in os.listdir(f"{work}/stg") if f.endswith(".parquet")]) == 3
