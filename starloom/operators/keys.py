@@ -136,49 +136,69 @@ def frequent_members(events: DataFrame, column: str) -> DataFrame:
     return counts.where(F.col("_n") * FREQUENT > events.select(F.count(F.lit(1))).scalar()).select("_frequent")
 
 
-def _lookup_spread(events: DataFrame, keys: DataFrame, name: str, column: str) -> DataFrame:
-    """Attach ``<name>_id_sk`` by a join that no single member can hold up.
+def _lookup_large(events: DataFrame, keys: DataFrame, name: str, column: str, buckets: int | None) -> DataFrame:
+    """Attach ``<name>_id_sk`` from a dimension that is too large to broadcast.
 
-    Frequent members, fewer than ``FREQUENT``, are broadcast.  What is left to a shuffled
-    join has no frequent value.  Events that need no further lookup, those of frequent
-    members and those without one, are spread over its tasks by their own id.
+    Events stay where they are.  Only their ids and members travel to the dimension, and
+    the keys found travel back, so the measures are never shuffled.  Frequent members,
+    fewer than ``FREQUENT``, are broadcast, and events without a member don't travel, so
+    no task gets the events of one value.
     """
-    frequent = keys.join(F.broadcast(frequent_members(events, column)), F.col(f"_{name}_id") == F.col("_frequent"))
-    frequent = frequent.select("_frequent", F.col(f"{name}_id_sk").alias("_frequent_sk"))
+    member, key = f"_{name}_id", f"{name}_id_sk"
+    frequent = frequent_members(events, column)
+    current = keys.join(F.broadcast(frequent), F.col(member) == F.col("_frequent")).select(member, F.col(key).alias("_frequent_sk"))
+    frequent = frequent.join(F.broadcast(current), F.col("_frequent") == F.col(member), "left").drop(member)
     marked = events.join(F.broadcast(frequent), F.col(column) == F.col("_frequent"), "left")
-    rest = F.col(column).isNotNull() & F.col("_frequent").isNull()
-    marked = marked.withColumns({"_rest": F.when(rest, F.col(column)), "_spread": F.xxhash64(F.when(rest, F.col(column)).otherwise(F.col("id")))})
-    placed = keys.withColumn("_place", F.xxhash64(f"_{name}_id"))
-    found = marked.join(placed, (F.col("_rest") == F.col(f"_{name}_id")) & (F.col("_spread") == F.col("_place")), "left")
-    key = F.coalesce("_frequent_sk", f"{name}_id_sk")
-    return found.withColumn(f"{name}_id_sk", key).drop("_frequent", "_frequent_sk", "_rest", "_spread", "_place")
+    rest = marked.where(F.col(column).isNotNull() & F.col("_frequent").isNull())
+    wanted = rest.select(F.col("id").alias("_event"), F.col(column).alias("_member")).distinct()
+    found = wanted.join(keys, F.col("_member") == F.col(member)).select("_event", "_member", key)
+    if buckets:
+        found = found.repartition(buckets, "_event")
+    # Not an equality of two columns, which would ask for rows placed by both.
+    same_member = F.col(column).bitwiseXOR(F.col("_member")) == 0
+    out = marked.join(found, (F.col("id") == F.col("_event")) & same_member, "left")
+    return out.withColumn(key, F.coalesce("_frequent_sk", key)).drop("_frequent", "_frequent_sk", "_event", "_member")
 
 
-def resolve_dimensions(events: DataFrame, dims: Mapping[str, DataFrame], spec, large: Collection[str] = ()) -> DataFrame:
+def resolve_dimensions(
+    events: DataFrame, dims: Mapping[str, DataFrame], spec, large: Collection[str] | None = None, buckets: int | None = None
+) -> DataFrame:
     """Resolve each event of a fact to the current versions of its dimensions.
 
     An event without a current member of a required dimension is left out; an
     optional dimension leaves a NULL key.  Output: source_id, one key per
-    dimension and the measures.  Spark broadcasts a small dimension.  Those named in
-    ``large`` are joined so that frequent members and NULLs are spread over many tasks.
+    dimension and the measures.
+
+    ``large`` names the dimensions with too many members to broadcast; all others are
+    broadcast.  Without it Spark decides.  Large ones are joined without moving the events,
+    which need an id each.  ``buckets`` is the number of buckets by id that the events are stored in.
     """
     out = events
     for name in spec.dimensions:
         column = f"{name}_id"
         keys = active_rows(dims[name]).select(F.col("source_id").alias(f"_{name}_id"), F.col("id_sk").alias(f"{name}_id_sk"))
-        if name in large:
-            out = _lookup_spread(out, keys, name, column)
+        if large is not None and name in large:
+            out = _lookup_large(out, keys, name, column, buckets)
             if name in spec.required:
                 out = out.where(F.col(f"{name}_id_sk").isNotNull())
         else:
+            keys = keys if large is None else F.broadcast(keys)
             out = out.join(keys, F.col(column) == F.col(f"_{name}_id"), "inner" if name in spec.required else "left")
     return out.select(F.col("id").alias("source_id"), *[f"{d}_id_sk" for d in spec.dimensions], *[m.name for m in spec.measures])
 
 
-def star_lookup(sales: DataFrame, store: DataFrame, product: DataFrame, customer: DataFrame) -> DataFrame:
+def star_lookup(
+    sales: DataFrame,
+    store: DataFrame,
+    product: DataFrame,
+    customer: DataFrame,
+    large: Collection[str] | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
     """Resolve each sale to current store, product and customer versions.
 
     Store and product are required; the customer is optional (NULL for walk-in
-    buyers and closed customers).
+    buyers and closed customers).  ``large`` and ``buckets`` are those of
+    ``resolve_dimensions``.
     """
-    return resolve_dimensions(sales, {"store": store, "product": product, "customer": customer}, SALES)
+    return resolve_dimensions(sales, {"store": store, "product": product, "customer": customer}, SALES, large, buckets)

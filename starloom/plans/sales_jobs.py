@@ -21,7 +21,7 @@ from starloom.operators.baskets import bought_together
 from starloom.operators.keys import active_rows
 from starloom.operators.keys import star_lookup as resolve_sales
 from starloom.plans.context import landing, opening_run, union_all, warehouse
-from starloom.plans.warehouse import AGGREGATE, FACT
+from starloom.plans.warehouse import AGGREGATE, FACT, lookup_sizes
 from starloom.sources.landing import snapshot_scan
 from starloom.sources.layers import deduplicate_by_id
 from starloom.specs import SALES, dimension_spec
@@ -50,7 +50,7 @@ def fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     newest = runs[-1]
     before = runs[-2].tables[FACT] if len(runs) > 1 else FX.empty_fact(spark)
     resolved = resolve_sales(
-        newest.staged["sales"], newest.tables["store"], newest.tables["product"], newest.tables["customer"]
+        newest.staged["sales"], newest.tables["store"], newest.tables["product"], newest.tables["customer"], **lookup_sizes(newest)
     )
     merged = FX.fact_upsert(before, resolved, newest.export_ts)
     return merged.where(F.col("outcome") != FX.UNTOUCHED).select(
@@ -68,7 +68,7 @@ def star_lookup(spark: SparkSession, folder: str) -> DataFrame:
     replayed = warehouse(spark, folder)
     newest = replayed.runs[-1]
     s = replayed.state
-    out = resolve_sales(newest.staged["sales"], s["store"], s["product"], s["customer"])
+    out = resolve_sales(newest.staged["sales"], s["store"], s["product"], s["customer"], **lookup_sizes(newest))
     return out.select(
         "source_id", "store_id_sk", "product_id_sk", "customer_id_sk",
         F.col("customer_id_sk").isNotNull().alias("has_customer"),
@@ -323,7 +323,7 @@ def sales_version_at_export(spark: SparkSession, folder: str) -> DataFrame:
     and customer versions it holds since then."""
     replayed = warehouse(spark, folder)
     resolved = [
-        resolve_sales(run.staged["sales"], *[run.tables[n] for n in ("store", "product", "customer")]).select(
+        resolve_sales(run.staged["sales"], *[run.tables[n] for n in ("store", "product", "customer")], **lookup_sizes(run)).select(
             "source_id", time_literal(run.export_ts).alias("run_ts")
         )
         for run in replayed.runs

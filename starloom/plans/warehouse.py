@@ -158,7 +158,7 @@ def run_export(
     if fact:
         events = staged[fact.name]
         large = [name for name in fact.dimensions if members[name] > LARGE_DIMENSION]
-        resolved = resolve_dimensions(events, new, fact, large)
+        resolved = resolve_dimensions(events, new, fact, large, run.staged_in[fact.name])
         materialize(fact.fact_table, fact_upsert(state[fact.fact_table], resolved, export_ts, fact).drop("outcome"))
         if fact.aggregate_table:
             store.append(append_aggregate(state[fact.aggregate_table], monthly_store_sales(events, new["store"]))[1], run.folder)
@@ -166,6 +166,12 @@ def run_export(
     return run
 
 
+def lookup_sizes(run: Run, fact=SALES) -> dict:
+    """How the staged events of a run find their dimensions: the large ones and the events' buckets."""
+    large = [name for name in fact.dimensions if run.staged[name].count() > LARGE_DIMENSION]
+    return {"large": large, "buckets": run.staged_in[fact.name]}
+
+
 class StagedExport(Landing):
     """The staged copies of an earlier run, as the landing tables of its export."""
 

@@ -156,3 +156,19 @@ def test_an_export_is_shuffled_once_into_one_file_a_bucket(spark, work):
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert staged.count() == 5000
     assert len([f for f in os.listdir(f"{work}/stg") if f.endswith(".parquet")]) == 3
+
+
+def test_large_dimensions_are_looked_up_without_moving_the_measures(spark, land):
+    run = warehouse(spark, land.folder).runs[-1]
+    sales = run.staged["sales"]
+    twice = sales.union(sales.withColumn("customer_id", F.col("customer_id") + 1))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = {"large": ("product", "customer"), "buckets": run.staged_in["sales"]}
+        resolved = resolve_dimensions(sales, run.tables, SALES, **large)
+        text = resolved._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+        assert shuffled and not any("amount" in columns for columns in shuffled)
+        assert rows(resolve_dimensions(twice, run.tables, SALES, **large)) == rows(resolve_dimensions(twice, run.tables, SALES))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
