@@ -343,7 +343,11 @@ def sales_version_at_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_wide_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact row with the names of its store, region, country, product,
-    subcategory, category and customer; a missing link leaves NULL names."""
+    subcategory, category and customer; a missing link leaves NULL names.
+
+    Stores come last: they are few enough to broadcast, so their texts are never
+    shuffled with the sales.
+    """
     state = warehouse(spark, folder).state
 
     def named(name: str) -> DataFrame:
@@ -357,7 +361,7 @@ def sales_wide_extract(spark: SparkSession, folder: str) -> DataFrame:
         return rows.join(above, F.col("_up") == F.col(f"_{spec.parent}_sk"), "left").drop("_up", f"_{spec.parent}_sk")
 
     out = state[FACT]
-    for name in ("store", "product", "customer"):
+    for name in ("product", "customer", "store"):
         out = out.join(named(name), F.col(f"{name}_id_sk") == F.col(f"_{name}_sk"), "left")
     return out.select(
         "source_id", "transaction_time", "store_desc", "region_desc", "country_desc", "product_desc",

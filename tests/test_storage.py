@@ -16,6 +16,7 @@ from starloom.operators.facts import fact_upsert
 from starloom.operators.keys import resolve_dimensions
 from starloom.plans import warehouse_jobs
 from starloom.plans.context import warehouse
+from starloom.plans.sales_jobs import sales_wide_extract
 from starloom.plans.store import WarehouseStore
 from starloom.plans.warehouse import AGGREGATE, FACT, TARGET_TABLES, replay, rerun_export
 from starloom.session import remove_made
@@ -39,6 +40,12 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def exchanged(df):
+    """The columns that each shuffle of a plan moves."""
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", df._jdf.queryExecution().explainString(mode))
+
+
 @pytest.fixture(scope="module")
 def land(spark, data_dir):
     return Landing(spark, f"{data_dir}/sf0.001")
@@ -166,9 +173,17 @@ def test_large_dimensions_are_looked_up_without_moving_the_measures(spark, land)
     try:
         large = {"large": ("product", "customer"), "buckets": run.staged_in["sales"]}
         resolved = resolve_dimensions(sales, run.tables, SALES, **large)
-        text = resolved._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
-        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+        shuffled = exchanged(resolved)
         assert shuffled and not any("amount" in columns for columns in shuffled)
         assert rows(resolve_dimensions(twice, run.tables, SALES, **large)) == rows(resolve_dimensions(twice, run.tables, SALES))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_store_texts_are_not_shuffled_with_the_sales(spark, land):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = exchanged(sales_wide_extract(spark, land.folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffled and not any("amount" in columns and "store_desc" in columns for columns in shuffled)
