@@ -20,6 +20,9 @@ from starloom.sources.landing import Landing
 from starloom.sources.layers import deduplicate_by_id, read_bucketed, stage_export, write_bucketed
 from starloom.specs import RETAIL, Star
 
+#: Rows of full exports that one task compares on average.
+ROWS_PER_TASK = 500_000
+
 
 def change_sets(rows: DataFrame, spec, exports: Sequence[dt.datetime]) -> DataFrame:
     """The changes of one source table from each of its exports to the next.
@@ -29,10 +32,14 @@ def change_sets(rows: DataFrame, spec, exports: Sequence[dt.datetime]) -> DataFr
     has another value in any column (NULL equals NULL) gives its new row.  An id that
     left gives a row with ``gone`` set and no values.  Everything in the oldest export
     is new.  Copies of a row count once; different rows of one id and export fail.
+
+    All exports of an id meet in one task, so each row is shuffled once.  The number of
+    tasks grows with the table.
     """
     times = F.array(*[time_literal(t) for t in exports])
     values = [c for c in spec.snapshot_columns if c != "id"]
     landed = rows.where(F.col("export_ts").isNotNull()).select(*spec.snapshot_columns, "export_ts")
+    landed = landed.repartition(landed.count() // ROWS_PER_TASK + 1, "id")
     row = F.struct(*values)
     by_id = Window.partitionBy("id").orderBy("_n")
     seen = deduplicate_by_id(landed, spec, ("export_ts",)).withColumn("_n", F.array_position(times, F.col("export_ts")))

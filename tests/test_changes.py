@@ -58,6 +58,12 @@ def test_runs_from_change_sets_equal_runs_from_full_exports(spark, data_dir, wor
             assert keyless(a.tables[table]) == keyless(b.tables[table]), (a.export_ts, table)
 
 
+def test_change_sets_shuffle_each_row_once(spark):
+    spec = dimension_spec("region")
+    changes = change_sets(spark.createDataFrame([(1, 7, "a", T1)], spec.landing_schema), spec, [T1, T2])
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_fact_from_change_sets_names_the_right_versions(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     m = model_of(folder)
