@@ -18,6 +18,7 @@ import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -248,21 +249,30 @@ def changed_exports(landing: Landing, runs: Sequence[Run], star: Star) -> list[d
 
     Each export of each table is reduced to the number of its different rows and a
     combined hash of them, so copies of rows don't count and only these figures are
-    collected.  Runs that were cleaned up have nothing to compare and count as equal.
+    collected.  Staged rows have no copies, so only hashes of landing rows are shuffled,
+    into tasks of at most about ``ROWS_PER_BUCKET`` rows.
+    Runs that were cleaned up have nothing to compare and count as equal.
     """
-    def figures(rows: DataFrame, spec) -> DataFrame:
-        hashed = rows.select("export_ts", F.xxhash64(*spec.snapshot_columns).alias("h")).distinct()
-        return hashed.groupBy("export_ts").agg(F.count(F.lit(1)).alias("rows"), F.bit_xor("h").alias("h"))
+    def hashes(source: Landing) -> DataFrame:
+        frames = []
+        for spec in star.entities():
+            columns = spec.snapshot_columns
+            # A hash passes over NULLs, so it also takes in which values are NULL.
+            row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+            frames.append(source.source(spec.name).select(F.lit(spec.name).alias("name"), "export_ts", row.alias("h")))
+        return reduce(DataFrame.union, frames)
+
+    def figures(rows: DataFrame) -> dict:
+        found = rows.groupBy("name", "export_ts").agg(F.count(F.lit(1)).alias("rows"), F.bit_xor("h").alias("h"))
+        return {(r.name, r.export_ts): (r.rows, r.h) for r in found.collect()}
 
     staged = {r.export_ts: StagedExport(landing.spark, r) for r in runs if not r.removed}
-    changed: set[dt.datetime] = set()
-    for spec in star.entities():
-        now = {r.export_ts: (r.rows, r.h) for r in figures(landing.source(spec.name), spec).collect()}
-        for ts, export in staged.items():
-            then = [(r.rows, r.h) for r in figures(export.source(spec.name), spec).collect()]
-            if then != [now[ts]] * (ts in now):
-                changed.add(ts)
-    return sorted(changed)
+    if not staged:
+        return []
+    then = figures(reduce(DataFrame.union, map(hashes, staged.values())))
+    tasks = sum(rows for rows, _ in then.values()) // ROWS_PER_BUCKET + 1
+    now = figures(hashes(landing).repartition(tasks, "h").distinct())
+    return sorted(ts for ts in staged if any(then.get((spec.name, ts)) != now.get((spec.name, ts)) for spec in star.entities()))
 
 
 @dataclass

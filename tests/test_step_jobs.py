@@ -14,7 +14,7 @@ from starloom.plans import dimension_jobs
 from starloom.plans.context import warehouse
 from starloom.plans.warehouse import TARGET_TABLES, changed_exports, replay
 from starloom.sources.landing import ExportFrames, Landing
-from starloom.specs import DIMENSIONS, LOCATION_HIERARCHY, PRODUCT_HIERARCHY, RETAIL, dimension_spec
+from starloom.specs import DIMENSIONS, LOCATION_HIERARCHY, PRODUCT_HIERARCHY, RETAIL, SOURCE_SPECS, dimension_spec
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +86,16 @@ def test_a_corrected_export_is_noticed_and_takes_its_old_place(spark, case, work
     for name in TARGET_TABLES:
         assert sorted(map(repr, corrected.state[name].collect())) == sorted(map(repr, full.state[name].collect())), name
     assert changed_exports(land, corrected.runs, RETAIL) == []
+
+
+def test_a_value_that_moved_to_an_empty_column_is_a_correction(spark, work):
+    # Made-up customers; the second one's only name first stood in the wrong column.
+    star = RETAIL.part(["customer"], False)
+    schema = SOURCE_SPECS["customer"].landing_schema
+
+    def exports(*second):
+        return ExportFrames(spark, {"customer": spark.createDataFrame([(1, "Ann", None, "Lee", "1 Elm", T1), (2, *second, "2 Elm", T1)] * 2, schema)})
+
+    runs = replay(spark, exports("Kim", None, None), work, star=star).runs
+    assert changed_exports(exports("Kim", None, None), runs, star) == []
+    assert changed_exports(exports(None, None, "Kim"), runs, star) == [T1]
