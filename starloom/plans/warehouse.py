@@ -29,6 +29,7 @@ from starloom.operators.facts import append_aggregate, empty_aggregate, empty_fa
 from starloom.operators.keys import resolve_dimensions
 from starloom.plans.store import ROWS_PER_BUCKET, Run, WarehouseStore, bucket_count, grown
 from starloom.sources.landing import Landing
+from starloom.sources.layers import stage_export
 from starloom.specs import RETAIL, SALES, Star
 
 FACT = SALES.fact_table
@@ -183,6 +184,11 @@ class StagedExport(Landing):
     def source(self, entity: str) -> DataFrame:
         return self._run.staged[entity].withColumn("export_ts", time_literal(self._run.export_ts))
 
+    def stage(self, spec, export_ts, path, buckets, before=None, before_buckets=0) -> DataFrame:
+        """Stage the copy again.  Where its buckets only split, each task keeps its rows."""
+        splits = buckets % self._run.staged_in[spec.name] == 0
+        return stage_export(self.spark, self.source(spec.name), spec, export_ts, path, buckets, splits)
+
 
 def load_exports(
     store: WarehouseStore,

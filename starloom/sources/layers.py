@@ -96,6 +96,7 @@ def stage_export(
     export_ts: dt.datetime,
     path: str,
     buckets: int | None = None,
+    placed: bool = False,
 ) -> DataFrame:
     """Stage one export of ``spec``'s source table at ``path`` and return it.
 
@@ -106,12 +107,13 @@ def stage_export(
 
     Rows go straight to the task that writes their bucket, before anything is sorted
     or grouped.  So a task's memory depends on the size of a bucket, not of the export
-    or its files, and each bucket is one file.
+    or its files, and each bucket is one file.  With ``placed``, ``landing`` is itself a
+    table bucketed by id whose buckets each feed whole new ones, so no row moves.
     """
     rows = landing.where(F.col("export_ts") == time_literal(export_ts)).select(
         *spec.snapshot_columns
     )
-    if buckets:
+    if buckets and not placed:
         rows = rows.repartition(buckets, "id")
     snapshot = conform_schema(deduplicate_by_id(rows, spec), spec)
     if buckets:

@@ -17,8 +17,8 @@ from starloom.operators.keys import resolve_dimensions
 from starloom.plans import warehouse_jobs
 from starloom.plans.context import warehouse
 from starloom.plans.sales_jobs import sales_wide_extract
-from starloom.plans.store import WarehouseStore
-from starloom.plans.warehouse import AGGREGATE, FACT, TARGET_TABLES, replay, rerun_export
+from starloom.plans.store import Run, WarehouseStore
+from starloom.plans.warehouse import AGGREGATE, FACT, TARGET_TABLES, StagedExport, replay, rerun_export
 from starloom.session import remove_made
 from starloom.sources.landing import Landing
 from starloom.sources.layers import stage_export
@@ -165,6 +165,23 @@ def test_an_export_is_shuffled_once_into_one_file_a_bucket(spark, work):
     assert len([f for f in os.listdir(f"{work}/stg") if f.endswith(".parquet")]) == 3
 
 
+def test_a_repeated_run_splits_its_staged_buckets_without_a_shuffle(spark, work):
+    country, ts = dimension_spec("country"), dt.datetime(2024, 1, 1)
+    landed = spark.range(5000).selectExpr("id", "cast(id as string) country_desc", "timestamp_ntz'2024-01-01' export_ts")
+    run = Run(1, ts, work, 0, staged_in={"country": 3})
+    run.staged["country"] = stage_export(spark, landed, country, ts, f"{work}/first", 3)
+    context = spark.sparkContext
+    context.setJobGroup(work, "stage a copy again")
+    try:
+        again = StagedExport(spark, run).stage(country, ts, f"{work}/again", 6)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    assert len({s for job in tracker.getJobIdsForGroup(work) for s in tracker.getJobInfo(job).stageIds}) == 1
+    assert rows(again) == rows(run.staged["country"])
+    assert again.join(again.select("id"), "id").count() == 5000
+
+
 def test_large_dimensions_are_looked_up_without_moving_the_measures(spark, land):
     run = warehouse(spark, land.folder).runs[-1]
     sales = run.staged["sales"]
